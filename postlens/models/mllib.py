@@ -1,0 +1,81 @@
+"""The learners that MLlib provides. Their results are converted so that all models score and explain alike."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.models.classifiers import LinearClassifier, TreeClassifier
+from postlens.models.node_tables import trees_from_nodes
+from postlens.models.training_set import TrainingSet
+from postlens.schema import LABEL, SEED
+from postlens.storage import scratch_path, shared_folder
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises the summed log loss plus ``l2_penalty`` times half the squared weights; the intercept is free."""
+
+    l2_penalty: float = 1.0
+    max_iterations: int = 1_000
+
+    def fit(self, training: TrainingSet) -> LinearClassifier:
+        """Fit on a training set that has both classes."""
+        # MLlib averages the loss, so the penalty is divided by the row count too.
+        fitted = LogisticRegression(
+            labelCol=LABEL, maxIter=self.max_iterations, regParam=self.l2_penalty / training.n_rows, standardization=False
+        ).fit(_vectors(training))
+        return LinearClassifier(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, training.means)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Trees on bootstrap samples. A post's probability is the mean share of HIGH in the leaves it reaches."""
+
+    trees: int = 200
+    max_depth: int = 12
+    min_leaf_rows: int = 4
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> TreeClassifier:
+        """Fit on a training set that has both classes."""
+        spark = training.encoded.sparkSession
+        shared_folder(spark)
+        fitted = RandomForestClassifier(
+            labelCol=LABEL,
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            seed=self.seed,
+        ).fit(_vectors(training))
+        return TreeClassifier(tuple(trees_from_nodes(_forest_nodes(spark, fitted)).values()), in_log_odds=False)
+
+
+def _vectors(training: TrainingSet) -> DataFrame:
+    """Category codes carry no nominal metadata, so MLlib treats them as the plain numbers they are."""
+    assembler = VectorAssembler(inputCols=list(training.features), outputCol="features")
+    return assembler.transform(training.partitioned()).select("features", LABEL)
+
+
+def _forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
+    """The forest's node table, taken from its saved form, which is the only public view of its trees."""
+    path = scratch_path(spark, "forest")
+    forest.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    low, high = F.col("impurityStats")[0], F.col("impurityStats")[1]
+    return nodes.select(
+        F.col("id").alias("node_id"),
+        F.col("treeID").alias("tree_no"),
+        F.lit(0).alias("root_id"),
+        (F.col("leftChild") < 0).alias("is_leaf"),
+        F.col("split.featureIndex").alias("feature_idx"),
+        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+        F.col("leftChild").alias("left_id"),
+        F.col("rightChild").alias("right_id"),
+        (high / (low + high) / forest.getNumTrees).alias("leaf_value"),
+        F.col("rawCount").alias("cover"),
+    )
