@@ -1,5 +1,6 @@
 """Small DataFrame helpers: input checks, bounded collection, parallelism and reshaping."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -56,6 +57,16 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
+def constant(value: object, dtype: str) -> Column:
+    """A list or mapping as one literal. ``F.lit`` would call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), dtype)
+
+
+def text_at(texts: Sequence[str], index: Column) -> Column:
+    """The text at a position, counted from 0, or null if there is none."""
+    return F.get(constant(list(texts), "array<string>"), index)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key, ready for ``select``, ``agg`` or ``struct``."""
     return [column.alias(name) for name, column in columns.items()]

@@ -1,6 +1,6 @@
 """Turn the text cells of an export into nulls, numbers and times without ever raising."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What spreadsheets and dataframe libraries write for "no value". Matched exactly, without trimming.
@@ -27,7 +27,7 @@ MISSING_TOKENS = (
 )
 
 # Spark's casts alone would accept "5f", "inf" and "2025-1-2", so the shape of a cell is checked first.
-NUMBER_PATTERN = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+NUMBER_CHARACTERS = "0123456789.+-eE "
 TIME_PATTERN = (
     r"\A *(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)? *\z"
@@ -50,17 +50,13 @@ def null_if_missing(cell: Column) -> Column:
 def parse_number(cell: Column) -> Column:
     """The cell as a double; null if it is missing, junk or too large to be a count."""
     number = cell.try_cast("double")
-    return F.when(cell.rlike(NUMBER_PATTERN) & (F.abs(number) < NUMBER_LIMIT), number)
+    has_only_number_characters = F.ltrim(cell, F.lit(NUMBER_CHARACTERS)) == ""
+    return F.when(has_only_number_characters & (F.abs(number) < NUMBER_LIMIT), number)
 
 
-def whole_number(cell: Column, dtype: str = "bigint") -> Column:
-    """The cell's number truncated toward zero; null if there is none or it does not fit ``dtype``."""
-    return parse_number(cell).try_cast(dtype)
-
-
-def coerce_int(cell: Column, default: int = 0, dtype: str = "bigint") -> Column:
-    """Like ``whole_number``, with ``default`` in place of null."""
-    return F.coalesce(whole_number(cell, dtype), F.lit(default))
+def coerce_int(number: Column, default: int = 0, dtype: str = "bigint") -> Column:
+    """A parsed number truncated toward zero, or ``default`` if it is null or does not fit ``dtype``."""
+    return F.coalesce(number.try_cast(dtype), F.lit(default))
 
 
 def parse_time(cell: Column) -> Column:
@@ -73,8 +69,3 @@ def parse_time(cell: Column) -> Column:
     has_offset = (F.length(text) > 19) & F.substring(text, -6, 1).isin("+", "-")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
     return F.when(cell.rlike(TIME_PATTERN), F.when(has_offset, wall_clock - offset).otherwise(wall_clock))
-
-
-def optional_column(frame: DataFrame, name: str, default: object) -> Column:
-    """The column ``name``, or the constant ``default`` if ``frame`` has no such column."""
-    return F.col(name) if name in frame.columns else F.lit(default)

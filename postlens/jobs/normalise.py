@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.adapters import combine
-from postlens.operators.labelling import count_stages, fit_thresholds, label_posts, score_histogram
+from postlens.operators.labelling import count_stages, fit_thresholds, label_posts, source_histogram
 from postlens.schema import KEY, SCORE
 from postlens.sources.csv_exports import require_usable_files, stage_exports
 from postlens.sources.folders import scan_files
@@ -50,7 +50,7 @@ def normalise_tables(exports: Mapping[str, DataFrame], output: str) -> Normalise
 
 
 def _label_and_report(posts: DataFrame, output: str, write: Callable[[DataFrame], DataFrame]) -> Normalised:
-    histogram = score_histogram(posts, ["source_name", "platform"])
+    histogram = source_histogram(posts)
     summary = write_table(fit_thresholds(histogram), output, "platform_summary")
     stages = write_table(count_stages(histogram, summary, SOURCES), output, "stage_counts")
     if log.isEnabledFor(logging.INFO):

@@ -89,7 +89,7 @@ class LabelledTable:
             return []
         before, after = (self._boundaries(version) for version in (load_no - 1, load_no))
         moves = [(platform, *sorted(pair)) for platform in before for pair in zip(before[platform], after[platform])]
-        return [(F.col("platform") == platform) & _in_bands_of(low, high) for platform, low, high in moves if low < high]
+        return [(F.col("platform") == name) & _in_bands_of(low, high) for name, low, high in moves if low < high]
 
     def _boundaries(self, version: int) -> dict[str, tuple[int, int]]:
         """For each of the adapters' platforms, the lowest score that is HIGH and the highest that is kept."""

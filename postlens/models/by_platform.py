@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.frames import collect_bounded, concurrently
 from postlens.functions.scores import predicted_class
-from postlens.models.model import Learner, fit_model, fit_on
+from postlens.models.model import Learner, fit_each
 from postlens.models.preprocessor import MAX_CATEGORIES
 from postlens.models.training_set import TrainingSet
 from postlens.operators.sampling import training_part
@@ -18,9 +18,8 @@ def score_with_own_model(posts: DataFrame, learner: Learner) -> DataFrame:
     """Add ``p_high`` and ``prediction`` from a model fitted on the "train" posts of the post's own platform."""
     found = collect_bounded(posts.select("platform").distinct(), MAX_CATEGORIES, "platforms")
     platforms, training = found["platform"].to_pylist(), training_part(posts)
-    models = concurrently(
-        posts.sparkSession, lambda name: fit_model(training.where(F.col("platform") == name), learner), platforms
-    )
+    own_posts = (training.where(F.col("platform") == name) for name in platforms)
+    models = fit_each(concurrently(posts.sparkSession, TrainingSet, own_posts), learner)
     scored = posts.withColumn("p_high", _by_platform({name: model.p_high() for name, model in zip(platforms, models)}))
     return scored.withColumn("prediction", predicted_class(F.col("p_high")))
 
@@ -29,7 +28,7 @@ def score_as_unseen(posts: DataFrame, learner: Learner, platforms: Sequence[str]
     """The posts of ``platforms``, each scored by a model fitted on the ``n_train`` posts of all other platforms."""
     spark = posts.sparkSession
     training_sets = concurrently(spark, lambda held: TrainingSet(posts.where(F.col("platform") != held)), platforms)
-    models = concurrently(spark, lambda training: fit_on(training, learner), training_sets)
+    models = fit_each(training_sets, learner)
     sizes = _by_platform({name: F.lit(training.n_rows) for name, training in zip(platforms, training_sets)}, "bigint")
     p_high = _by_platform({name: model.p_high() for name, model in zip(platforms, models)})
     scored = posts.where(F.col("platform").isin(*platforms)).withColumns({"n_train": sizes, "p_high": p_high})

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.frames import constant, text_at
 from postlens.functions.scores import rounded_key
 from postlens.models.model import EngagementModel
 from postlens.operators.attributions import strongest_first
@@ -60,7 +61,7 @@ def confidence() -> Column:
 
 def main_drivers(drafts: DataFrame, model: EngagementModel) -> DataFrame:
     """Score drafts and add their two most influential features, ``driver_1`` and ``driver_2``, with their values."""
-    effects = strongest_first([name for name in model.features if name not in VIEW_FEATURES])
+    effects = strongest_first(tuple(name for name in model.features if name not in VIEW_FEATURES))
     explained = model.explain(draft_features(drafts)).withColumn("_effects", effects)
     return explained.select(
         *drafts.columns,
@@ -112,7 +113,7 @@ def advise(drafts: DataFrame, model: EngagementModel) -> DataFrame:
     judged = main_drivers(best_edit(drafts, model, list(edits.values())), model)
     label = F.when(F.col("prediction") == 1, "HIGH").otherwise("LOW")
     strength = F.when(confidence() >= STRONG, "Strong").when(confidence() >= MODERATE, "Moderate").otherwise("Weak")
-    phrases = F.map_from_arrays(F.lit(list(FEATURE_PHRASES)), F.lit(list(FEATURE_PHRASES.values())))
+    phrases = constant(FEATURE_PHRASES, "map<string, string>")
     verdict = F.format_string(
         "%s signs of %s engagement, driven by %s (%+.2f) and %s (%+.2f).",
         strength,
@@ -125,7 +126,7 @@ def advise(drafts: DataFrame, model: EngagementModel) -> DataFrame:
     helps = F.col("best_p_high") - F.col("p_high") >= MIN_GAIN
     proposal = F.format_string(
         "Consider %s, which would raise the chance of high engagement from %.0f%% to %.0f%%.",
-        F.get(F.lit(list(edits)), "edit_no"),
+        text_at(list(edits), F.col("edit_no")),
         F.col("p_high") * 100,
         F.col("best_p_high") * 100,
     )

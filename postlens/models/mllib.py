@@ -1,17 +1,29 @@
 """The learners that MLlib provides. Their results are converted so that all models score and explain alike."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from threading import Lock
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import PCA, ElementwiseProduct, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.frames import CONCURRENT_JOBS, concurrently
 from postlens.models.classifiers import LinearClassifier, TreeClassifier
 from postlens.models.node_tables import trees_from_nodes
 from postlens.models.training_set import TrainingSet
 from postlens.schema import LABEL, SEED
-from postlens.storage import scratch_path, shared_folder
+from postlens.storage import materialise, scratch_path
+
+# A principal axis with less than this share of the variance is float noise between features that are equal.
+MIN_VARIANCE_SHARE = 1e-12
+
+# The pure-Java LAPACK that MLlib falls back on is not thread-safe: decompositions that overlap can spin forever.
+_ONE_DECOMPOSITION = Lock()
 
 
 @dataclass(frozen=True)
@@ -21,13 +33,31 @@ class Logistic:
     l2_penalty: float = 1.0
     max_iterations: int = 1_000
 
-    def fit(self, training: TrainingSet) -> LinearClassifier:
-        """Fit on a training set that has both classes."""
-        # MLlib averages the loss, so the penalty is divided by the row count too.
+    def fit(self, training_sets: Sequence[TrainingSet]) -> list[LinearClassifier]:
+        """Fit a classifier on each training set, all at the same time."""
+        return concurrently(training_sets[0].spark, self._fit_one, training_sets)
+
+    def _fit_one(self, training: TrainingSet) -> LinearClassifier:
+        """Fit along the principal axes of the strongly correlated features, which takes a fifth of the passes.
+
+        A rotation changes neither the loss nor the penalty, so the optimum is the same.
+        """
+        vectors = _vectors(training)
+        with _ONE_DECOMPOSITION:
+            axes = PCA(k=len(training.features), inputCol="features", outputCol="rotated").fit(vectors)
+        varies = (axes.explainedVariance.toArray() > MIN_VARIANCE_SHARE).astype(np.float64)
+        denoise = ElementwiseProduct(scalingVec=varies, inputCol="rotated", outputCol="inputs")
         fitted = LogisticRegression(
-            labelCol=LABEL, maxIter=self.max_iterations, regParam=self.l2_penalty / training.n_rows, standardization=False
-        ).fit(_vectors(training))
-        return LinearClassifier(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept, training.means)
+            featuresCol="inputs",
+            labelCol=LABEL,
+            maxIter=self.max_iterations,
+            # MLlib averages the loss, so the penalty is divided by the row count too.
+            regParam=self.l2_penalty / training.n_rows,
+            standardization=False,
+            tol=1e-8,
+        ).fit(materialise(denoise.transform(axes.transform(vectors)).select("inputs", LABEL)))
+        weights = axes.pc.toArray() @ fitted.coefficients.toArray()
+        return LinearClassifier(tuple(weights.tolist()), fitted.intercept, training.means)
 
 
 @dataclass(frozen=True)
@@ -39,43 +69,54 @@ class RandomForest:
     min_leaf_rows: int = 4
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> TreeClassifier:
-        """Fit on a training set that has both classes."""
-        spark = training.encoded.sparkSession
-        shared_folder(spark)
-        fitted = RandomForestClassifier(
-            labelCol=LABEL,
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=True,
-            seed=self.seed,
-        ).fit(_vectors(training))
-        return TreeClassifier(tuple(trees_from_nodes(_forest_nodes(spark, fitted)).values()), in_log_odds=False)
+    def fit(self, training_sets: Sequence[TrainingSet]) -> list[TreeClassifier]:
+        """Fit a classifier on each training set, all at the same time.
+
+        Between its passes MLlib works through all open nodes on one thread. Trees are independent, so a forest
+        is fitted as several groves at once, each on all rows, and one grove's passes fill another's pauses.
+        """
+        grove_size = math.ceil(self.trees / math.ceil(CONCURRENT_JOBS / len(training_sets)))
+        return concurrently(training_sets[0].spark, partial(self._fit_one, grove_size), training_sets)
+
+    def _fit_one(self, grove_size: int, training: TrainingSet) -> TreeClassifier:
+        vectors, folder = materialise(_vectors(training)), scratch_path(training.spark, "forest")
+
+        def fit_grove(first_tree: int) -> str:
+            grove = RandomForestClassifier(
+                labelCol=LABEL,
+                numTrees=min(grove_size, self.trees - first_tree),
+                maxDepth=self.max_depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=True,
+                checkpointInterval=-1,
+                seed=int(np.random.default_rng([self.seed, first_tree]).integers(2**31)),
+            ).fit(vectors)
+            # The saved form is the only public view of MLlib's trees.
+            grove.save(f"{folder}/first_tree={first_tree}")
+            return f"{folder}/first_tree={first_tree}/data"
+
+        groves = concurrently(training.spark, fit_grove, range(0, self.trees, grove_size))
+        saved = training.spark.read.option("basePath", folder).parquet(*groves)
+        return TreeClassifier(tuple(trees_from_nodes(self._node_table(saved)).values()), in_log_odds=False)
+
+    def _node_table(self, saved: DataFrame) -> DataFrame:
+        low, high = F.col("impurityStats")[0], F.col("impurityStats")[1]
+        return saved.select("first_tree", "treeID", "nodeData.*").select(
+            F.col("id").alias("node_id"),
+            (F.col("first_tree") + F.col("treeID")).alias("tree_no"),
+            F.lit(0).alias("root_id"),
+            (F.col("leftChild") < 0).alias("is_leaf"),
+            F.col("split.featureIndex").alias("feature_idx"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+            F.col("leftChild").alias("left_id"),
+            F.col("rightChild").alias("right_id"),
+            (high / (low + high) / self.trees).alias("leaf_value"),
+            F.col("rawCount").alias("cover"),
+        )
 
 
 def _vectors(training: TrainingSet) -> DataFrame:
     """Category codes carry no nominal metadata, so MLlib treats them as the plain numbers they are."""
     assembler = VectorAssembler(inputCols=list(training.features), outputCol="features")
-    return assembler.transform(training.partitioned()).select("features", LABEL)
-
-
-def _forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
-    """The forest's node table, taken from its saved form, which is the only public view of its trees."""
-    path = scratch_path(spark, "forest")
-    forest.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    low, high = F.col("impurityStats")[0], F.col("impurityStats")[1]
-    return nodes.select(
-        F.col("id").alias("node_id"),
-        F.col("treeID").alias("tree_no"),
-        F.lit(0).alias("root_id"),
-        (F.col("leftChild") < 0).alias("is_leaf"),
-        F.col("split.featureIndex").alias("feature_idx"),
-        F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
-        F.col("leftChild").alias("left_id"),
-        F.col("rightChild").alias("right_id"),
-        (high / (low + high) / forest.getNumTrees).alias("leaf_value"),
-        F.col("rawCount").alias("cover"),
-    )
+    return assembler.transform(training.encoded).select("features", LABEL)

@@ -15,9 +15,9 @@ from postlens.schema import FEATURES
 
 
 class Learner(Protocol):
-    """Anything that fits a classifier on a training set with both classes."""
+    """Fits one classifier on each of several training sets with both classes, such as the folds of one table."""
 
-    def fit(self, training: TrainingSet) -> Classifier: ...
+    def fit(self, training_sets: Sequence[TrainingSet]) -> Sequence[Classifier]: ...
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class EngagementModel:
 
     def margin(self) -> Column:
         """The classifier's raw output, in log-odds for all but a forest."""
-        return self.classifier.margin(list(self.preprocessor.columns().values()))
+        return self.classifier.margin(list(self.preprocessor.columns.values()))
 
     def p_high(self) -> Column:
         """The probability of HIGH."""
@@ -49,7 +49,7 @@ class EngagementModel:
 
         The base value and the attributions add up to the margin.
         """
-        encoded = {f"encoded_{name}": value for name, value in self.preprocessor.columns().items()}
+        encoded = {f"encoded_{name}": value for name, value in self.preprocessor.columns.items()}
         inputs = [F.col(name) for name in encoded]
         outputs = {
             "base_value": F.lit(self.classifier.base_value),
@@ -65,14 +65,17 @@ class EngagementModel:
         return likely.withColumn("prediction", predicted_class(F.col("p_high")))
 
 
-def fit_on(training: TrainingSet, learner: Learner) -> EngagementModel:
-    """Fit ``learner``. With one class there is nothing to learn: the model gives the share of HIGH, or 0.5."""
-    if 0 < training.n_high < training.n_rows:
-        return EngagementModel(training.preprocessor, learner.fit(training))
-    high_share = training.n_high / training.n_rows if training.n_rows else 0.5
-    return EngagementModel(training.preprocessor, TreeClassifier.constant(high_share))
+def fit_each(training_sets: Sequence[TrainingSet], learner: Learner) -> list[EngagementModel]:
+    """Fit ``learner`` on each set. Where a class is absent, the model just gives the share of HIGH, or 0.5."""
+    learnable = [training for training in training_sets if training.has_both_classes]
+    fitted = dict(zip(learnable, learner.fit(learnable))) if learnable else {}
+    return [EngagementModel(each.preprocessor, fitted.get(each) or _guess(each)) for each in training_sets]
 
 
 def fit_model(posts: DataFrame, learner: Learner, features: Sequence[str] = FEATURES) -> EngagementModel:
     """Fit a preprocessor and ``learner`` on all of ``posts``."""
-    return fit_on(TrainingSet(posts, features), learner)
+    return fit_each([TrainingSet(posts, features)], learner)[0]
+
+
+def _guess(training: TrainingSet) -> Classifier:
+    return TreeClassifier.constant(training.n_high / training.n_rows if training.n_rows else 0.5)

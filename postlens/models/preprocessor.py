@@ -6,12 +6,13 @@ does not interpolate medians and its indexer has no code -1 for an unseen catego
 
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError, MissingInputError
-from postlens.frames import collect_bounded, require_columns, small_frame
+from postlens.frames import collect_bounded, constant, require_columns, small_frame
 from postlens.operators.ranks import column_values, exact_quantiles, running_totals, value_counts
 from postlens.schema import CATEGORY_FEATURES, FEATURES, UNKNOWN
 
@@ -42,7 +43,7 @@ class Encoding:
         value = F.col(self.feature) if fill is None else F.coalesce(self.feature, F.lit(fill))
         if self.categories is None:
             return (value - self.center) / self.spread
-        return F.array_position(F.lit(list(self.categories)).cast("array<string>"), value) - 1.0
+        return F.array_position(constant(self.categories, "array<string>"), value) - 1.0
 
 
 @dataclass(frozen=True)
@@ -93,13 +94,14 @@ class Preprocessor:
         """The feature names, in order."""
         return tuple(encoding.feature for encoding in self.encodings)
 
+    @cached_property
     def columns(self) -> dict[str, Column]:
         """Each feature's encoded value, by feature name."""
         return {encoding.feature: encoding.encode() for encoding in self.encodings}
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace each feature column by its encoded value."""
-        return frame.withColumns(self.columns())
+        return frame.withColumns(self.columns)
 
 
 def fit_fill_values(frame: DataFrame, columns: Sequence[str]) -> dict[str, str | float]:
@@ -177,17 +179,17 @@ def _fit_categories(frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple
 
 def _fit_scales(frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     """The mean and population deviation of each column; a constant column keeps its value and divides by 1."""
-    scales = dict.fromkeys(columns, (0.0, 1.0))
-    if columns:
-        moments = column_values(frame, columns).groupBy("feature").agg(
-            F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value")
-        )
-        for name, mean, deviation, least, greatest in moments.dropna().collect():
-            scales[name] = (mean, deviation) if least < greatest else (least, 1.0)
-    return scales
+    if not columns:
+        return {}
+    moments = frame.selectExpr(*(f"struct(avg(`{c}`), stddev_pop(`{c}`), min(`{c}`), max(`{c}`))" for c in columns))
+    return {
+        name: (mean, deviation) if least != greatest else (float(least or 0), 1.0)
+        for name, (mean, deviation, least, greatest) in zip(columns, moments.first())
+    }
 
 
 def _stored_encoding(row: Mapping) -> Encoding:
     is_category = bool(row["categories"]) or row["feature"] in CATEGORY_FEATURES
     categories = tuple(row["categories"]) if is_category else None
-    return Encoding(row["feature"], categories, row["center"], row["spread"], row.get("mode_value"), row.get("median_value"))
+    fills = row.get("mode_value"), row.get("median_value")
+    return Encoding(row["feature"], categories, row["center"], row["spread"], *fills)

@@ -3,54 +3,65 @@
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from threading import Lock
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.frames import collect_bounded
 from postlens.models.preprocessor import Preprocessor
 from postlens.operators.ranks import column_values, running_totals, value_counts
 from postlens.schema import FEATURES, KEY, LABEL
+from postlens.storage import materialise
 
 BINS = 64
 
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
 class TrainingSet:
-    """Fits a preprocessor on ``posts``, which have their features added, and holds them encoded."""
+    """Fits a preprocessor on ``posts``, which have their features added, and holds them encoded.
+
+    The encoded posts are checkpointed in even partitions, in an order that does not depend on how they were stored.
+    """
 
     def __init__(self, posts: DataFrame, features: Sequence[str] = FEATURES) -> None:
-        self.features = tuple(features)
+        self.spark, self.features = posts.sparkSession, tuple(features)
         self.n_rows, self.n_high = posts.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
         self.preprocessor = Preprocessor.fit(posts, features)
-        self.encoded = self.preprocessor.transform(posts).select(KEY, LABEL, *features)
+        dealt = posts.select(KEY, LABEL, *features).repartition(partitions_for(self.spark, self.n_rows), KEY)
+        self.encoded = materialise(self.preprocessor.transform(dealt.sortWithinPartitions(KEY)))
+        self._binning = Lock()
 
     @property
-    def partitions(self) -> int:
-        """Enough tasks to fill the cluster, but none so small that launching it costs more than its work."""
-        cores = self.encoded.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.n_rows / MIN_ROWS_PER_TASK))
-        return max(2, worthwhile, math.ceil(self.n_rows / MAX_ROWS_PER_TASK))
+    def has_both_classes(self) -> bool:
+        """Whether there is anything to learn."""
+        return 0 < self.n_high < self.n_rows
 
-    def partitioned(self) -> DataFrame:
-        """The encoded posts in even partitions, in an order that does not depend on how they were stored."""
-        return self.encoded.repartition(self.partitions, KEY).sortWithinPartitions(KEY)
+    @property
+    def prior_log_odds(self) -> float:
+        """The log-odds of HIGH when nothing is known about a post."""
+        return math.log(self.n_high / (self.n_rows - self.n_high))
 
     @cached_property
     def means(self) -> tuple[float, ...]:
         """The mean encoded value of each feature."""
         return column_means(self.encoded, self.features)
 
-    @cached_property
+    @property
     def bin_edges(self) -> list[np.ndarray]:
         """For each feature, the largest value of each of its at most ``BINS`` bins.
 
         Bins hold similar numbers of rows, except that a very common value, such as the 0 of a count that most
         platforms lack, uses up only one bin. The edges are exact, so they are the same on every run.
         """
+        with self._binning:
+            return self._bin_edges
+
+    @cached_property
+    def _bin_edges(self) -> list[np.ndarray]:
         counts = value_counts(column_values(self.encoded, self.features), ["feature"], "value")
         weighted = counts.withColumn("mass", F.least("n", F.lit(math.ceil(self.n_rows / BINS))))
         ranked = running_totals(weighted, ["feature"], ["value"], {"mass": F.col("mass"), "distinct": F.lit(1)})
@@ -60,6 +71,12 @@ class TrainingSet:
         return [np.sort(edges.loc[edges["feature"] == name, "value"].to_numpy()) for name in self.features]
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to fill the cluster, but none so small that launching it costs more than its work."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 def column_means(frame: DataFrame, columns: Sequence[str]) -> tuple[float, ...]:
     """The mean of each of ``columns``, or 0 without rows."""
     return tuple(mean or 0.0 for mean in frame.agg(*map(F.avg, columns)).first())

@@ -41,9 +41,9 @@ def find_leaves(tree: Tree, columns: np.ndarray) -> np.ndarray:
     return _descend_levels(tree, columns)
 
 
-def sum_of_leaves(trees: Iterable[Tree], columns: np.ndarray) -> np.ndarray:
-    """Each row's leaf values, added over ``trees``."""
-    output = np.zeros(columns.shape[1])
+def sum_of_leaves(trees: Iterable[Tree], columns: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+    """Each row's leaf values, added to ``start`` tree by tree."""
+    output = np.full(columns.shape[1], start)
     for tree in trees:
         output += tree.value.take(find_leaves(tree, columns))
     return output

@@ -1,12 +1,13 @@
 """Map the five export layouts to the common post layout. Each is one projection, with no shuffle."""
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.frames import require_columns, union_all
-from postlens.functions.cells import coerce_int, optional_column, parse_time, whole_number
+from postlens.functions.cells import coerce_int, parse_number, parse_time
 from postlens.functions.posts import (
     business_hours_proxy,
     calendar_parts,
@@ -20,7 +21,7 @@ from postlens.functions.posts import (
     verified_flag,
 )
 from postlens.schema import POST_TYPES, SCORE
-from postlens.sources.layouts import LAYOUTS
+from postlens.sources.layouts import LAYOUTS, Field
 
 
 def adapt(export: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -30,16 +31,9 @@ def adapt(export: DataFrame, source: str, keep: Sequence[str] = ()) -> DataFrame
     """
     layout = LAYOUTS[source]
     require_columns(export, [*keep, *(field.name for field in layout.required)], f"{source} export")
-    cells = export.select(
-        *keep,
-        *(optional_column(export, f.name, f.stand_in).cast("string").alias(f.name) for f in layout.fields),
-    )
-    columns = _RULES[source]()
-    unreported = F.lit(0)
-    posts = cells.select(
-        *keep, *(columns.get(name, unreported).cast(dtype).alias(name) for name, dtype in POST_TYPES.items())
-    )
-    return posts.withColumn(SCORE, engagement_score())
+    stand_ins = {field.name: F.lit(field.stand_in) for field in layout.used if field.name not in export.columns}
+    parsed = export.withColumns(stand_ins).select(*keep, *_parsed_cells(source))
+    return parsed.select(*keep, *_post_columns(source)).withColumn(SCORE, engagement_score())
 
 
 def combine(exports: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
@@ -50,12 +44,29 @@ def combine(exports: Mapping[str, DataFrame], keep: Sequence[str] = ()) -> DataF
     )
 
 
+def parse_cell(field: Field) -> Column:
+    """The field's cell as the number, time or text that it should be; null if it is no such number or time."""
+    text = F.col(field.name).cast("string")
+    return _PARSERS[field.kind](text) if field.kind in _PARSERS else text
+
+
+@cache
+def _parsed_cells(source: str) -> tuple[Column, ...]:
+    return tuple(parse_cell(field).alias(field.name) for field in LAYOUTS[source].used)
+
+
+@cache
+def _post_columns(source: str) -> tuple[Column, ...]:
+    columns, unreported = _RULES[source](), F.lit(0)
+    return tuple(columns.get(name, unreported).cast(dtype).alias(name) for name, dtype in POST_TYPES.items())
+
+
 def _counts(**cell_names: str) -> dict[str, Column]:
     return {name: coerce_int(F.col(cell), dtype=POST_TYPES[name]) for name, cell in cell_names.items()}
 
 
 def _page_post() -> dict[str, Column]:
-    hour, weekday = whole_number(F.col("post_hour"), "int"), whole_number(F.col("post_weekday"), "int")
+    hour, weekday = F.col("post_hour").try_cast("int"), F.col("post_weekday").try_cast("int")
     return {
         "platform": F.lit("facebook"),
         **content_columns(exact_post_type(F.col("post_kind"))),
@@ -107,10 +118,11 @@ def _video() -> dict[str, Column]:
     return {
         "platform": F.lit("youtube"),
         **content_columns(F.lit("Video")),
-        **calendar_parts(parse_time(F.col("publish_time"))),
+        **calendar_parts(F.col("publish_time")),
         "hashtag_count": tag_count(F.col("tags")),
         **_counts(total_likes="like_count", total_comments="comment_count", total_views="view_count"),
     }
 
 
+_PARSERS = {"number": parse_number, "time": parse_time}
 _RULES = {"facebook": _page_post, "tiktok": _short_video, "twitter": _tweet, "youtube": _video, "trending": _video}

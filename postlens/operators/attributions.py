@@ -5,11 +5,12 @@ Every operator takes the output of ``EngagementModel.explain``, where a feature
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.frames import collect_bounded, stacked
+from postlens.frames import collect_bounded, stacked, text_at
 from postlens.functions.scores import rounded_key, total
 from postlens.operators.lookups import attach_group_stats
 from postlens.operators.ranks import exact_quantiles, running_totals
@@ -40,12 +41,13 @@ def encoded(feature: str) -> Column:
     return F.col(f"encoded_{feature}")
 
 
-def explained_features(explained: DataFrame) -> list[str]:
+def explained_features(explained: DataFrame) -> tuple[str, ...]:
     """The features that have attributions, in the model's order."""
-    return [name.removeprefix("shap_") for name in explained.columns if name.startswith("shap_")]
+    return tuple(name.removeprefix("shap_") for name in explained.columns if name.startswith("shap_"))
 
 
-def strongest_first(features: Sequence[str]) -> Column:
+@cache
+def strongest_first(features: tuple[str, ...]) -> Column:
     """A row's ``feature``, ``encoded_value`` and ``shap_value``, sorted by size of effect and then by order."""
     entries = (
         F.struct(
@@ -66,7 +68,7 @@ def importance(explained: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     values = explained.select(*by, F.posexplode(F.array(*map(shap, features))).alias("feature_idx", "shap_value"))
     size = F.abs("shap_value")
     means = values.groupBy(*by, "feature_idx").agg(
-        F.lit(features)[F.col("feature_idx")].alias("feature"),
+        text_at(features, F.col("feature_idx")).alias("feature"),
         F.count("*").alias("n_posts"),
         F.avg(size).alias("mean_abs_shap"),
         (F.stddev_pop(size) / F.sqrt(F.count("*"))).alias("std_error"),
@@ -181,7 +183,7 @@ def interaction_strengths(explained: DataFrame, features: Sequence[str] = tuple(
         pairs.groupBy("feature", "partner_idx", "run")
         .agg(F.when(both_vary, F.abs(correlation)).otherwise(0.0).alias("strength"))
         .groupBy("feature", "partner_idx")
-        .agg(F.lit(partners)[F.col("partner_idx")].alias("partner"), F.sum("strength").alias("strength"))
+        .agg(text_at(partners, F.col("partner_idx")).alias("partner"), F.sum("strength").alias("strength"))
         .where(F.col("partner") != F.col("feature"))
         .select("feature", "partner", "strength", (F.row_number().over(strongest) == 1).alias("is_chosen"))
     )

@@ -1,8 +1,9 @@
 """Derive the model inputs from the post columns. Nothing is fitted, so this works on streams too."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.frames import require_columns
@@ -23,12 +24,7 @@ INTERACTIONS = {
 def add_features(posts: DataFrame) -> DataFrame:
     """Add the seven derived features, then fill the gaps in all 20. Other columns pass through."""
     require_columns(posts, STORED_FEATURES, "post table")
-    derived = {
-        "hour_bin": hour_bin(F.col("post_hour")),
-        **{f"log_{name}": log_count(F.col(name)) for name in LOGGED_COUNTS},
-        **{name: F.try_multiply(*factors) for name, factors in INTERACTIONS.items()},
-    }
-    return fill_by_type(posts.withColumns(derived), FEATURES)
+    return fill_by_type(posts.withColumns(_derived_features()), FEATURES)
 
 
 def fill_by_type(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -40,3 +36,12 @@ def feature_table(posts: DataFrame) -> DataFrame:
     """The key, the 20 features and the label of each labelled post."""
     require_columns(posts, [KEY, LABEL], "post table")
     return add_features(posts).select(KEY, *FEATURES, LABEL)
+
+
+@cache
+def _derived_features() -> dict[str, Column]:
+    return {
+        "hour_bin": hour_bin(F.col("post_hour")),
+        **{f"log_{name}": log_count(F.col(name)) for name in LOGGED_COUNTS},
+        **{name: F.try_multiply(*factors) for name, factors in INTERACTIONS.items()},
+    }

@@ -22,7 +22,12 @@ SKETCH_ACCURACY = 50_000
 
 def score_histogram(posts: DataFrame, by: Sequence[str] = ("platform",)) -> DataFrame:
     """The number of posts, ``n``, with each engagement score in each group."""
-    return materialise(value_counts(posts, by, SCORE))
+    return value_counts(posts, by, SCORE)
+
+
+def source_histogram(posts: DataFrame) -> DataFrame:
+    """The histogram by source and platform, computed once for both the thresholds and the stage counts."""
+    return materialise(score_histogram(posts, ["source_name", "platform"]))
 
 
 def fit_thresholds(histogram: DataFrame, group: str = "platform", cap_level: float = CAP_LEVEL) -> DataFrame:
@@ -52,8 +57,8 @@ def fit_thresholds(histogram: DataFrame, group: str = "platform", cap_level: flo
 
 def with_thresholds(rows: DataFrame, thresholds: DataFrame, group: str = "platform") -> DataFrame:
     """Add the group's ``score_cap`` and ``median_score``; a group without thresholds loses its rows."""
-    size = F.col("n_low") + F.col("n_high")
-    return attach_group_stats(rows, thresholds.select(group, "score_cap", "median_score", size.alias("n_rows")), [group])
+    size = (F.col("n_low") + F.col("n_high")).alias("n_rows")
+    return attach_group_stats(rows, thresholds.select(group, "score_cap", "median_score", size), [group])
 
 
 def is_kept(cap: str = "score_cap") -> Column:
@@ -76,10 +81,9 @@ def label_posts(posts: DataFrame, thresholds: DataFrame | None = None, group: st
 
 def mark_outliers(posts: DataFrame, group: str = "platform", cap_level: float = CAP_LEVEL) -> DataFrame:
     """The posts with engagement, each with its group's ``score_cap`` and whether it ``is_kept``."""
-    engaged = F.col(SCORE) > 0
-    histogram = score_histogram(posts, [group]).where(engaged)
-    caps = exact_quantiles(histogram, [group], SCORE, {"score_cap": cap_level}, F.col("n"))
-    return attach_group_stats(posts.where(engaged), caps, [group]).withColumn("is_kept", is_kept())
+    engaged = posts.where(F.col(SCORE) > 0)
+    caps = exact_quantiles(engaged, [group], SCORE, {"score_cap": cap_level})
+    return attach_group_stats(engaged, caps, [group]).withColumn("is_kept", is_kept())
 
 
 def label_within(posts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -92,7 +96,7 @@ def label_within(posts: DataFrame, by: Sequence[str]) -> DataFrame:
 def count_stages(histogram: DataFrame, thresholds: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Posts per source, and for "all", as loaded, with engagement, and after the outlier trim.
 
-    ``histogram`` is grouped by ``source_name`` and ``platform``. Each of ``sources`` has a row, even if empty.
+    ``histogram`` comes from ``source_histogram``. Each of ``sources`` has a row, even if empty.
     """
     stages = ["n_loaded", "n_engaged", "n_kept"]
     loaded = histogram.select(
@@ -109,8 +113,9 @@ def count_stages(histogram: DataFrame, thresholds: DataFrame, sources: Sequence[
     )
 
 
-def compare_with_global_median(histogram: DataFrame) -> DataFrame:
+def compare_with_global_median(posts: DataFrame) -> DataFrame:
     """Per platform, how many posts would change class if one median served all platforms."""
+    histogram = materialise(score_histogram(posts))
     kept = with_thresholds(histogram, fit_thresholds(histogram)).where(is_kept())
     overall = exact_quantiles(kept, [], SCORE, {"median": 0.5}, F.col("n")).first()["median"]
     global_median = F.lit(overall).cast("double")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlens.storage import materialise
@@ -19,16 +19,16 @@ def attach_group_stats(
     small. Otherwise only the groups that hold more than 1 / ``max_broadcast_rows`` of all rows are, and there
     cannot be more than ``max_broadcast_rows`` of those. The rest are small enough to shuffle by key.
     """
-    stats = materialise(stats)
-    n_groups, n_rows = stats.agg(F.count("*"), F.sum("n_rows")).first()
+    sizes = Observation()
+    stats = materialise(stats.observe(sizes, F.count("*").alias("groups"), F.sum("n_rows").alias("rows")))
     keys = {name: f"_group_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
     lookup = stats.withColumnsRenamed({**keys, "n_rows": "_group_size"})
 
-    if n_groups <= max_broadcast_rows:
+    if sizes.get["groups"] <= max_broadcast_rows:
         joined = rows.join(F.broadcast(lookup), same_group)
     else:
-        is_hot = F.col("_group_size") > n_rows / max_broadcast_rows
+        is_hot = F.col("_group_size") > sizes.get["rows"] / max_broadcast_rows
         hot = F.broadcast(lookup.where(is_hot))
         others = rows.join(hot, same_group, "left_anti").join(lookup.where(~is_hot), same_group)
         joined = rows.join(hot, same_group).unionByName(others)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.frames import stacked
+from postlens.frames import constant, stacked
 from postlens.functions.scores import DECISION_THRESHOLD, f1_score, predicted_class, share
 from postlens.operators.ranks import running_totals
 from postlens.schema import LABEL
@@ -82,7 +82,8 @@ def classification_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
         "macro avg": mean(F.lit(1), F.lit(1)),
         "weighted avg": mean(low["support"], high["support"]),
     }
-    return confusion(scored, by).select(*by, stacked({"report_line": F.lit(name), **line} for name, line in lines.items()))
+    rows = ({"report_line": F.lit(name), **line} for name, line in lines.items())
+    return confusion(scored, by).select(*by, stacked(rows))
 
 
 def group_f1(scored: DataFrame, by: Sequence[str], more_than: int = SMALL_GROUP) -> DataFrame:
@@ -117,7 +118,7 @@ def sketched_auc(scored: DataFrame, by: Sequence[str], points: int = SKETCH_POIN
     Each class is summarised by ``points`` evenly spaced quantiles, and the AUC of those is returned. However
     the scores are spread, it is within ``1 / points + 2 / SKETCH_ACCURACY`` of the exact value.
     """
-    levels = F.from_json(F.lit(str([(step + 0.5) / points for step in range(points)])), "array<double>")
+    levels = constant([(step + 0.5) / points for step in range(points)], "array<double>")
     summaries = scored.groupBy(*by, LABEL).agg(
         F.count("*").alias("size"), F.percentile_approx("p_high", levels, SKETCH_ACCURACY).alias("quantiles")
     )

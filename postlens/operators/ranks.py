@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from postlens.storage import materialise
 
+_FIRST_ROW, _LAST_ROW = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
@@ -22,30 +24,33 @@ def running_totals(
     The first sums the amount over the group's rows up to and including this one in ``order``, the second
     over the whole group. ``order`` must not tie within a group: count equal values first, or end it with a key.
     """
-    sliced = materialise(
-        frame.repartitionByRange(*by, *order).withColumn("_run", F.struct(*by, F.spark_partition_id().alias("_slice")))
-    )
-    group = Window.partitionBy(*(F.col("_run")[name] for name in by)).orderBy("_run._slice")
-    earlier_runs = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_runs = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = (
-        sliced.groupBy("_run")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            "_run",
-            *(F.coalesce(F.sum(name).over(earlier_runs), F.lit(0)).alias(f"_{name}_offset") for name in amounts),
-            *(F.sum(name).over(all_runs).alias(f"{name}_total") for name in amounts),
+    sliced = materialise(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
+    spans = {"through": in_slice.rowsBetween(_FIRST_ROW, 0), "total": in_slice.rowsBetween(_FIRST_ROW, _LAST_ROW)}
+    sums = {f"{name}_{part}": F.sum(amounts[name]).over(spans[part]) for name in amounts for part in spans}
+    summed = sliced.withColumns(sums)
+    if sliced.rdd.getNumPartitions() > 1:
+        carried = summed.withColumn("_run", F.struct("_slice", *by)).join(
+            F.broadcast(_carry_overs(sliced, by, amounts)), "_run", "left"
         )
-    )
-    within_run = Window.partitionBy("_run").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(runs, "_run").select(
-        *frame.columns,
-        *(
-            (F.col(f"_{name}_offset") + F.sum(amount).over(within_run)).alias(f"{name}_through")
-            for name, amount in amounts.items()
-        ),
-        *(f"{name}_total" for name in amounts),
-    )
+        summed = carried.withColumns({name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in sums})
+    return summed.select(*frame.columns, *sums)
+
+
+def _carry_overs(sliced: DataFrame, by: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """What a group holds in earlier slices and in all other slices, for the groups that cross a slice's edge.
+
+    Only the first and the last group of a slice can, so there are at most two rows for each slice.
+    """
+    group = Window.partitionBy(*by).orderBy("_slice")
+    earlier, whole = group.rowsBetween(_FIRST_ROW, -1), group.rowsBetween(_FIRST_ROW, _LAST_ROW)
+    runs = sliced.groupBy("_slice", *by).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    return runs.select(
+        F.struct("_slice", *by).alias("_run"),
+        F.count("*").over(whole).alias("_slices"),
+        *(F.sum(name).over(earlier).alias(f"_{name}_through") for name in amounts),
+        *((F.sum(name).over(whole) - F.col(name)).alias(f"_{name}_total") for name in amounts),
+    ).where(F.col("_slices") > 1)
 
 
 def value_counts(frame: DataFrame, by: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
@@ -95,5 +100,5 @@ def exact_quantiles(
 
 def column_values(frame: DataFrame, columns: Sequence[str], dtype: str = "double") -> DataFrame:
     """The cells of ``columns`` as rows of ``feature`` and ``value``, so that one job summarises them all."""
-    cells = frame.select(*(F.col(name).cast(dtype) for name in columns))
+    cells = frame.selectExpr(*(f"CAST(`{name}` AS {dtype})" for name in columns))
     return cells.unpivot([], list(columns), "feature", "value")

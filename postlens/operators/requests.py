@@ -1,5 +1,7 @@
 """Parse and check the JSON drafts that are sent in for scoring."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,9 @@ def validate(requests: DataFrame) -> DataFrame:
     ``errors`` names the faulty fields, or is "payload" if that is not exactly one JSON object.
     """
     require_columns(requests, ["payload"], "request table")
-    draft = F.col("_draft")
-    fields = {name: _checked(name, draft[name]) for name in DRAFT_FIELDS}
-    checked = requests.withColumn("_draft", _parse_object(F.col("payload"))).withColumns(fields)
+    checked = _with_draft(requests).withColumns(_checked_fields())
     faulty = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in DRAFT_FIELDS))
-    errors = F.when(draft.isNull(), "payload").otherwise(F.nullif(faulty, F.lit("")))
+    errors = F.when(F.col("_draft").isNull(), "payload").otherwise(F.nullif(faulty, F.lit("")))
     return checked.withColumn("errors", errors).select(
         *requests.columns, F.col("errors").isNull().alias("is_valid"), "errors", *DRAFT_FIELDS, *named(timing_flags())
     )
@@ -67,16 +67,24 @@ def timing_flags() -> dict[str, Column]:
     }
 
 
-def _parse_object(payload: Column) -> Column:
-    """The ten fields as variants, which tell 3 from "3" and 3.0; null unless the payload is one JSON object.
+def _with_draft(requests: DataFrame) -> DataFrame:
+    """Add ``_draft``: the ten fields as variants, which tell 3 from "3" and 3.0; null unless there is one object.
 
     Spark's parser ignores whatever follows the first value. So the payload is parsed as the head of a list that
     ends in its own hash, which is only reached if the payload stops where it should.
     """
-    seal = F.xxhash64(payload)
+    seal, items = F.xxhash64("payload"), F.col("_items")
     schema = f"array<struct<{', '.join(f'{name}: variant' for name in DRAFT_FIELDS)}, _seal: bigint>>"
-    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit(',{"_seal":'), seal, F.lit("}]")), schema, _STANDARD_JSON)
-    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal), F.get(parsed, 0))
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
+    # Behind a generator, the parse cannot be copied into every later filter that uses a field.
+    parsed = requests.withColumn("_items", F.explode(F.array(F.from_json(sealed, schema, _STANDARD_JSON))))
+    is_sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+    return parsed.withColumn("_draft", F.when(is_sealed, F.get(items, 0)))
+
+
+@cache
+def _checked_fields() -> dict[str, Column]:
+    return {name: _checked(name, F.col("_draft")[name]) for name in DRAFT_FIELDS}
 
 
 def _checked(name: str, value: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.frames import collect_bounded, small_frame
-from postlens.functions.scores import total
 from postlens.schema import KEY, LABEL, SEED
 
 TEST_SHARE = 0.2
@@ -48,13 +47,11 @@ def assign_folds(
     """
     order = random_order("split", seed, key)
     hashes = posts.select(F.col(label).alias("label"), order.alias("hash"))
-    cuts = _find_cuts(hashes, folds, test_share)
-    passed = (((F.col(label) == cut["label"]) & (order >= cut["hash"])).cast("int") for cut in cuts)
-    fold = total([F.lit(-1), *passed])
-    return posts.withColumn("fold", fold).select(
-        *posts.columns,
-        F.when(F.col("fold") < 0, "test").otherwise("train").alias("split"),
-        F.when(F.col("fold") >= 0, F.col("fold")).alias("fold"),
+    latest_first = sorted(_find_cuts(hashes, folds, test_share), key=lambda cut: -cut["fold"])
+    reached = (F.when((F.col(label) == cut["label"]) & (order >= cut["hash"]), cut["fold"]) for cut in latest_first)
+    split = F.when(F.col("fold").isNull(), "test").otherwise("train")
+    return posts.withColumn("fold", F.coalesce(*reached, F.lit(None).cast("int"))).select(
+        *posts.columns, split.alias("split"), "fold"
     )
 
 
@@ -130,7 +127,7 @@ def with_content_keys(rows: DataFrame, key: str = KEY, copies_per_row: int = COP
 
 
 def _find_cuts(hashes: DataFrame, folds: int, test_share: float) -> list[dict]:
-    """The ``label`` and first ``hash`` of every fold of every class."""
+    """The first ``hash`` of every ``fold`` of every ``label``."""
     bucketed = hashes.withColumn("bucket", F.shiftright("hash", 64 - BUCKET_BITS))
     counts = collect_bounded(
         bucketed.groupBy("label", "bucket").count(), MAX_CLASSES << BUCKET_BITS, "pairs of class and hash bucket"
@@ -141,13 +138,13 @@ def _find_cuts(hashes: DataFrame, folds: int, test_share: float) -> list[dict]:
     wanted = []
     for label, buckets in classes.items():
         bucket_starts = np.concatenate([[0], buckets["count"].cumsum()])
-        for fold_start in accumulate(sizes[label]):
+        for fold, fold_start in enumerate(accumulate(sizes[label])):
             if fold_start < bucket_starts[-1]:
                 index = np.searchsorted(bucket_starts, fold_start, side="right") - 1
-                wanted.append((label, int(buckets["bucket"].iloc[index]), int(fold_start - bucket_starts[index]) + 1))
+                wanted.append((label, fold, int(buckets["bucket"].iloc[index]), fold_start - bucket_starts[index] + 1))
 
-    schema = f"label {dict(hashes.dtypes)['label']}, bucket bigint, place int"
-    places = bucketed.where(F.col("bucket").isin([bucket for _, bucket, _ in wanted])).withColumn(
+    schema = f"label {dict(hashes.dtypes)['label']}, fold int, bucket bigint, place int"
+    places = bucketed.where(F.col("bucket").isin([bucket for _, _, bucket, _ in wanted])).withColumn(
         "place", F.row_number().over(Window.partitionBy("label", "bucket").orderBy("hash"))
     )
     cuts = places.join(small_frame(hashes.sparkSession, wanted, schema), ["label", "bucket", "place"])

@@ -11,7 +11,7 @@ from postlens.schema import KEY, SCORE
 from postlens.sources.archive import unpack_archive
 from postlens.sources.layouts import SOURCES
 from postlens.sources.tables import read_exports, read_table
-from postlens.storage import scratch_path
+from postlens.storage import materialise, scratch_path
 
 SECOND_LOAD_FROM = "2025-06-01"
 
@@ -45,19 +45,19 @@ def approx_platform_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per source after loading, after dropping posts without engagement, and after the trim."""
-    histogram = labelling.score_histogram(_scores(spark, data_dir), ["source_name", "platform"])
+    histogram = labelling.source_histogram(_scores(spark, data_dir))
     return labelling.count_stages(histogram, labelling.fit_thresholds(histogram), SOURCES)
 
 
 def global_vs_platform_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each platform's labels would change under one median for all platforms."""
-    return labelling.compare_with_global_median(labelling.score_histogram(_scores(spark, data_dir)))
+    return labelling.compare_with_global_median(_scores(spark, data_dir))
 
 
 def label_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept post, labelled against the median of its own account."""
     kept = labelling.mark_outliers(_scores(spark, data_dir, KEY, "account_id")).where("is_kept")
-    posts = kept.select("source_name", KEY, "platform", "account_id", SCORE)
+    posts = materialise(kept.select("source_name", KEY, "platform", "account_id", SCORE))
     labelled = labelling.label_within(posts, ["platform", "account_id"])
     return labelled.withColumnsRenamed({"group_median": "account_median", "group_class": "account_class"})
 

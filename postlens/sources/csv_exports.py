@@ -7,11 +7,13 @@ regular expressions. That is one scan in the JVM without a shuffle, and the file
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.errors import MissingInputError
+from postlens.frames import constant
 from postlens.functions.cells import null_if_missing
 from postlens.sources.layouts import LAYOUTS, SOURCES, Field, Layout
 from postlens.storage import scratch_path, write_table
@@ -21,6 +23,7 @@ READ, IGNORED, MALFORMED, MISSING_COLUMN = "read", "ignored", "malformed", "miss
 # The inside of a quoted field, where a quote is written twice.
 _QUOTED = '(?:[^"]++|"")*+'
 
+_TEXTS = "array<string>"
 _VERDICT = ("status", "n_records", "missing_columns")
 
 
@@ -48,9 +51,8 @@ def read_records(files: DataFrame, source: str) -> DataFrame:
 
     Cells stay as written, but for their quotes. Missing cells, and those that a short record lacks, are null.
     """
-    fields = {source: LAYOUTS[source].fields}
-    records = _records(files.where(F.col("source_name") == source), fields, F.posexplode)
-    return _name_cells(records, _identity(files), fields[source])
+    records = _records(files.where(F.col("source_name") == source), F.posexplode, with_free_text=True)
+    return records.select(*_identity(files), *_named_cells(LAYOUTS[source].fields))
 
 
 def read_checked_records(files: DataFrame, source: str, output: str) -> DataFrame:
@@ -62,8 +64,7 @@ def read_checked_records(files: DataFrame, source: str, output: str) -> DataFram
 def stage_exports(files: DataFrame) -> StagedExports:
     """Parse the files of all sources once into the shared folder, leaving out the free text that no job reads."""
     spark, identity = files.sparkSession, _identity(files)
-    fields = {source: [f for f in layout.fields if f.kind != "free_text"] for source, layout in LAYOUTS.items()}
-    records = _records(files, fields, F.posexplode_outer)
+    records = _records(files, F.posexplode_outer, with_free_text=False)
     path = scratch_path(spark, "records")
     records.write.parquet(path)
     staged = spark.read.schema(records.schema).parquet(path)
@@ -72,8 +73,8 @@ def stage_exports(files: DataFrame) -> StagedExports:
     return StagedExports(
         report=staged.where(record_no.isNull() | (record_no == 0)).select(*identity, *_VERDICT),
         records={
-            source: _name_cells(filled.where(F.col("source_name") == source), identity, wanted)
-            for source, wanted in fields.items()
+            source: filled.where(F.col("source_name") == source).select(*identity, *_named_cells(layout.used))
+            for source, layout in LAYOUTS.items()
         },
     )
 
@@ -95,10 +96,10 @@ def _identity(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "file_bytes"]
 
 
-def _per_source(setting: Callable[[Layout], object]) -> Column:
+def _per_source(setting: Callable[[Layout], object], dtype: str = "string") -> Column:
     """A setting of each file's own source; null for an unknown source."""
-    source = F.col("source_name")
-    return F.coalesce(*(F.when(source == name, F.lit(setting(layout))) for name, layout in LAYOUTS.items()))
+    settings = {source: setting(layout) for source, layout in LAYOUTS.items()}
+    return constant(settings, f"map<string, {dtype}>")[F.col("source_name")]
 
 
 def _field(layout: Layout) -> str:
@@ -133,7 +134,7 @@ def _unquote(field: Column) -> Column:
 def _decode(content: Column) -> Column:
     """The text of a file without its byte order mark; null if its bytes are invalid."""
     as_utf8 = F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"\A\uFEFF", "")
-    is_utf8 = _per_source(lambda layout: layout.encoding == "UTF-8")
+    is_utf8 = _per_source(lambda layout: layout.encoding) == "UTF-8"
     return F.when(is_utf8, as_utf8).otherwise(F.decode(content, "ISO-8859-1"))
 
 
@@ -141,7 +142,7 @@ def _inspect(files: DataFrame) -> DataFrame:
     """Add the verdict on each file, its ``_lines`` and the names in its ``_header``."""
     name, text, header, status = F.col("file_name"), F.col("_text"), F.col("_header"), F.col("status")
     is_wanted = F.coalesce(name.endswith(_per_source(lambda layout: layout.suffix)), F.lit(False)) & ~name.contains("/")
-    absent = F.array_except(_per_source(lambda layout: [field.header for field in layout.required]), header)
+    absent = F.array_except(_per_source(lambda layout: [field.header for field in layout.required], _TEXTS), header)
     verdict = (
         F.when(~is_wanted, IGNORED)
         .when(header.isNull() | ~_is_well_formed(text, F.size(header)), MALFORMED)
@@ -161,26 +162,32 @@ def _inspect(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(files: DataFrame, fields: dict[str, Sequence[Field]], explode: Callable[[Column], Column]) -> DataFrame:
-    """One row per record, with its ``record_no`` and the wanted fields of its source as ``cell_0``, ``cell_1``, ..."""
-    identity, width = _identity(files), max(map(len, fields.values()))
-    source = F.col("source_name")
-    headers = F.coalesce(*(F.when(source == name, F.lit([f.header for f in wanted])) for name, wanted in fields.items()))
+def _records(files: DataFrame, explode: Callable[[Column], Column], with_free_text: bool) -> DataFrame:
+    """One row per record, with its ``record_no`` and the fields of its source as ``cell_0``, ``cell_1`` and so on."""
+    file_columns = [*_identity(files), *_VERDICT, "places"]
+    headers = _per_source(lambda layout: [f.header for f in (layout.fields if with_free_text else layout.used)], _TEXTS)
     places = F.transform(headers, lambda header: F.array_position("_header", header).cast("int") - 1)
     lines = F.when(F.col("status") == READ, F.slice("_lines", 2, F.size("_lines")))
-    records = (
+    return (
         _inspect(files)
         .withColumn("places", places)
-        .select(*identity, *_VERDICT, "places", explode(lines).alias("record_no", "_line"))
+        .select(*file_columns, explode(lines).alias("record_no", "_line"))
         .withColumn("_fields", _split_fields(F.col("_line")))
+        .select(*file_columns, "record_no", *_numbered_cells())
     )
-    cells = (_unquote(F.get("_fields", F.get("places", index))).alias(f"cell_{index}") for index in range(width))
-    return records.select(*identity, *_VERDICT, "places", "record_no", *cells)
 
 
-def _name_cells(records: DataFrame, identity: Sequence[str], fields: Sequence[Field]) -> DataFrame:
+@cache
+def _numbered_cells() -> tuple[Column, ...]:
+    width = max(len(layout.fields) for layout in LAYOUTS.values())
+    cells = (_unquote(F.get("_fields", F.get("places", index))) for index in range(width))
+    return tuple(cell.alias(f"cell_{index}") for index, cell in enumerate(cells))
+
+
+@cache
+def _named_cells(fields: tuple[Field, ...]) -> tuple[Column, ...]:
     def cell(index: int, field: Field) -> Column:
         value, is_absent = null_if_missing(F.col(f"cell_{index}")), F.get("places", index) < 0
         return value if field.stand_in is None else F.when(is_absent, field.stand_in).otherwise(value)
 
-    return records.select(*identity, *(cell(index, field).alias(field.name) for index, field in enumerate(fields)))
+    return tuple(cell(index, field).alias(field.name) for index, field in enumerate(fields))

@@ -33,6 +33,11 @@ class Layout:
         """The fields without which the export cannot be used."""
         return tuple(field for field in self.fields if not field.optional)
 
+    @property
+    def used(self) -> tuple[Field, ...]:
+        """The fields that posts are made from: all but the free text."""
+        return tuple(field for field in self.fields if field.kind != "free_text")
+
 
 def _free_text(name: str) -> Field:
     return Field(name, name, "free_text", optional=True)

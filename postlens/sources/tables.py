@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.frames import require_columns
-from postlens.functions.cells import null_if_missing, whole_number
+from postlens.frames import concurrently, require_columns
+from postlens.functions.cells import null_if_missing, parse_number
 from postlens.operators.sampling import with_content_keys
 from postlens.schema import KEY, LABEL, LABELLED_POST_TYPES, STORED_FEATURES
 from postlens.sources.layouts import LAYOUTS, SOURCES
@@ -22,7 +22,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_exports(spark: SparkSession, folder: str, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:
     """The staged export table of each source."""
-    return {source: read_table(spark, folder, LAYOUTS[source].table) for source in sources}
+    tables = concurrently(spark, lambda source: read_table(spark, folder, LAYOUTS[source].table), sources)
+    return dict(zip(sources, tables))
 
 
 def write_posts_csv(posts: DataFrame, folder: str, name: str) -> DataFrame:
@@ -46,7 +47,7 @@ def read_labelled_posts(spark: SparkSession, path: str) -> DataFrame:
 def _read_posts_csv(spark: SparkSession, path: str) -> DataFrame:
     cells = spark.read.csv(path, enforceSchema=False, **_CSV_OPTIONS)
     typed = {
-        name: null_if_missing(F.col(name)) if dtype == "string" else whole_number(F.col(name), dtype)
+        name: null_if_missing(F.col(name)) if dtype == "string" else parse_number(F.col(name)).try_cast(dtype)
         for name, dtype in LABELLED_POST_TYPES.items()
     }
     columns = {KEY: F.col(KEY).cast("bigint"), **typed}
