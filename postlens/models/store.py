@@ -15,7 +15,8 @@ from postlens.models.node_tables import nodes_from_trees, trees_from_nodes
 from postlens.models.preprocessor import MAX_FEATURES, Preprocessor
 from postlens.models.training_set import column_means
 from postlens.models.trees import Tree
-from postlens.storage import read_json, require_path, write_json, write_table
+from postlens.sources.tables import read_parquet
+from postlens.storage import read_json, write_json, write_table
 
 FEATURES_TABLE = "model_features.parquet"
 NODES_TABLE = "model_nodes.parquet"
@@ -96,11 +97,11 @@ def load_linear_weights(spark: SparkSession, folder: str, background: DataFrame)
 
 
 def _feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(require_path(spark, f"{folder}/{FEATURES_TABLE}", "saved model or preprocessor"))
+    return read_parquet(spark, f"{folder}/{FEATURES_TABLE}", "saved model or preprocessor")
 
 
 def _node_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(require_path(spark, f"{folder}/{NODES_TABLE}", "saved model"))
+    return read_parquet(spark, f"{folder}/{NODES_TABLE}", "saved model")
 
 
 def _no_model(folder: str, name: str) -> MissingInputError:

@@ -187,3 +187,9 @@ def interaction_strengths(explained: DataFrame, features: Sequence[str] = tuple(
         .where(F.col("partner") != F.col("feature"))
         .select("feature", "partner", "strength", (F.row_number().over(strongest) == 1).alias("is_chosen"))
     )
+
+
+def strongest_partners(explained: DataFrame, partners: Mapping[str, str] = DEPENDENCE_PARTNERS) -> dict[str, str]:
+    """``partners`` with each partner replaced by the feature that interacts most, if there are posts to judge by."""
+    chosen = interaction_strengths(explained, list(partners)).where("is_chosen").select("feature", "partner")
+    return {**partners, **dict(chosen.collect())}

@@ -1,5 +1,6 @@
 """Parse and check the JSON drafts that are sent in for scoring."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,11 @@ INTEGER_FIELDS = {
 }
 DRAFT_FIELDS = (*TEXT_FIELDS, *INTEGER_FIELDS)
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -68,18 +73,37 @@ def timing_flags() -> dict[str, Column]:
 
 
 def _with_draft(requests: DataFrame) -> DataFrame:
-    """Add ``_draft``: the ten fields as variants, which tell 3 from "3" and 3.0; null unless there is one object.
+    """Add ``_draft``, in which a mistyped integer is null. It is null itself unless the payload is one JSON object."""
+    # A string field would accept any JSON value, so the texts are read as variants, which keep their type.
+    fields = [*(f"{name}: variant" for name in TEXT_FIELDS), *(f"{name}: bigint" for name in INTEGER_FIELDS)]
+    # Behind a generator, the parse cannot be copied into every later filter that uses a field.
+    parsed = requests.withColumn("_parsed", F.explode(F.array(_parse_sealed(F.col("payload"), fields))))
+    # A mistyped field and bad syntax both mark a parse as broken. Parsing again without fields tells them apart.
+    is_flawless = _is_whole(F.col("_parsed"))
+    rechecked = parsed.withColumn("_reparsed", _parse_sealed(F.when(~is_flawless, F.col("payload")), []))
+    is_object = is_flawless | _is_whole(F.col("_reparsed"))
+    return rechecked.withColumn("_draft", F.when(is_object, F.get("_parsed.items", 1)))
+
 
-    Spark's parser ignores whatever follows the first value. So the payload is parsed as the head of a list that
-    ends in its own hash, which is only reached if the payload stops where it should.
+def _parse_sealed(payload: Column, fields: Sequence[str]) -> Column:
+    """Parse the payload as the middle of a list that starts and ends with a seal, the payload's own hash.
+
+    Spark's parser ignores whatever follows the first value. Both seals only survive if nothing does.
     """
-    seal, items = F.xxhash64("payload"), F.col("_items")
-    schema = f"array<struct<{', '.join(f'{name}: variant' for name in DRAFT_FIELDS)}, _seal: bigint>>"
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
-    # Behind a generator, the parse cannot be copied into every later filter that uses a field.
-    parsed = requests.withColumn("_items", F.explode(F.array(F.from_json(sealed, schema, _STANDARD_JSON))))
-    is_sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-    return parsed.withColumn("_draft", F.when(is_sealed, F.get(items, 0)))
+    schema = f"items array<struct<{', '.join([*fields, '_seal: string'])}>>, broken string"
+    seal = F.concat(F.lit('{"_seal":"'), _seal(), F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(sealed, schema, _STANDARD_JSON)
+
+
+def _is_whole(parsed: Column) -> Column:
+    seals = parsed["items"]["_seal"]
+    is_sealed = (F.size(seals) == 3) & (F.get(seals, 0) == _seal()) & (F.get(seals, 2) == _seal())
+    return parsed["broken"].isNull() & is_sealed
+
+
+def _seal() -> Column:
+    return F.xxhash64("payload").cast("string")
 
 
 @cache
@@ -88,8 +112,6 @@ def _checked_fields() -> dict[str, Column]:
 
 
 def _checked(name: str, value: Column) -> Column:
-    kind = F.schema_of_variant(value)
     if name in TEXT_FIELDS:
-        return F.when(kind == "STRING", F.nullif(value.cast("string"), F.lit("")))
-    number = value.try_cast(POST_TYPES[name])
-    return F.when((kind == "BIGINT") & number.between(*INTEGER_FIELDS[name]), number)
+        return F.when(F.schema_of_variant(value) == "STRING", F.nullif(value.cast("string"), F.lit("")))
+    return F.when(value.between(*INTEGER_FIELDS[name]), value).cast(POST_TYPES[name])

@@ -12,10 +12,13 @@ from postlens.operators import metrics, score_log
 from postlens.operators.adapters import combine
 from postlens.operators.features import add_features, feature_table
 from postlens.operators.labelling import label_posts
+from postlens.operators.sampling import draw_sample
 from postlens.plans.features import archive, engineer_features
 from postlens.schema import KEY
 from postlens.sources.tables import read_exports, read_table
-from postlens.storage import scratch_path
+from postlens.storage import materialise, scratch_path
+
+PERMUTATION_SAMPLE_SIZE = 5_000
 
 
 def predict_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,12 @@ def permutation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_importance(engineer_features(spark, data_dir), store.load_model(spark, data_dir))
 
 
+def sampled_permutation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 features whose shuffling costs the most F1, estimated quickly from a sample of 5,000 posts."""
+    sample = materialise(draw_sample(engineer_features(spark, data_dir), PERMUTATION_SAMPLE_SIZE))
+    return permutation_importance(sample, store.load_model(spark, data_dir)).where("is_top").drop("is_top")
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, accuracy and F1 on the archive as each stored model adds its trees."""
     models = {name: store.load_trees(spark, data_dir, name) for name in store.tree_model_names(spark, data_dir)}

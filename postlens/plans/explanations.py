@@ -49,6 +49,12 @@ def shap_auto_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributions.interaction_strengths(_explained(spark, data_dir))
 
 
+def shap_auto_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of ``shap_dependence``, each beside the partner that the feature interacts with most."""
+    explained = materialise(_explained(spark, data_dir))
+    return attributions.dependence(explained, attributions.strongest_partners(explained))
+
+
 def shap_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the first twelve number features move predictions on each platform."""
     return attributions.platform_comparison(_explained(spark, data_dir))

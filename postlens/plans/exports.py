@@ -1,5 +1,7 @@
 """Queries over the raw exports: reading their files and mapping their tables to the common post layout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,24 +9,42 @@ from postlens.operators.adapters import adapt, combine
 from postlens.operators.profiles import defaulted_cells
 from postlens.schema import KEY
 from postlens.sources.archive import unpack_archive, with_archived_names
-from postlens.sources.csv_exports import file_report, read_checked_records, read_records
+from postlens.sources.csv_exports import file_report, read_checked_records, read_records, skipped_files
 from postlens.sources.folders import scan_files
-from postlens.sources.layouts import LAYOUTS
+from postlens.sources.layouts import LAYOUTS, SOURCES
 from postlens.sources.tables import read_exports, read_table
 from postlens.storage import scratch_path
 
 
+def unpacked_exports(spark: SparkSession, data_dir: str, sources: Sequence[str] = SOURCES) -> str:
+    """Restore the archived files of ``sources`` into a fresh export root in shared storage, and return that root."""
+    root = scratch_path(spark, "exports")
+    unpack_archive(read_table(spark, data_dir, "export_files").where(F.col("source_name").isin(*sources)), root)
+    return root
+
+
 def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every archived export file, whether it is read, ignored or skipped, and why."""
     archive = read_table(spark, data_dir, "export_files")
     return file_report(archive.select("file_id", "source_name", "file_name", "file_bytes"))
 
 
+def skipped_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in the five export folders that give no records, empty and stray ones included, with the reason."""
+    files = with_archived_names(scan_files(spark, unpacked_exports(spark, data_dir)))
+    return skipped_files(file_report(files.select("file_id", "source_name", "file_name", "file_bytes")))
+
+
 def read_facebook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the semicolon-separated page exports, as named text columns."""
     return _file_records(spark, data_dir, "facebook")
 
 
+def read_tiktok_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the short-video exports, as named text columns."""
+    return _file_records(spark, data_dir, "tiktok")
+
+
 def read_twitter_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the Latin-1 tweet exports, as named text columns."""
     return _file_records(spark, data_dir, "twitter")
@@ -85,6 +105,4 @@ def _file_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
 
 
 def _unpacked_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    root = scratch_path(spark, "exports")
-    unpack_archive(read_table(spark, data_dir, "export_files").where(F.col("source_name") == source), root)
-    return with_archived_names(scan_files(spark, root, [source]))
+    return with_archived_names(scan_files(spark, unpacked_exports(spark, data_dir, [source]), [source]))

@@ -7,10 +7,10 @@ from postlens.jobs.normalise import normalise_files, normalise_tables
 from postlens.jobs.relabel import LabelledTable
 from postlens.operators import labelling
 from postlens.operators.adapters import combine
+from postlens.plans.exports import unpacked_exports
 from postlens.schema import KEY, SCORE
-from postlens.sources.archive import unpack_archive
 from postlens.sources.layouts import SOURCES
-from postlens.sources.tables import read_exports, read_table
+from postlens.sources.tables import read_exports
 from postlens.storage import materialise, scratch_path
 
 SECOND_LOAD_FROM = "2025-06-01"
@@ -18,9 +18,7 @@ SECOND_LOAD_FROM = "2025-06-01"
 
 def normalise_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled posts of the archived CSV exports, as written to CSV and read back."""
-    root = scratch_path(spark, "exports")
-    unpack_archive(read_table(spark, data_dir, "export_files"), root)
-    return normalise_files(spark, root, scratch_path(spark, "normalise")).posts
+    return normalise_files(spark, unpacked_exports(spark, data_dir), scratch_path(spark, "normalise")).posts
 
 
 def normalise_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,9 @@ from postlens.models.selection import cross_validate
 from postlens.models.store import load_model
 from postlens.operators.attributions import shap
 from postlens.operators.sampling import assign_folds, assign_split, training_part
+from postlens.plans.exports import unpacked_exports
 from postlens.plans.features import archive, engineer_features
 from postlens.schema import KEY, LABEL
-from postlens.sources.archive import unpack_archive
-from postlens.sources.tables import read_table
 from postlens.storage import scratch_path
 
 
@@ -32,9 +31,7 @@ def prepublication_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the archived CSV exports, train on them and explain the model; one row per platform."""
-    root = scratch_path(spark, "exports")
-    unpack_archive(read_table(spark, data_dir, "export_files"), root)
-    return EndToEndRun(spark, root, scratch_path(spark, "run")).run()
+    return EndToEndRun(spark, unpacked_exports(spark, data_dir), scratch_path(spark, "run")).run()
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:

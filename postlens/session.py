@@ -24,6 +24,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "postlens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings, so any other session works too."""
+    """The running session, or a new one. No result depends on these settings, so any session works."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=options).getOrCreate()

@@ -59,6 +59,7 @@ def _relative_path(spark: SparkSession, root: str) -> Column:
 
 
 def _as_files(frame: DataFrame, relative_path: Column, content: Column) -> DataFrame:
+    """A file that lies in the root itself has no source."""
     parts = F.split(relative_path, "/", 2)
-    name = F.coalesce(F.get(parts, 1), F.lit(""))
-    return frame.select(parts[0].alias("source_name"), name.alias("file_name"), content.alias("file_bytes"))
+    source, name = (F.try_element_at(parts, F.lit(from_end)) for from_end in (-2, -1))
+    return frame.select(source.alias("source_name"), name.alias("file_name"), content.alias("file_bytes"))

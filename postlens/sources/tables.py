@@ -15,9 +15,14 @@ from postlens.storage import materialise, require_path
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def read_parquet(spark: SparkSession, path: str, what: str) -> DataFrame:
+    """The Parquet file or folder at ``path``. If there is none, the error says ``what`` was expected."""
+    return spark.read.parquet(require_path(spark, path, what))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` in ``folder``, which may be a file or a folder of files."""
-    return spark.read.parquet(require_path(spark, f"{folder}/{name}.parquet", f"table {name}"))
+    """The table ``<name>.parquet`` in ``folder``."""
+    return read_parquet(spark, f"{folder}/{name}.parquet", f"table {name}")
 
 
 def read_exports(spark: SparkSession, folder: str, sources: Sequence[str] = SOURCES) -> dict[str, DataFrame]:

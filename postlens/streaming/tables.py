@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.storage import require_path
+from postlens.sources.tables import read_parquet
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
@@ -33,4 +33,4 @@ def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], before_b
 
 
 def _read_batches(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(require_path(spark, table, "table written by a stream"))
+    return read_parquet(spark, table, "table written by a stream")

@@ -10,6 +10,9 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "8g",
+        # Tests run many short queries, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC, so that any dependence on it shows.

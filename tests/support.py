@@ -77,6 +77,14 @@ def export_frame(spark, source, records):
     return small_frame(spark, rows, ", ".join([f"{KEY} bigint", *(f"{name} string" for name in names)]))
 
 
+def write_files(root, contents):
+    """Write ``contents``, given by relative path, below ``root`` and return that folder."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
 def random_posts(spark, size, seed=0):
     """Labelled posts whose class depends on views, followers and the hour, with nulls and bad values mixed in."""
     random, rows = np.random.default_rng(seed), []
