@@ -7,9 +7,9 @@ band, and a merge writes the new load and rewrites just the bands that a thresho
 Below the table's folder:
 
 - ``loads/``: the engaged posts of each load. Every rewrite starts from these, so it can be repeated safely.
-- ``versions/``: the score histogram and thresholds after each merge, which spare a scan of the older loads.
+- ``versions/``: the score histogram and thresholds after each merge, which spare a scan of the older loads,
+  and two markers that name the load when its merge starts and when it is done.
 - ``posts/``: the posts with their class. Outliers stay, without a class, as a rising cap may admit them.
-- ``merges.json``: the loads that are merged and the one under way.
 """
 
 import math
@@ -27,8 +27,7 @@ from postlens.operators.ranks import value_counts
 from postlens.schema import KEY, LABEL, LABELLED_POST_TYPES, POST_TYPES, SCORE
 from postlens.storage import make_folder, read_json, write_json, write_table
 
-MERGE_LOG = "merges.json"
-
+_STARTED, _DONE = "started.json", "done.json"
 _PARTITIONS = ("load_no", "platform", "score_band")
 _LOAD_TYPES = {"source_name": "string", KEY: "bigint", **POST_TYPES, SCORE: "bigint", "load_no": "int"}
 
@@ -44,19 +43,18 @@ class LabelledTable:
 
         A load that is merged already changes nothing. A merge that was stopped must be run again before any other.
         """
-        log = self._log()
-        if load_name in log["merged"]:
+        merged, stopped = self._history()
+        if load_name in merged:
             return
-        if log["under_way"] not in (None, load_name):
-            raise InvalidInputError(f"The merge of load '{log['under_way']}' was stopped; run it again first.")
-        write_json(self._spark, {**log, "under_way": load_name}, self._folder, MERGE_LOG)
-
-        load_no = len(log["merged"])
+        if stopped not in (None, load_name):
+            raise InvalidInputError(f"The merge of load '{stopped}' was stopped; run it again first.")
+        load_no = len(merged)
+        write_json(self._spark, load_name, self._version_folder(load_no), _STARTED)
         engaged = combine(exports, [KEY]).where(F.col(SCORE) > 0).sortWithinPartitions("platform", SCORE)
         thresholds = self._refit(write_table(engaged, f"{self._folder}/loads", f"load_no={load_no}"), load_no)
         stale = reduce(operator.or_, self._moved_bands(load_no), F.col("load_no") == load_no)
         self._rewrite(self._read("loads", _LOAD_TYPES).where(stale), thresholds)
-        write_json(self._spark, {"merged": [*log["merged"], load_name], "under_way": None}, self._folder, MERGE_LOG)
+        write_json(self._spark, load_name, self._version_folder(load_no), _DONE)
 
     def posts(self) -> DataFrame:
         """The labelled posts of all merged loads."""
@@ -64,7 +62,7 @@ class LabelledTable:
 
     def last_changes(self) -> DataFrame:
         """Every post that had a class before the last merge or has one now, and what that merge did to it."""
-        rows, load_no = self._rows().withColumnRenamed(LABEL, "new_class"), len(self._log()["merged"]) - 1
+        rows, load_no = self._rows().withColumnRenamed(LABEL, "new_class"), len(self._history()[0]) - 1
         changes = rows.where(F.col("load_no") == load_no).withColumn("old_class", F.lit(None).cast("int"))
         if load_no:
             older = with_thresholds(rows.where(F.col("load_no") < load_no), self._version(load_no - 1, "thresholds"))
@@ -79,7 +77,7 @@ class LabelledTable:
         counts = load.select("platform", SCORE, F.lit(1).alias("n"))
         if load_no:
             counts = counts.unionByName(self._version(load_no - 1, "histogram"))
-        version = f"{self._folder}/versions/{load_no}"
+        version = self._version_folder(load_no)
         histogram = write_table(value_counts(counts, ["platform"], SCORE, F.col("n")), version, "histogram")
         return write_table(fit_thresholds(histogram), version, "thresholds")
 
@@ -104,8 +102,8 @@ class LabelledTable:
         writer.parquet(f"{self._folder}/posts", mode="overwrite", partitionBy=list(_PARTITIONS))
 
     def _rows(self) -> DataFrame:
-        log = self._log()
-        if log["under_way"] is not None or not log["merged"]:
+        merged, stopped = self._history()
+        if stopped is not None or not merged:
             raise MissingInputError(f"The table in {self._folder} has no load yet, or its last merge is unfinished.")
         return self._read("posts", {**_LOAD_TYPES, LABEL: "int", "score_band": "int"})
 
@@ -113,11 +111,18 @@ class LabelledTable:
         schema = ", ".join(f"{column} {dtype}" for column, dtype in types.items())
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}")
 
-    def _version(self, version: int, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._folder}/versions/{version}/{name}")
+    def _version(self, load_no: int, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._version_folder(load_no)}/{name}")
+
+    def _version_folder(self, load_no: int) -> str:
+        return f"{self._folder}/versions/{load_no}"
 
-    def _log(self) -> dict:
-        return read_json(self._spark, self._folder, MERGE_LOG) or {"merged": [], "under_way": None}
+    def _history(self) -> tuple[list[str], str | None]:
+        """The names of the merged loads, and that of a load whose merge has started but is not done."""
+        merged = []
+        while (name := read_json(self._spark, self._version_folder(len(merged)), _DONE)) is not None:
+            merged.append(name)
+        return merged, read_json(self._spark, self._version_folder(len(merged)), _STARTED)
 
 
 def _band() -> Column:

@@ -91,10 +91,12 @@ def best_edit(drafts: DataFrame, model: EngagementModel, edits: Sequence[Edit])
     numbers = F.explode(F.sequence(F.lit(-1), F.lit(len(edits) - 1)))
     variants = drafts.select("*", F.struct(*changes).alias("_sent"), numbers.alias("edit_no")).withColumns(changes)
     scored = model.score(draft_features(variants)).withColumns({name: F.col("_sent")[name] for name in changes})
-    best = F.min(F.struct(-rounded_key(F.col("margin")), "edit_no", "p_high"))
-    sent_p_high = F.max(F.when(edit_no == -1, F.col("p_high")))
+    # One number that orders by margin and then by position, so that the variants collapse without a sort.
+    merit = rounded_key(F.col("margin")) * (len(edits) + 1) - edit_no
     return scored.groupBy(*drafts.columns).agg(
-        sent_p_high.alias("sent_p_high"), best["p_high"].alias("best_p_high"), best["edit_no"].alias("edit_no")
+        F.max(F.when(edit_no == -1, F.col("p_high"))).alias("sent_p_high"),
+        F.max_by("p_high", merit).alias("best_p_high"),
+        F.max_by(edit_no, merit).alias("edit_no"),
     )
 
 

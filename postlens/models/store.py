@@ -16,7 +16,7 @@ from postlens.models.preprocessor import MAX_FEATURES, Preprocessor
 from postlens.models.training_set import column_means
 from postlens.models.trees import Tree
 from postlens.sources.tables import read_parquet
-from postlens.storage import read_json, write_json, write_table
+from postlens.storage import exists, read_json, write_json, write_table
 
 FEATURES_TABLE = "model_features.parquet"
 NODES_TABLE = "model_nodes.parquet"
@@ -41,7 +41,7 @@ def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
 
 def save_model(spark: SparkSession, model: EngagementModel, folder: str, name: str = FULL_MODEL) -> None:
     """Save a model with its preprocessor, replacing an earlier one. A save that is cut short cannot be loaded."""
-    write_json(spark, {"name": name, "kind": "incomplete"}, folder, MANIFEST)
+    write_json(spark, None, folder, MANIFEST)
     save_preprocessor(spark, model.preprocessor, folder)
     classifier = model.classifier
     if isinstance(classifier, LinearClassifier):
@@ -55,8 +55,9 @@ def save_model(spark: SparkSession, model: EngagementModel, folder: str, name: s
 
 def load_model(spark: SparkSession, folder: str, name: str = FULL_MODEL) -> EngagementModel:
     """The model ``name`` in ``folder``. Nothing is refitted."""
-    manifest = read_json(spark, folder, MANIFEST) or {"name": name, "kind": "trees", "in_log_odds": True}
-    if manifest["name"] != name or manifest["kind"] == "incomplete":
+    boosted = {"name": name, "kind": "trees", "in_log_odds": True}
+    manifest = read_json(spark, folder, MANIFEST) if exists(spark, f"{folder}/{MANIFEST}") else boosted
+    if manifest is None or manifest["name"] != name:
         raise _no_model(folder, name)
     preprocessor = load_preprocessor(spark, folder)
     if manifest["kind"] == "linear":

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.errors import InvalidInputError
 from postlens.frames import collect_bounded
 from postlens.models.preprocessor import Preprocessor
 from postlens.operators.ranks import column_values, running_totals, value_counts
@@ -17,7 +18,7 @@ from postlens.storage import materialise
 
 BINS = 64
 
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 30_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -29,7 +30,10 @@ class TrainingSet:
 
     def __init__(self, posts: DataFrame, features: Sequence[str] = FEATURES) -> None:
         self.spark, self.features = posts.sparkSession, tuple(features)
-        self.n_rows, self.n_high = posts.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+        classes = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
+        self.n_rows, n_low, self.n_high = posts.agg(F.count("*"), *classes).first()
+        if unlabelled := self.n_rows - n_low - self.n_high:
+            raise InvalidInputError(f"{unlabelled:,} training posts have an {LABEL} that is neither 0 nor 1.")
         self.preprocessor = Preprocessor.fit(posts, features)
         dealt = posts.select(KEY, LABEL, *features).repartition(partitions_for(self.spark, self.n_rows), KEY)
         self.encoded = materialise(self.preprocessor.transform(dealt.sortWithinPartitions(KEY)))
@@ -73,7 +77,7 @@ class TrainingSet:
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to fill the cluster, but none so small that launching it costs more than its work."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
     return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 

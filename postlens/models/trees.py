@@ -64,8 +64,10 @@ def _sweep_splits(tree: Tree, columns: np.ndarray) -> np.ndarray:
 def _descend_levels(tree: Tree, columns: np.ndarray) -> np.ndarray:
     """Move all rows down one level at a time, which costs the depth of the tree and not its size."""
     rows = np.arange(columns.shape[1])
-    at = np.zeros(len(rows), np.intp)
-    while ((feature := tree.feature.take(at)) != LEAF).any():
-        goes_right = columns.take(feature * len(rows) + rows) > tree.threshold.take(at)
-        at = tree.left.take(at) + (goes_right & (feature != LEAF))
+    first_cell = tree.feature * len(rows)
+    threshold = np.where(tree.feature == LEAF, np.inf, tree.threshold)
+    at, level = np.zeros(len(rows), np.intp), np.zeros(1, np.intp)
+    while len(splits := level[tree.feature[level] != LEAF]):
+        at = tree.left.take(at) + (columns.take(first_cell.take(at) + rows) > threshold.take(at))
+        level = np.concatenate([tree.left[splits], tree.left[splits] + 1])
     return at

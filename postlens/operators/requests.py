@@ -49,8 +49,12 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def validate_once(requests: DataFrame) -> DataFrame:
-    """``validate`` with one row per request, however often it was delivered. On a stream this keeps state."""
-    return validate(requests).dropDuplicates([REQUEST_KEY])
+    """``validate`` with one row per request, however often it was delivered. On a stream this keeps state.
+
+    Only an invalid request keeps its payload, so the bulk of the text is not shuffled.
+    """
+    validated = validate(requests).withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
+    return validated.dropDuplicates([REQUEST_KEY])
 
 
 def valid_drafts(validated: DataFrame) -> DataFrame:

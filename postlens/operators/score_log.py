@@ -21,7 +21,11 @@ def usable_scores(score_log: DataFrame, *phases: str) -> DataFrame:
 
 
 def with_true_class(scores: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add the class and platform of each score's post, leaving out the scores of deleted posts."""
+    """Add the class and platform of each score's post, leaving out the scores of deleted posts.
+
+    Both sides grow, so neither is broadcast. Nothing that follows needs the join's partitioning, which leaves
+    adaptive execution free to split a post that has very many scores.
+    """
     return scores.join(posts.select(KEY, LABEL, F.coalesce("platform", F.lit(UNKNOWN)).alias("platform")), KEY)
 
 

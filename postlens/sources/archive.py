@@ -3,17 +3,15 @@
 from collections.abc import Iterator
 from functools import partial
 from posixpath import dirname
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.frames import require_columns
 from postlens.sources.layouts import SOURCES
-from postlens.storage import make_folder, qualified_path
+from postlens.storage import locate_in_task, make_folder, qualified_path
 
 
 def unpack_archive(archive: DataFrame, root: str) -> int:
@@ -29,8 +27,7 @@ def unpack_archive(archive: DataFrame, root: str) -> int:
     files = archive.where(F.col("source_name").isin(*SOURCES)).select(
         F.format_string("%s/%d~%s", "source_name", "file_id", safe_name).alias("path"), "file_bytes"
     )
-    root_uri = quote(qualified_path(spark, root), safe=":/@").replace("s3a://", "s3://")
-    return files.mapInArrow(partial(_write_files, root_uri), "path string").count()
+    return files.mapInArrow(partial(_write_files, qualified_path(spark, root)), "path string").count()
 
 
 def with_archived_names(files: DataFrame) -> DataFrame:
@@ -40,8 +37,8 @@ def with_archived_names(files: DataFrame) -> DataFrame:
     return files.withColumns({"file_id": parts[0].cast("bigint"), "file_name": original})
 
 
-def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = FileSystem.from_uri(root_uri)
+def _write_files(root_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = locate_in_task(root_path)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["file_bytes"]):
             folder = dirname(f"{root}/{path}")

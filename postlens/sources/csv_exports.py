@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from postlens.errors import MissingInputError
 from postlens.frames import constant
 from postlens.functions.cells import null_if_missing
+from postlens.sources.csv_grammar import QUOTED, field_pattern, line_pattern, lines_pattern
 from postlens.sources.layouts import LAYOUTS, SOURCES, Field, Layout
 from postlens.storage import scratch_path, write_table
 
 READ, IGNORED, MALFORMED, MISSING_COLUMN = "read", "ignored", "malformed", "missing_column"
 
-# The inside of a quoted field, where a quote is written twice.
-_QUOTED = '(?:[^"]++|"")*+'
-
 _TEXTS = "array<string>"
 _VERDICT = ("status", "n_records", "missing_columns")
 
@@ -43,7 +41,7 @@ def file_report(files: DataFrame) -> DataFrame:
     - "missing_column": a required header is absent.
     - "read": short records, blank lines and extra or reordered columns are no faults.
     """
-    return _inspect(files).select(*_identity(files), *_VERDICT)
+    return _per_file(_inspect(files), _identity(files))
 
 
 def read_records(files: DataFrame, source: str) -> DataFrame:
@@ -71,7 +69,7 @@ def stage_exports(files: DataFrame) -> StagedExports:
     record_no = F.col("record_no")
     filled = staged.where(record_no.isNotNull())
     return StagedExports(
-        report=staged.where(record_no.isNull() | (record_no == 0)).select(*identity, *_VERDICT),
+        report=_per_file(staged.where(record_no.isNull() | (record_no == 0)), identity),
         records={
             source: filled.where(F.col("source_name") == source).select(*identity, *_named_cells(layout.used))
             for source, layout in LAYOUTS.items()
@@ -96,38 +94,37 @@ def _identity(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "file_bytes"]
 
 
+def _per_file(verdicts: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The pieces of a large file all get the same verdict, so only their records need adding up."""
+    files = verdicts.groupBy(*identity, "status", "missing_columns").agg(F.sum("n_records").alias("n_records"))
+    return files.select(*identity, *_VERDICT)
+
+
 def _per_source(setting: Callable[[Layout], object], dtype: str = "string") -> Column:
     """A setting of each file's own source; null for an unknown source."""
     settings = {source: setting(layout) for source, layout in LAYOUTS.items()}
     return constant(settings, f"map<string, {dtype}>")[F.col("source_name")]
 
 
-def _field(layout: Layout) -> str:
-    """A field is quoted only if it starts with a quote. Text after the closing quote belongs to it too."""
-    return rf'(?:"{_QUOTED}"|(?!"))[^{layout.separator}\r\n]*+'
-
-
-def _line(layout: Layout, more_fields: str) -> str:
-    return f"{_field(layout)}(?:{layout.separator}{_field(layout)}){more_fields}+"
-
-
 def _split_lines(text: Column) -> Column:
-    return F.regexp_extract_all(text, _per_source(lambda layout: rf"(?![\r\n]|\z){_line(layout, '*')}"), 0)
+    return F.regexp_extract_all(text, _per_source(lambda layout: rf"(?![\r\n]|\z){line_pattern(layout)}"), 0)
 
 
 def _split_fields(line: Column) -> Column:
-    closed = F.concat(line, _per_source(lambda layout: layout.separator))
-    return F.regexp_extract_all(closed, _per_source(lambda layout: f"({_field(layout)}){layout.separator}"), 1)
+    separator = _per_source(lambda layout: layout.separator)
+    field = _per_source(lambda layout: f"({field_pattern(layout)}){layout.separator}")
+    with_quotes = F.regexp_extract_all(F.concat(line, separator), field, 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, separator))
 
 
 def _is_well_formed(text: Column, width: Column) -> Column:
-    """Whether the whole text consists of line ends and of lines with at most ``width`` fields."""
-    template = _per_source(lambda layout: rf"\A(?:[\r\n]++|{_line(layout, '{0,%d}')}(?![^\r\n]))*+\z")
-    return F.regexp_like(text, F.printf(template, width - 1))
+    """Whether the whole text consists of lines with at most ``width`` fields."""
+    template = _per_source(lambda layout: rf"\A{lines_pattern(layout, '%d')}\z")
+    return F.regexp_like(F.concat(text, F.lit("\n")), F.printf(template, width - 1))
 
 
 def _unquote(field: Column) -> Column:
-    opened = F.regexp_replace(field, rf'\A"({_QUOTED})"', "$1")
+    opened = F.regexp_replace(field, rf'\A"({QUOTED})"', "$1")
     return F.when(field.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(field)
 
 

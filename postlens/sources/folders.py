@@ -1,6 +1,7 @@
 """Export folders as a table of files, with the columns ``source_name``, ``file_name`` and ``file_bytes``.
 
-The root has one folder per source, and ``file_name`` is the path inside that folder.
+The root has one folder per source, and ``file_name`` is the path inside that folder. A large CSV file comes as
+several rows, each a valid file with the header and some of the records.
 """
 
 from collections.abc import Sequence
@@ -10,18 +11,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.frames import small_frame
+from postlens.sources.large_files import cut_into_pieces
 from postlens.sources.layouts import SOURCES
 from postlens.storage import exists, qualified_path, require_path
 
 # By default a stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+LARGE_FILE_BYTES = 16 * 2**20
+PIECE_BYTES = 2 * 2**20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def scan_files(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Every file in the folders of ``sources``. Only CSV files are opened; the others come with no bytes."""
-    opened = _as_files(_load(spark, root, sources, "*.csv"), _relative_path(spark, root), F.col("content"))
+    found = _load(spark, root, sources, "*.csv")
+    opened = _whole_files(found, root)
+    if found.where(_is_large()).count():
+        opened = opened.unionByName(_large_files(found, root))
     return opened.unionByName(unopened_files(spark, root, sources))
 
 
@@ -36,7 +44,7 @@ def stream_files(spark: SparkSession, root: str, max_files_per_batch: int) -> Da
         maxFilesPerTrigger=max_files_per_batch,
         maxFileAge=ANY_FILE_AGE,
     )
-    return _as_files(arrivals, _relative_path(spark, root), F.col("content"))
+    return _whole_files(arrivals, root).unionByName(_large_files(arrivals, root))
 
 
 def unopened_files(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -45,7 +53,7 @@ def unopened_files(spark: SparkSession, root: str, sources: Sequence[str] = SOUR
     paths = (unquote(urlsplit(uri).path) for uri in _load(spark, root, sources, "*").inputFiles())
     listing = small_frame(spark, ((path.removeprefix(prefix),) for path in paths), "relative string")
     opened = _load(spark, root, sources, "*.csv").select(_relative_path(spark, root).alias("relative"))
-    return _as_files(listing.join(opened, "relative", "left_anti"), F.col("relative"), F.lit(b""))
+    return _as_files(listing.join(opened, "relative", "left_anti"), F.col("relative"), F.lit(b"").alias("file_bytes"))
 
 
 def _load(spark: SparkSession, root: str, sources: Sequence[str], pattern: str) -> DataFrame:
@@ -54,6 +62,20 @@ def _load(spark: SparkSession, root: str, sources: Sequence[str], pattern: str)
     return spark.read.load(folders, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
+def _is_large() -> Column:
+    return F.col("length") > LARGE_FILE_BYTES
+
+
+def _whole_files(found: DataFrame, root: str) -> DataFrame:
+    content = F.col("content").alias("file_bytes")
+    return _as_files(found.where(~_is_large()), _relative_path(found.sparkSession, root), content)
+
+
+def _large_files(found: DataFrame, root: str) -> DataFrame:
+    paths = _as_files(found.where(_is_large()), _relative_path(found.sparkSession, root), F.col("path"))
+    return cut_into_pieces(paths, PIECE_BYTES)
+
+
 def _relative_path(spark: SparkSession, root: str) -> Column:
     return F.substr("path", F.lit(len(qualified_path(spark, root).rstrip("/")) + 2))
 
@@ -62,4 +84,4 @@ def _as_files(frame: DataFrame, relative_path: Column, content: Column) -> DataF
     """A file that lies in the root itself has no source."""
     parts = F.split(relative_path, "/", 2)
     source, name = (F.try_element_at(parts, F.lit(from_end)) for from_end in (-2, -1))
-    return frame.select(source.alias("source_name"), name.alias("file_name"), content.alias("file_bytes"))
+    return frame.select(source.alias("source_name"), name.alias("file_name"), content)

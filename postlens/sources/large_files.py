@@ -1,0 +1,93 @@
+"""Cut large CSV files into pieces, so that no task has to hold or parse a whole one.
+
+A quoted field may span lines, so a file cannot be cut blindly. One task per file streams through it, only to check
+it and to note where records end. The pieces are then fetched and parsed all over the cluster.
+"""
+
+import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from postlens.sources.csv_grammar import field_pattern, line_pattern, lines_pattern
+from postlens.sources.layouts import LAYOUTS, Layout
+from postlens.storage import locate_in_task
+
+# Spark cannot hold a much longer value, so a quote that stays open this long counts as unclosed.
+MAX_RECORD_BYTES = 2**30
+
+_FILE = "source_name string, file_name string"
+
+
+def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Replace each file's ``path`` by ``file_bytes``, in several rows that each hold the header and some records.
+
+    A file that is broken anywhere becomes a single empty piece, and so is skipped whole as malformed.
+    """
+    ranges = files.mapInArrow(partial(_plan_pieces, piece_bytes), f"{_FILE}, path string, offsets array<bigint>")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return ranges.repartition(cores).mapInArrow(_fetch_pieces, f"{_FILE}, file_bytes binary")
+
+
+def record_ends(stream: pa.NativeFile, layout: Layout, piece_bytes: int) -> list[int] | None:
+    """The offsets at which the header and each piece of about ``piece_bytes`` end; None if the file is broken."""
+    ends, position, pending, lines = [], 0, b"", None
+    while len(pending) < MAX_RECORD_BYTES:
+        block = stream.read(max(piece_bytes, len(pending)))
+        pending += block or b"\n"
+        if lines is None and (header := _header(pending, layout)):
+            ends.append(header.end())
+            lines = re.compile(lines_pattern(layout, _count_fields(header[1], layout) - 1).encode())
+        if lines is not None:
+            complete = lines.match(pending, max(0, ends[0] - position)).end()
+            if not _is_valid(pending[:complete], layout):
+                return None
+            position, pending = position + complete, pending[complete:]
+            ends.append(position)
+        if not block:
+            break
+    return None if pending else ends
+
+
+def _header(start: bytes, layout: Layout) -> re.Match | None:
+    byte_order_mark = r"(?:\xef\xbb\xbf)?+" if layout.encoding == "UTF-8" else ""
+    return re.match(rf"{byte_order_mark}[\r\n]*+({line_pattern(layout)})[\r\n]".encode(), start)
+
+
+def _count_fields(line: bytes, layout: Layout) -> int:
+    separator = layout.separator.encode()
+    return len(re.findall(field_pattern(layout).encode() + separator, line + separator))
+
+
+def _is_valid(content: bytes, layout: Layout) -> bool:
+    try:
+        content.decode(layout.encoding)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _plan_pieces(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        ends = None
+        if layout := LAYOUTS.get(file["source_name"]):
+            with _open(file["path"]) as stream:
+                ends = record_ends(stream, layout, piece_bytes)
+        pieces = [[ends[0], *piece] for piece in pairwise(ends)] if ends else [[0, 0, 0]]
+        yield pa.RecordBatch.from_pylist([{**file, "offsets": offsets} for offsets in pieces])
+
+
+def _fetch_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        header_end, start, end = piece.pop("offsets")
+        with _open(piece.pop("path")) as stream:
+            content = stream.read_at(header_end, 0) + stream.read_at(end - start, min(start, stream.size()))
+        yield pa.RecordBatch.from_pylist([{**piece, "file_bytes": content}])
+
+
+def _open(path: str) -> pa.NativeFile:
+    file_system, location = locate_in_task(path)
+    return file_system.open_input_file(location)

@@ -4,7 +4,9 @@ import json
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.errors import MissingInputError
@@ -93,6 +95,11 @@ def read_json(spark: SparkSession, folder: str, name: str) -> Any:
         stream.close()
 
 
+def locate_in_task(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and location for a ``qualified_path``, since a Python task cannot reach Hadoop's."""
+    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, so that every scheme Spark can read works here too."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -18,6 +18,7 @@ from postlens.operators.adapters import adapt, combine
 from postlens.operators.labelling import label_posts
 from postlens.plans import exports, labels, streams
 from postlens.schema import LABELLED_POST_TYPES
+from postlens.sources import folders
 from postlens.sources.archive import unpack_archive, with_archived_names
 from postlens.sources.csv_exports import file_report, read_checked_records, read_records, stage_exports
 from postlens.sources.folders import scan_files
@@ -89,6 +90,7 @@ def odd_files():
         ("trending", "empty_videos.csv", b""),
         ("trending", "blank_videos.csv", b"\r\n\n"),
         ("trending", "header_videos.csv", TRENDING_HEADER),
+        ("trending", "bare_videos.csv", TRENDING_HEADER.strip()),
         ("trending", "long_videos.csv", TRENDING_HEADER + b'1,"' + b'x"",\n' * 50_000 + b'",1,2,3\n' + b"1\n" * 20_000),
     ]
     rng = random.Random(3)
@@ -114,7 +116,10 @@ def test_records_of_odd_files(spark, odd_files, source):
     assert_rows(read_records(small_frame(spark, odd_files, FILES_SCHEMA), source), expected_records(odd_files, source))
 
 
-def test_odd_files_survive_unpacking_and_staging(spark, odd_files, tmp_path):
+@pytest.mark.parametrize("large_file_bytes", [folders.LARGE_FILE_BYTES, 2], ids=["whole", "in_pieces"])
+def test_odd_files_survive_unpacking_and_staging(spark, odd_files, tmp_path, monkeypatch, large_file_bytes):
+    monkeypatch.setattr(folders, "LARGE_FILE_BYTES", large_file_bytes)
+    monkeypatch.setattr(folders, "PIECE_BYTES", 30)
     root = tmp_path / "export root é"
     assert unpack_archive(small_frame(spark, odd_files, FILES_SCHEMA), str(root)) == len(odd_files)
     assert {path.name for path in root.iterdir()} == set(LAYOUTS)

@@ -8,6 +8,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
+from postlens.errors import InvalidInputError
 from postlens.models import gradient_sums, training_set
 from postlens.models.boosting import BoostedTrees
 from postlens.models.diagnostics import linear_weights
@@ -194,3 +195,8 @@ def test_without_both_classes_the_model_gives_the_share_of_high(posts):
     scores = [model.score(posts).select("p_high", "prediction").distinct().collect() for model in fit_each(sets, SMALL)]
     assert scores == [[(0.0, 0)], [(1.0, 1)], [(0.5, 0)]]
     assert linear_weights(posts.where("engagement_class = 1"), Logistic()).count() == 0
+
+
+def test_posts_without_a_proper_class_are_refused(posts):
+    with pytest.raises(InvalidInputError, match="neither 0 nor 1"):
+        TrainingSet(posts.replace(1, 2, LABEL))

@@ -116,7 +116,8 @@ def test_each_logged_score_is_counted_once(spark, folders, run_with_a_crash):
     assert_rows(scores.read_metrics(spark, output), [("m", "a", 2, 1, 1, 0, 2 / 3), ("m", "unknown", 0, 0, 0, 1, 0.0)])
 
 
-def test_each_file_is_ingested_once_and_bad_ones_are_recorded(spark, tmp_path, folders, run_with_a_crash):
+def test_each_file_is_ingested_once_and_bad_ones_are_recorded(spark, tmp_path, folders, run_with_a_crash, monkeypatch):
+    monkeypatch.setattr("postlens.sources.folders.LARGE_FILE_BYTES", 55)
     # Made-up export files, some of them broken on purpose.
     header = b"publishedAt,likes,comment_count,view_count\n"
     deliveries = [
