@@ -50,7 +50,7 @@ def null_if_missing(cell: Column) -> Column:
 def parse_number(cell: Column) -> Column:
     """The cell as a double; null if it is missing, junk or too large to be a count."""
     number = cell.try_cast("double")
-    has_only_number_characters = F.ltrim(cell, F.lit(NUMBER_CHARACTERS)) == ""
+    has_only_number_characters = F.btrim(cell, F.lit(NUMBER_CHARACTERS)) == ""
     return F.when(has_only_number_characters & (F.abs(number) < NUMBER_LIMIT), number)
 
 

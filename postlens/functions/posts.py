@@ -83,7 +83,7 @@ def content_columns(post_type: Column) -> dict[str, Column]:
     return {
         "post_type": post_type,
         "has_media": flag(post_type.isin("Photo", "Video")),
-        "is_video": flag(post_type == "Video"),
+        "is_video": flag(post_type.isin("Video")),
     }
 
 

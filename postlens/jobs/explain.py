@@ -10,8 +10,7 @@ from postlens.models.model import EngagementModel
 from postlens.models.store import FULL_MODEL, load_model
 from postlens.operators import attributions
 from postlens.operators.features import feature_table
-from postlens.operators.sampling import draw_sample
-from postlens.schema import KEY
+from postlens.operators.sampling import draw_sample, is_first_of_class
 from postlens.storage import materialise, write_json, write_table
 
 log = logging.getLogger(__name__)
@@ -43,7 +42,7 @@ def explain_model(
     charts = {
         "top_features": lambda: ranking.where(F.col("importance_rank") <= attributions.TOP_FEATURES),
         "distribution_points": lambda: attributions.distribution(explained, ranking),
-        "waterfalls": lambda: attributions.waterfall(explained.where(F.col(KEY).isin(attributions.exemplars(posts)))),
+        "waterfalls": lambda: attributions.waterfall(explained.where(is_first_of_class(posts))),
         "dependence_points": lambda: attributions.dependence(explained, charted),
         "platform_comparison": lambda: attributions.platform_comparison(explained),
     }

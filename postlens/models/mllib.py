@@ -98,9 +98,11 @@ class RandomForest:
 
         groves = concurrently(training.spark, fit_grove, range(0, self.trees, grove_size))
         saved = training.spark.read.option("basePath", folder).parquet(*groves)
-        return TreeClassifier(tuple(trees_from_nodes(self._node_table(saved)).values()), in_log_odds=False)
+        nodes = self._node_table(saved, training.high_share)
+        return TreeClassifier(tuple(trees_from_nodes(nodes).values()), in_log_odds=False)
 
-    def _node_table(self, saved: DataFrame) -> DataFrame:
+    def _node_table(self, saved: DataFrame, high_share: float) -> DataFrame:
+        """On very few posts a bootstrap sample can be empty. Its tree then gives the overall ``high_share``."""
         low, high = F.col("impurityStats")[0], F.col("impurityStats")[1]
         return saved.select("first_tree", "treeID", "nodeData.*").select(
             F.col("id").alias("node_id"),
@@ -111,7 +113,7 @@ class RandomForest:
             F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
             F.col("leftChild").alias("left_id"),
             F.col("rightChild").alias("right_id"),
-            (high / (low + high) / self.trees).alias("leaf_value"),
+            (F.coalesce(F.try_divide(high, low + high), F.lit(high_share)) / self.trees).alias("leaf_value"),
             F.col("rawCount").alias("cover"),
         )
 

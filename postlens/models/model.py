@@ -69,13 +69,12 @@ def fit_each(training_sets: Sequence[TrainingSet], learner: Learner) -> list[Eng
     """Fit ``learner`` on each set. Where a class is absent, the model just gives the share of HIGH, or 0.5."""
     learnable = [training for training in training_sets if training.has_both_classes]
     fitted = dict(zip(learnable, learner.fit(learnable))) if learnable else {}
-    return [EngagementModel(each.preprocessor, fitted.get(each) or _guess(each)) for each in training_sets]
+    return [
+        EngagementModel(training.preprocessor, fitted.get(training) or TreeClassifier.constant(training.high_share))
+        for training in training_sets
+    ]
 
 
 def fit_model(posts: DataFrame, learner: Learner, features: Sequence[str] = FEATURES) -> EngagementModel:
     """Fit a preprocessor and ``learner`` on all of ``posts``."""
     return fit_each([TrainingSet(posts, features)], learner)[0]
-
-
-def _guess(training: TrainingSet) -> Classifier:
-    return TreeClassifier.constant(training.n_high / training.n_rows if training.n_rows else 0.5)

@@ -44,6 +44,11 @@ class TrainingSet:
         """Whether there is anything to learn."""
         return 0 < self.n_high < self.n_rows
 
+    @property
+    def high_share(self) -> float:
+        """The share of HIGH posts, or 0.5 without any posts."""
+        return self.n_high / self.n_rows if self.n_rows else 0.5
+
     @property
     def prior_log_odds(self) -> float:
         """The log-odds of HIGH when nothing is known about a post."""

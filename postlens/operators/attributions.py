@@ -10,11 +10,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.frames import collect_bounded, stacked, text_at
+from postlens.frames import stacked, text_at
 from postlens.functions.scores import rounded_key, total
 from postlens.operators.lookups import attach_group_stats
-from postlens.operators.ranks import exact_quantiles, running_totals
-from postlens.operators.sampling import MAX_CLASSES
+from postlens.operators.ranks import exact_quantiles, rank_features, running_totals
 from postlens.schema import KEY, LABEL, NUMBER_FEATURES
 from postlens.storage import materialise
 
@@ -74,8 +73,7 @@ def importance(explained: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         (F.stddev_pop(size) / F.sqrt(F.count("*"))).alias("std_error"),
         F.avg("shap_value").alias("mean_shap"),
     )
-    largest_first = Window.partitionBy(*by).orderBy(rounded_key(F.col("mean_abs_shap")).desc(), "feature_idx")
-    return means.withColumn("importance_rank", F.row_number().over(largest_first))
+    return rank_features(means, by, rounded_key(F.col("mean_abs_shap")))
 
 
 def platform_comparison(explained: DataFrame, features: Sequence[str] = COMPARED_FEATURES) -> DataFrame:
@@ -112,12 +110,6 @@ def distribution(explained: DataFrame, ranking: DataFrame, top: int = TOP_FEATUR
     )
 
 
-def exemplars(posts: DataFrame) -> list[int]:
-    """The smallest key of each true class."""
-    smallest = posts.groupBy(LABEL).agg(F.min(KEY).alias(KEY))
-    return collect_bounded(smallest, MAX_CLASSES, "classes")[KEY].to_pylist()
-
-
 def waterfall(explained: DataFrame, bars: int = WATERFALL_BARS) -> DataFrame:
     """``bars`` rows per post that lead from the base value to its margin; the last holds all smaller effects."""
     effects = strongest_first(explained_features(explained))
@@ -144,7 +136,10 @@ def waterfall(explained: DataFrame, bars: int = WATERFALL_BARS) -> DataFrame:
 
 
 def dependence(explained: DataFrame, partners: Mapping[str, str] = DEPENDENCE_PARTNERS) -> DataFrame:
-    """One point per post and charted feature: its value, its attribution and the partner's value."""
+    """One point per post and charted feature: its value, its attribution and the partner's value.
+
+    A category has no raw number, only its code.
+    """
     points = (
         {
             "feature": F.lit(feature),

@@ -53,6 +53,16 @@ def _carry_overs(sliced: DataFrame, by: Sequence[str], amounts: Mapping[str, Col
     ).where(F.col("_slices") > 1)
 
 
+def rank_features(summary: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
+    """Add ``importance_rank`` to a table with one row per group and feature: by ``weight``, then ``feature_idx``.
+
+    A group has only as many rows as a model has features, so it is sorted as an array.
+    """
+    entry = F.struct(-weight, "feature_idx", F.struct(*summary.columns).alias("row"))
+    ordered = summary.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return ordered.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias("importance_rank"))
+
+
 def value_counts(frame: DataFrame, by: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
     """How often each non-null ``value`` occurs in each group, as ``n``; a row counts ``weight`` times."""
     count = F.count("*") if weight is None else F.sum(weight)

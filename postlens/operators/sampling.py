@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.frames import collect_bounded, small_frame
+from postlens.operators.ranks import running_totals
 from postlens.schema import KEY, LABEL, SEED
 
 TEST_SHARE = 0.2
@@ -97,13 +98,15 @@ def draw_sample(posts: DataFrame, size: int, seed: int = SEED, key: str = KEY) -
     candidate_share = (2 * size + 400) / max(posts.count(), 1)
     if candidate_share < 1:
         posts = posts.where(order < int((candidate_share - 0.5) * 2**64))
-    drawn = posts.orderBy(order, key).limit(size)
-    return drawn.select(F.row_number().over(Window.orderBy(order, key)).alias("draw_no"), "*")
+    ranked = running_totals(posts, [], [order, key], {"draw": F.lit(1)})
+    draw_no = F.col("draw_through")
+    return ranked.where(draw_no <= size).select(draw_no.cast("int").alias("draw_no"), *posts.columns)
 
 
-def mark_exemplars(sample: DataFrame, label: str = LABEL) -> DataFrame:
-    """Add ``is_exemplar`` to a drawn sample: true for the first draw of each class."""
-    return sample.withColumn("is_exemplar", F.col("draw_no") == F.min("draw_no").over(Window.partitionBy(label)))
+def is_first_of_class(posts: DataFrame, order: str = KEY, label: str = LABEL) -> Column:
+    """True for each class's example post: the one with the lowest value in the unique column ``order``."""
+    firsts = collect_bounded(posts.groupBy(label).agg(F.min(order).alias(order)), MAX_CLASSES, "classes")
+    return F.col(order).isin(firsts[order].to_pylist())
 
 
 def with_content_keys(rows: DataFrame, key: str = KEY, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:

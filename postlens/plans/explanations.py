@@ -8,7 +8,7 @@ from postlens.jobs.explain import explain_model, explain_posts
 from postlens.models.store import load_linear_weights, load_model
 from postlens.operators import attributions
 from postlens.operators.attributions import encoded, shap
-from postlens.operators.sampling import draw_sample
+from postlens.operators.sampling import draw_sample, is_first_of_class
 from postlens.plans.features import SAMPLE_SIZE, archive, engineer_features
 from postlens.schema import FEATURES, KEY, LABEL
 from postlens.storage import materialise, scratch_path
@@ -35,7 +35,7 @@ def shap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve bars from the base value to each post's margin, with one example post marked per class."""
-    is_exemplar = F.col(KEY).isin(attributions.exemplars(archive(spark, data_dir)))
+    is_exemplar = is_first_of_class(archive(spark, data_dir))
     return attributions.waterfall(_explained(spark, data_dir)).withColumn("is_exemplar", is_exemplar)
 
 

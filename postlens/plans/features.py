@@ -43,8 +43,8 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 3,000 posts, with the first of each class marked."""
-    posts = archive(spark, data_dir).select(KEY, "platform", LABEL)
-    return sampling.mark_exemplars(sampling.draw_sample(posts, SAMPLE_SIZE))
+    sample = sampling.draw_sample(archive(spark, data_dir).select(KEY, "platform", LABEL), SAMPLE_SIZE)
+    return sample.withColumn("is_exemplar", sampling.is_first_of_class(sample, "draw_no"))
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,6 +190,11 @@ def test_posts_that_differ_in_nothing_but_their_class(spark, learner):
     assert fit_model(twins, learner).score(twins).first().p_high == pytest.approx(0.75, abs=0.05)
 
 
+def test_a_forest_on_two_posts_copes_with_empty_bootstrap_samples(posts):
+    pair = posts.where("post_id < 2").withColumn(LABEL, posts.post_id.cast("int"))
+    assert 0 < fit_model(pair, RandomForest(trees=40)).score(pair).first().p_high < 1
+
+
 def test_without_both_classes_the_model_gives_the_share_of_high(posts):
     sets = [TrainingSet(posts.where(rows)) for rows in ("engagement_class = 0", "engagement_class = 1", "false")]
     scores = [model.score(posts).select("p_high", "prediction").distinct().collect() for model in fit_each(sets, SMALL)]
