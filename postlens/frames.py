@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlens.errors import InvalidInputError
+from postlens.schema import KEY
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -48,13 +49,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan that would leave cores idle over all of them, ahead of costly work per row.
+def spread(frame: DataFrame, key: str = KEY) -> DataFrame:
+    """Deal a scan that would leave cores idle over all of them by ``key``, ahead of costly work per row.
 
     A scan that already fills the cluster is returned as it is, so large tables are not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores, key) if frame.rdd.getNumPartitions() < cores else frame
 
 
 def constant(value: object, dtype: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from postlens.frames import spread
 from postlens.models.drafts import respond
 from postlens.models.store import DRAFT_MODEL, load_model
-from postlens.operators.requests import rejected_requests, valid_drafts, validate_once
+from postlens.operators.requests import REQUEST_KEY, rejected_requests, valid_drafts, validate_once
 from postlens.storage import materialise, write_table
 
 
@@ -16,8 +16,8 @@ def score_drafts(requests: DataFrame, model_folder: str, output: str, model_name
     """
     spark = requests.sparkSession
     model = load_model(spark, model_folder, model_name)
-    validated = materialise(validate_once(requests))
+    validated = materialise(validate_once(spread(requests, REQUEST_KEY)))
     write_table(rejected_requests(validated), output, "quarantine")
-    responses = respond(spread(valid_drafts(validated)), model)
+    responses = respond(valid_drafts(validated), model)
     responses.write.json(f"{output}/responses", mode="overwrite")
     return spark.read.json(f"{output}/responses", responses.schema)

@@ -116,9 +116,10 @@ def waterfall(explained: DataFrame, bars: int = WATERFALL_BARS) -> DataFrame:
     steps = (
         explained.select(KEY, LABEL, "base_value", effects.alias("effects"))
         .withColumn("sizes", F.col("effects.shap_value"))
-        .withColumn("bar_no", F.explode(F.sequence(F.lit(1), F.lit(bars))))
+        .select("*", F.posexplode(F.slice("effects", 1, bars)).alias("position", "effect"))
+        .withColumn("bar_no", F.col("position") + 1)
     )
-    is_rest, effect = F.col("bar_no") == bars, F.get("effects", F.col("bar_no") - 1)
+    is_rest, effect = F.col("bar_no") == bars, F.col("effect")
     effects_so_far = F.when(is_rest, F.size("sizes")).otherwise(F.col("bar_no"))
 
     def added(start: Column, first: int, length: Column) -> Column:

@@ -33,7 +33,7 @@ def source_histogram(posts: DataFrame) -> DataFrame:
 def fit_thresholds(histogram: DataFrame, group: str = "platform", cap_level: float = CAP_LEVEL) -> DataFrame:
     """Per group with engagement: the exact ``score_cap`` and ``median_score``, and ``n_low`` and ``n_high``."""
     score = F.col(SCORE)
-    ranked = cumulative_counts(histogram.where(score > 0), [group], SCORE, F.col("n"))
+    ranked = cumulative_counts(_engaged(histogram), [group], SCORE, F.col("n"))
     cap = Quantile(cap_level)
     caps = ranked.groupBy(group).agg(
         F.count("*").alias("n_rows"),
@@ -81,9 +81,9 @@ def label_posts(posts: DataFrame, thresholds: DataFrame | None = None, group: st
 
 def mark_outliers(posts: DataFrame, group: str = "platform", cap_level: float = CAP_LEVEL) -> DataFrame:
     """The posts with engagement, each with its group's ``score_cap`` and whether it ``is_kept``."""
-    engaged = posts.where(F.col(SCORE) > 0)
-    caps = exact_quantiles(engaged, [group], SCORE, {"score_cap": cap_level})
-    return attach_group_stats(engaged, caps, [group]).withColumn("is_kept", is_kept())
+    histogram = _engaged(score_histogram(posts, [group]))
+    caps = exact_quantiles(histogram, [group], SCORE, {"score_cap": cap_level}, F.col("n"))
+    return attach_group_stats(posts.where(F.col(SCORE) > 0), caps, [group]).withColumn("is_kept", is_kept())
 
 
 def label_within(posts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -147,3 +147,8 @@ def sketch_thresholds(posts: DataFrame, group: str = "platform", cap_level: floa
         .groupBy(group)
         .agg(F.count("*").alias("n_engaged"), estimates[0].alias("approx_cap"), estimates[1].alias("approx_median"))
     )
+
+
+def _engaged(histogram: DataFrame) -> DataFrame:
+    """The scores above 0. Naming ``n`` keeps the filter above the count, so that no cell is parsed twice for it."""
+    return histogram.where(F.least(SCORE, "n") > 0)

@@ -9,12 +9,13 @@ from postlens.models.model import EngagementModel
 from postlens.models.store import DRAFT_MODEL, load_model
 from postlens.operators.requests import REQUEST_KEY, valid_drafts, validate_once
 from postlens.sources.tables import read_table
-from postlens.storage import materialise, scratch_path
+from postlens.storage import scratch_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's ten fields and timing flags, with the names of the faulty fields."""
-    return validate_once(read_table(spark, data_dir, "draft_requests").select(REQUEST_KEY, "payload")).drop("payload")
+    requests = read_table(spark, data_dir, "draft_requests").select(REQUEST_KEY, "payload")
+    return validate_once(spread(requests, REQUEST_KEY)).drop("payload")
 
 
 def score_drafts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +40,4 @@ def best_posting_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drafts_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, EngagementModel]:
-    model = load_model(spark, data_dir, DRAFT_MODEL)
-    return spread(materialise(valid_drafts(validate_requests(spark, data_dir)))), model
+    return valid_drafts(validate_requests(spark, data_dir)), load_model(spark, data_dir, DRAFT_MODEL)

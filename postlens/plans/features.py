@@ -8,7 +8,8 @@ from postlens.models.store import load_preprocessor, save_preprocessor
 from postlens.operators import sampling
 from postlens.operators.features import feature_table
 from postlens.operators.profiles import class_profile
-from postlens.operators.requests import valid_drafts, validate_once
+from postlens.operators.requests import valid_drafts
+from postlens.plans.drafts import validate_requests
 from postlens.schema import FEATURES, KEY, LABEL, STORED_FEATURES
 from postlens.sources.tables import read_table
 from postlens.storage import scratch_path
@@ -72,6 +73,6 @@ def encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_draft_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of valid drafts with their training codes; -1 marks those that training never saw."""
-    drafts = draft_features(valid_drafts(validate_once(read_table(spark, data_dir, "draft_requests"))))
+    drafts = draft_features(valid_drafts(validate_requests(spark, data_dir)))
     coverage = category_coverage(drafts, engineer_features(spark, data_dir))
     return coverage.withColumnsRenamed({"n_new": "n_drafts", "n_training": "n_posts"})

@@ -5,7 +5,7 @@ several rows, each a valid file with the header and some of the records.
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,10 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def scan_files(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
     """Every file in the folders of ``sources``. Only CSV files are opened; the others come with no bytes."""
-    found = _load(spark, root, sources, "*.csv")
-    opened = _whole_files(found, root)
-    if found.where(_is_large()).count():
-        opened = opened.unionByName(_large_files(found, root))
-    return opened.unionByName(unopened_files(spark, root, sources))
+    listed = _load(spark, root, sources)
+    found = listed.where(_is_csv())
+    files = _whole_files(found, root).unionByName(_unopened(listed, root))
+    return files.unionByName(_large_files(found, root)) if found.where(_is_large()).count() else files
 
 
 def stream_files(spark: SparkSession, root: str, max_files_per_batch: int) -> DataFrame:
@@ -47,23 +46,34 @@ def stream_files(spark: SparkSession, root: str, max_files_per_batch: int) -> Da
     return _whole_files(arrivals, root).unionByName(_large_files(arrivals, root))
 
 
-def unopened_files(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """The files that are empty or no CSV. Spark's scans pass over empty files, so they come from its listing."""
-    prefix = urlsplit(qualified_path(spark, root)).path.rstrip("/") + "/"
-    paths = (unquote(urlsplit(uri).path) for uri in _load(spark, root, sources, "*").inputFiles())
-    listing = small_frame(spark, ((path.removeprefix(prefix),) for path in paths), "relative string")
-    opened = _load(spark, root, sources, "*.csv").select(_relative_path(spark, root).alias("relative"))
-    return _as_files(listing.join(opened, "relative", "left_anti"), F.col("relative"), F.lit(b"").alias("file_bytes"))
+def unopened_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that ``stream_files`` leaves out, because they are empty or no CSV."""
+    return _unopened(_load(spark, root, SOURCES), root)
 
 
-def _load(spark: SparkSession, root: str, sources: Sequence[str], pattern: str) -> DataFrame:
+def _load(spark: SparkSession, root: str, sources: Sequence[str]) -> DataFrame:
     require_path(spark, root, "export folder")
     folders = [f"{root}/{source}" for source in sources if exists(spark, f"{root}/{source}")]
-    return spark.read.load(folders, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return spark.read.load(folders, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+
+
+def _unopened(listed: DataFrame, root: str) -> DataFrame:
+    """Spark's scans pass over empty files, so only its listing knows of them."""
+    spark = listed.sparkSession
+    prefix = urlsplit(quote(qualified_path(spark, root), safe=":/@")).path.rstrip("/") + "/"
+    paths = (unquote(urlsplit(uri).path).removeprefix(unquote(prefix)) for uri in listed.inputFiles())
+    listing = small_frame(spark, ((path,) for path in paths), "relative string")
+    opened = listed.where(_is_csv()).select(_relative_path(spark, root).alias("relative"))
+    return _as_files(listing.join(opened, "relative", "left_anti"), F.col("relative"), F.lit(b"").alias("file_bytes"))
+
+
+def _is_csv() -> Column:
+    """Filters on ``_metadata`` are applied to the listing, before any file is opened."""
+    return F.col("_metadata.file_name").endswith(".csv")
 
 
 def _is_large() -> Column:
-    return F.col("length") > LARGE_FILE_BYTES
+    return F.col("_metadata.file_size") > LARGE_FILE_BYTES
 
 
 def _whole_files(found: DataFrame, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from postlens.frames import small_frame
 from postlens.plans.sql import statement
 from postlens.schema import KEY, LABELLED_POST_TYPES
 from postlens.sources.layouts import LAYOUTS
+from postlens.storage import materialise
 
 POSTS_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in {KEY: "bigint", **LABELLED_POST_TYPES}.items())
 
@@ -99,7 +100,7 @@ def random_posts(spark, size, seed=0):
         cells = [platform, post_type, hour, weekday, *flags, caption, hashtags, followers, 9, 2, 1, views]
         dirty = [None if random.random() < 0.02 else cell for cell in cells]
         rows.append((post_id, *dirty, int(random.logistic() < margin)))
-    return small_frame(spark, rows, POSTS_SCHEMA)
+    return materialise(small_frame(spark, rows, POSTS_SCHEMA).coalesce(2))
 
 
 def rank_auc(labels, scores):

@@ -23,6 +23,7 @@ from postlens.sources.archive import unpack_archive, with_archived_names
 from postlens.sources.csv_exports import file_report, read_checked_records, read_records, stage_exports
 from postlens.sources.folders import scan_files
 from postlens.sources.layouts import LAYOUTS
+from postlens.streaming.ingest import read_ingested_posts, start_file_ingest
 from tests.support import assert_rows, rows_of, write_files
 
 FILES_SCHEMA = "file_id bigint, source_name string, file_name string, file_bytes binary"
@@ -158,6 +159,17 @@ def test_jobs_over_the_archive(spark, small_data, archived_files):
     assert_rows(ingested, rows_of(posts.select(ingested.columns)))
 
 
+def test_large_and_stray_files_are_never_loaded_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "LARGE_FILE_BYTES", 100)
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
+    content = TRENDING_HEADER + b",,1,2,3\n" * 50
+    root = write_files(tmp_path / "in", {"trending/videos.csv": content, "trending/videos.bak": content})
+    assert read_records(scan_files(strict, root), "trending").count() == 50
+    start_file_ingest(strict, root, str(tmp_path / "out")).awaitTermination()
+    assert read_ingested_posts(strict, str(tmp_path / "out")).count() == 50
+
+
 def test_folder_without_a_usable_file_fails_after_reporting(spark, tmp_path):
     root = write_files(tmp_path / "in", {"trending/XXvideos.csv": b"likes,views\n1,2\n"})
     with pytest.raises(MissingInputError, match="No usable export file for: trending"):
