@@ -186,6 +186,6 @@ def interaction_strengths(explained: DataFrame, features: Sequence[str] = tuple(
 
 
 def strongest_partners(explained: DataFrame, partners: Mapping[str, str] = DEPENDENCE_PARTNERS) -> dict[str, str]:
-    """``partners`` with each partner replaced by the feature that interacts most, if there are posts to judge by."""
+    """``partners`` with each partner replaced by the feature that interacts most, unless there are no posts."""
     chosen = interaction_strengths(explained, list(partners)).where("is_chosen").select("feature", "partner")
     return {**partners, **dict(chosen.collect())}
