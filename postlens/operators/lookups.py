@@ -10,26 +10,41 @@ from postlens.storage import materialise
 MAX_BROADCAST_ROWS = 200_000
 
 
+class GroupStats:
+    """A table with one row per group, computed once and ready to be joined onto rows.
+
+    ``stats`` says in ``n_rows`` how large each group is. It is broadcast if it is small. Otherwise only the
+    groups that hold more than 1 / ``max_broadcast_rows`` of all rows are, and there cannot be more than
+    ``max_broadcast_rows`` of those. The rest are small enough to shuffle by key.
+    """
+
+    def __init__(self, stats: DataFrame, by: Sequence[str], max_broadcast_rows: int | None = None) -> None:
+        self._keys = {name: f"_group_{name}" for name in by}
+        self._table = materialise(stats).withColumnsRenamed({**self._keys, "n_rows": "_group_size"})
+        self._max_broadcast_rows = max_broadcast_rows or MAX_BROADCAST_ROWS
+        self.n_groups, self._n_rows = self._table.agg(F.count("*"), F.sum("_group_size")).first()
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Give each row the columns of its group. Null keys match; rows without a group are left out."""
+        same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in self._keys.items()]
+        if self.n_groups <= self._max_broadcast_rows:
+            joined = rows.join(F.broadcast(self._table), same_group)
+        else:
+            is_hot = F.col("_group_size") > self._n_rows / self._max_broadcast_rows
+            hot = F.broadcast(self._table.where(is_hot))
+            others = rows.join(hot, same_group, "left_anti").join(self._table.where(~is_hot), same_group)
+            joined = rows.join(hot, same_group).unionByName(others)
+        return joined.drop(*self._keys.values(), "_group_size")
+
+
 def attach_group_stats(
-    rows: DataFrame, stats: DataFrame, by: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, stats: DataFrame, by: Sequence[str], max_broadcast_rows: int | None = None
 ) -> DataFrame:
-    """Give each row the columns of its group in ``stats``. Null keys match; rows without a group are left out.
+    """Give each row the columns of its group in ``stats``; see ``GroupStats``."""
+    return GroupStats(stats, by, max_broadcast_rows).attach(rows)
 
-    ``stats`` has one row per group and says in ``n_rows`` how large the group is. It is broadcast if it is
-    small. Otherwise only the groups that hold more than 1 / ``max_broadcast_rows`` of all rows are, and there
-    cannot be more than ``max_broadcast_rows`` of those. The rest are small enough to shuffle by key.
-    """
-    stats = materialise(stats)
-    n_groups, n_rows = stats.agg(F.count("*"), F.sum("n_rows")).first()
-    keys = {name: f"_group_{name}" for name in by}
-    same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in keys.items()]
-    lookup = stats.withColumnsRenamed({**keys, "n_rows": "_group_size"})
-
-    if n_groups <= max_broadcast_rows:
-        joined = rows.join(F.broadcast(lookup), same_group)
-    else:
-        is_hot = F.col("_group_size") > n_rows / max_broadcast_rows
-        hot = F.broadcast(lookup.where(is_hot))
-        others = rows.join(hot, same_group, "left_anti").join(lookup.where(~is_hot), same_group)
-        joined = rows.join(hot, same_group).unionByName(others)
-    return joined.drop(*keys.values(), "_group_size")
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows once, and mark it for broadcast if it turns out to have few of them."""
+    frame = materialise(frame)
+    return F.broadcast(frame) if frame.count() <= MAX_BROADCAST_ROWS else frame

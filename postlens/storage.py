@@ -39,6 +39,11 @@ def materialise(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stash(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet: for wide or large tables whose readers need only some columns or rows."""
+    return write_table(frame, scratch_path(frame.sparkSession, purpose), "rows")
+
+
 def write_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``frame`` as the Parquet table ``name`` in ``folder`` and return it as read back."""
     path = f"{folder}/{name}"
