@@ -8,7 +8,6 @@ Markup moves the thresholds where a page offers it. Menus, footers, adverts and
 no judging, and inside a marked article a block needs less evidence.
 """
 
-import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -56,6 +55,7 @@ class Label(Enum):
 class _Neighbour(NamedTuple):
     shared_depth: int
     is_good: bool
+    depth: int
 
 
 @dataclass(frozen=True)
@@ -133,31 +133,32 @@ def _find_furniture(blocks: Sequence[Block]) -> list[bool]:
 def _second_pass(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[bool]:
     """Whether each block is good, an undecided one going by its nearest decided neighbours.
 
-    If they disagree, the one that is nearer in the element tree wins. At equal distance, a near-good block and a
-    heading above good text are kept. Inside a marked article one good neighbour is enough, and the adverts and
-    link lists that interrupt it are passed over.
+    If they disagree, the good one must be at least as near in the element tree. It then takes along a near-good block
+    and a heading above it, and if it is nearer, also the short blocks in its own parent element. Inside a marked
+    article one good neighbour is enough, and the adverts and link lists that interrupt it are passed over.
     """
-    votes = [None if label is Label.BAD and block.in_article else label for block, label in zip(blocks, labels)]
+    votes = [(b.depth, None if label is Label.BAD and b.in_article else label) for b, label in zip(blocks, labels)]
     junctions = [block.junction for block in blocks]
     earlier = _nearest_decided(votes, junctions)
     later = _nearest_decided(votes[::-1], [0, *junctions[:0:-1]])[::-1]
     for block, label, before, after in zip(blocks, labels, earlier, later):
+        good, other = (before, after) if before.is_good else (after, before)
         if label in (Label.GOOD, Label.BAD):
             yield label is Label.GOOD
         elif before.is_good == after.is_good or block.in_article:
-            yield before.is_good or after.is_good
-        elif before.shared_depth != after.shared_depth:
-            yield max(before, after).is_good
+            yield good.is_good
+        elif label is Label.NEAR_GOOD or block.element.is_heading and after.is_good:
+            yield good.shared_depth >= other.shared_depth
         else:
-            yield label is Label.NEAR_GOOD or block.element.is_heading and after.is_good
+            yield good.shared_depth > other.shared_depth and good.shared_depth >= good.depth - 1
 
 
-def _nearest_decided(labels: Sequence[Label | None], junctions: Sequence[int]) -> list[_Neighbour]:
+def _nearest_decided(votes: Sequence[tuple[int, Label | None]], junctions: Sequence[int]) -> list[_Neighbour]:
     """The last decided block before each block. The page's edge counts as a bad one that shares no element."""
-    nearest, shared_depth, is_good = [], -1, False
-    for label, junction in zip(labels, junctions):
-        shared_depth = min(shared_depth, junction)
-        nearest.append(_Neighbour(shared_depth, is_good))
+    nearest, last = [], _Neighbour(-1, False, 0)
+    for (depth, label), junction in zip(votes, junctions):
+        last = last._replace(shared_depth=min(last.shared_depth, junction))
+        nearest.append(last)
         if label in (Label.GOOD, Label.BAD):
-            shared_depth, is_good = math.inf, label is Label.GOOD
+            last = _Neighbour(depth, label is Label.GOOD, depth)
     return nearest
