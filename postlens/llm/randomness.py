@@ -8,7 +8,7 @@ volume 2, section 3.3) looks for what words, names and counters have instead:
 - runs: characters of one sort stay together for too long;
 - serial correlation: each symbol lies near the one before it in the alphabet.
 
-Fisher's method combines the tests into one p-value.
+Fisher's method combines the tests into one p-value, with Brown's correction for what they have in common.
 """
 
 import math
@@ -34,6 +34,9 @@ ENCODINGS = (
 )
 _VOWELS = "aeiouAEIOU"
 
+# The two chi-squared tests overlap, and so do the other two. Together they weigh as three independent ones.
+INDEPENDENT_TESTS = 3
+
 
 def _profile(name: str, alphabet: str) -> dict:
     """An encoding's classes of symbols, and the sort of characters that the runs test sets against the others."""
@@ -67,9 +70,10 @@ def with_randomness(frame: DataFrame, token_column: str) -> DataFrame:
         "z_serial": _serial_correlation(token, profile["alphabet"]),
     }
     tested = encoded.withColumns({name: F.when(profile.isNotNull(), z) for name, z in scores.items()})
-    summed = tested.withColumn("log_p", sum(_log_upper_tail(F.col(name)) for name in scores))
+    log_tails = sum(_log_upper_tail(F.col(name)) for name in scores)
+    summed = tested.withColumn("log_p", log_tails * (INDEPENDENT_TESTS / len(scores)))
     # Minus twice that sum is chi-squared with two degrees of freedom per test, whose tail has this closed form.
-    series = sum(F.pow(-F.col("log_p"), power) / math.factorial(power) for power in range(len(scores)))
+    series = sum(F.pow(-F.col("log_p"), power) / math.factorial(power) for power in range(INDEPENDENT_TESTS))
     return summed.withColumns({"encoding": profile["name"], "log_p": F.col("log_p") + F.log(series)})
 
 

@@ -67,8 +67,7 @@ def find_secrets(
     searches = [*rules, Rule(RANDOM, rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{min_length},}}+)={{0,2}}", 1)]
     matches = stash(_scan(docs, searches, id_column, text_column), "secret-matches")
 
-    in_order = Window.partitionBy("row").orderBy("search", "ordinal").rowsBetween(Window.unboundedPreceding, 0)
-    in_search = in_order.partitionBy("row", "search")
+    in_search = Window.partitionBy("row", "search").orderBy("ordinal").rowsBetween(Window.unboundedPreceding, 0)
     by_row = matches.where(F.col("search").isNotNull()).repartition("row")
     placed = by_row.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_search))
     judged = placed.join(F.broadcast(_clearing_steps(matches, false_discovery_rate)), "length_class", "left")
