@@ -63,12 +63,13 @@ class TokenCounter:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._frequent, self._n_frequent, self._cache_slots = LengthTable(table_slots), table_slots // 4, cache_slots
-        whole = len(self._tokenizer.encode(_PROBE, add_special_tokens=False))
-        if self._encode(split_pre_tokens(pa.array([_PROBE]))[0]).sum() != whole:
+        probes = [_PROBE, *split_pre_tokens(pa.array([_PROBE]))[0].to_pylist()]
+        whole, *parts = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in probes)
+        if sum(parts, []) != whole:
             raise InvalidInputError("The tokenizer's counts do not add up over pre-tokens.")
 
     def learn(self, docs: DataFrame, text_column: str = "text") -> "TokenCounter":
-        """Fill the table with the most frequent pre-tokens of all ``docs``. This speeds counting and changes no count."""
+        """Fill the table with the most frequent pre-tokens of all ``docs``. That saves time and changes no count."""
         shared = share(docs.sparkSession, self)
         frequent = frequent_strings(docs, text_column, lambda texts: split_pre_tokens(texts)[0], self._n_frequent)
         lengths = map_texts("string", lambda pre_tokens: pa.array(shared.value._encode(pre_tokens)), "bigint")
