@@ -99,14 +99,14 @@ def _candidates(fragments: DataFrame) -> DataFrame:
         F.sum("size").over(in_file).alias("total"),
     )
     end = F.col("base") + F.sum("size").over(Window.partitionBy("file", "split").orderBy("order"))
-    ended = sized.join(bases, ["file", "split"]).withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
-    successor, last_end = F.col("start") + F.col("claim"), F.col("total") - 1
+    ended, start = sized.join(bases, ["file", "split"]).withColumn("end", end), F.col("end") - F.col("size")
+    successor, last_end = start + F.col("claim"), F.col("total") - 1
     return materialise(
         ended.select(
             "file",
             "split",
             "content",
-            "start",
+            start.alias("start"),
             F.least("end", last_end).alias("next"),
             F.when(successor <= last_end, successor).alias("successor"),
         )
@@ -129,14 +129,18 @@ def _assign_owners(candidates: DataFrame) -> DataFrame:
     grouped = materialise(marked.withColumn("run", F.max(F.when(F.col("opens_run"), F.col("start"))).over(in_split)))
     runs = grouped.groupBy("file", "run").agg(F.max_by("successor", "start").alias("target"))
 
-    records = grouped.where(F.col("successor").isNotNull()).join(_reachable(runs), ["file", "run"], "left_semi")
+    reached = grouped.join(_reachable(runs), ["file", "run"], "left_semi")
+    # A record in several fragments counts only if it ends where one of them does.
+    ends = candidates.select("file", F.col("next").alias("successor"))
+    spanning = reached.where(~is_usual).join(ends, ["file", "successor"])
     cell, last_cell = F.expr(f"start div {CELL_BYTES}"), F.expr(f"successor div {CELL_BYTES}")
-    extents = records.where(~is_usual).select(
+    extents = spanning.select(
         "file", F.col("start").alias("owner"), "successor", F.explode(F.sequence(cell, last_cell)).alias("cell")
     )
     inner = candidates.select("file", "start", cell.alias("cell")).join(extents, ["file", "cell"])
-    inner = inner.where((F.col("owner") < F.col("start")) & (F.col("start") < F.col("successor")))
-    owners = records.select("file", "start", F.col("start").alias("owner")).unionByName(inner.drop("cell", "successor"))
+    inner = inner.where((F.col("owner") <= F.col("start")) & (F.col("start") < F.col("successor")))
+    single = reached.where(is_usual).select("file", "start", F.col("start").alias("owner"))
+    owners = single.unionByName(inner.drop("cell", "successor"))
     owned = candidates.join(owners, ["file", "start"], "left")
     is_whole = is_usual & F.col("owner").eqNullSafe(F.col("start"))
     return owned.select("file", "content", "start", "owner", is_whole.alias("is_whole"))
