@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node moves to the first among itself and its neighbours, and the edges move along, until
     none is left (Bögeholz, Brand and Todor, 2020). Taking the smallest number as the first folds a star at once;
-    a random order in every third step shortens long chains, so the number of steps is logarithmic. Each step is
+    a random order in every other step shortens long chains, so the number of steps is logarithmic. Each step is
     checkpointed, and ``GroupStats`` keeps a node with very many edges out of the shuffles.
     """
     a, b = F.col("a"), F.col("b")
@@ -37,4 +37,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _rank(node: Column, step: int) -> Column:
-    return node if step % 3 else F.xxhash64(node, F.lit(step))
+    return node if step == 1 or step % 2 == 0 else F.xxhash64(node, F.lit(step))

@@ -78,8 +78,8 @@ def similarity_classes(
 ) -> DataFrame:
     """For every row: its id, its ``class_id`` and ``n_links``, the number of other rows that it is linked to.
 
-    A class holds all rows that a chain of links joins, and is named by its smallest id that is not null. Words are
-    compared in lower case and without ASCII punctuation. Null counts as empty, and a text without words is linked
+    A class holds all rows that a chain of links joins, and is named by its smallest id, or null if it has none. Words
+    are compared in lower case and without ASCII punctuation. Null counts as empty, and a text without words is linked
     only to its exact copies. Repeated rows are copies of each other; a similarity equal to the threshold links.
     """
     classes = _classify(docs, similarity, id_column, text_column)
