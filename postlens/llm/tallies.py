@@ -28,6 +28,8 @@ def add_up(counts: Iterable[pa.Table], max_rows: int = MAX_TALLY_ROWS) -> Iterat
                 yield held.pop()
     if held:
         yield _summed(held)
+    # The worker lives on, and Arrow would keep the room that its hash tables took.
+    pa.default_memory_pool().release_unused()
 
 
 def _summed(counts: list[pa.Table]) -> pa.Table:

@@ -19,6 +19,17 @@ from postlens.errors import MissingInputError
 SLICE_BYTES = 1 << 20
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session sets its own limit. No result depends on it.
+
+    By default a batch holds up to 64 MB, of which the executor and every worker keep several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLICE_BYTES)
+
 
 def whole_text(text: Column | str) -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -65,7 +76,11 @@ class _ByValue:
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast an object of bounded size. Each Python worker unpickles it once and keeps it from task to task."""
+    """Broadcast an object of bounded size. Each Python worker unpickles it once and keeps it from task to task.
+
+    To leave the workers room for it, this also calls ``use_small_batches``.
+    """
+    use_small_batches(spark)
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
