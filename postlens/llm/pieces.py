@@ -109,9 +109,10 @@ def encode(
     begin, end = [model.processor.bos_id()] * add_begin, [model.processor.eos_id()] * add_end
     if -1 in begin + end:
         raise InvalidInputError("The model has no begin or no end id.")
-    texts = docs.select(
-        F.col(id_column).alias("id"), F.hash(text_column).alias("text_hash"), whole_text(text_column).alias("text")
-    )
+    # Every gap carries its text's key, so that holds a hash only if the ids do not tell the texts apart.
+    ids_repeat = not docs.groupBy(F.col(id_column).alias("id")).count().where("count > 1").isEmpty()
+    text_hash = F.hash(text_column) if ids_repeat else F.lit(0)
+    texts = docs.select(id_column, text_hash, whole_text(text_column)).toDF(*_KEY, "text")
     table = _share_frequent_words(texts, model, max_frequent_words)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +194,9 @@ def _fillers(texts: DataFrame, table: Broadcast) -> DataFrame:
     filled = by_word.mapInArrow(segment, _schema(texts, _KEY, "position int, ids binary"))
     # Repeated rows share a key, and the set keeps their gaps from being filled twice.
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    return filled.groupBy(F.struct(*_KEY).alias("key")).agg(in_order.alias("fillers"))
+    # A task holds few gaps of any one text, so gathering them before the shuffle would only make it larger.
+    by_text = filled.select(F.struct(*_KEY).alias("key"), "position", "ids").repartition("key")
+    return by_text.groupBy("key").agg(in_order.alias("fillers"))
 
 
 def _schema(frame: DataFrame, kept: list[str], added: str) -> str:
