@@ -35,8 +35,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from four fifths of them, so that the rest shows the accuracy."""
     docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
-    prediction = identify(spark, fit_languages(docs.where(~held_out)))
-    return docs.select("doc_id", held_out.alias("held_out"), prediction.alias("it")).select("doc_id", "held_out", "it.*")
+    predicted = docs.select("doc_id", identify(spark, fit_languages(docs.where(~held_out))).alias("prediction"))
+    return predicted.select("doc_id", held_out.alias("held_out"), "prediction.*")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

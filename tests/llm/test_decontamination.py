@@ -59,7 +59,8 @@ def test_two_words_make_every_kind_of_overlap_and_tie(spark, gram):
 def test_items_of_every_length_in_a_salted_shuffle_join(spark, beyond_broadcast):
     rng, vocabulary = random.Random(0), [f"w{number}" for number in range(400)]
     items = [(size % 20, babble(rng, vocabulary, size)) for size in range(26)]
-    texts = [babble(rng, vocabulary, 9) + text[rng.choice([0, 0, 5]) :] + babble(rng, vocabulary, 3) for _, text in items]
+    quotes = (text[rng.choice([0, 0, 5]) :] for _, text in items)
+    texts = [babble(rng, vocabulary, 9) + quote + babble(rng, vocabulary, 3) for quote in quotes]
     assert_as_brute_force(spark, texts + [text for _, text in items], items)
 
 
@@ -70,7 +71,8 @@ def test_odd_texts_on_both_sides(spark):
 
 def test_a_passage_does_not_run_across_two_documents(spark):
     docs = documents(spark, ["a b c d e", "f g h i j"], partitions=1).sortWithinPartitions("doc_id")
-    assert find_contamination(docs, small_frame(spark, [(1, "a b c d e f g h i j")], ITEMS)).where("contaminated").isEmpty()
+    items = small_frame(spark, [(1, "a b c d e f g h i j")], ITEMS)
+    assert find_contamination(docs, items).where("contaminated").isEmpty()
 
 
 def test_a_leak_at_the_end_of_a_long_text_drops_only_that_row(spark):

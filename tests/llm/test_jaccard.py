@@ -80,8 +80,8 @@ def test_long_texts_are_compared_whole(spark):
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (7, "A, b c!"), (None, "a b c"), (5, "other"), (None, "lone"), (8, None), (9, "")]
-    docs = small_frame(spark, rows, "doc_id bigint, text string")
+    rows = [(5, "a b c"), (5, "a b c"), (7, "A, b c!"), (None, "a b c"), (5, "other"), (None, "lone")]
+    docs = small_frame(spark, [*rows, (8, None), (9, "")], "doc_id bigint, text string")
     assert_rows(drop_near_duplicates(docs), [(5, "a b c"), (5, "other"), (None, "lone"), (8, None)])
 
 

@@ -47,7 +47,8 @@ def found_in(text):
 
 
 def test_the_sure_kinds_are_what_plain_regular_expressions_find(spark):
-    parts = ["a", "é😀", "@", "@b.c", ".", ".", " ", "-", "+", "+1", "(", ")", "_", "1", "0025", ".256", ".7.9", "4111", "١"]
+    parts = ["a", "é😀", "@", "@b.c", ".", ".", " ", "-", "+", "+1", "(", ")", "_"]
+    parts += ["1", "0025", ".256", ".7.9", "4111", "١"]
     rng = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts + ["58309"] * 5, k=rng.randrange(70))) for _ in range(4_000))]
     found = by_id(documents(spark, texts).select("doc_id", find_personal_data()))

@@ -21,7 +21,8 @@ def model():
 
 @pytest.mark.parametrize("max_frequent_words", [0, 5, pieces.MAX_FREQUENT_WORDS])
 def test_ids_and_decoded_texts_whichever_words_are_broadcast(spark, model, max_frequent_words):
-    rng, parts = random.Random(1), ["the", "The", "é", "😀", " ", " ", "   ", " " * 17, "\n", "\r\n", "\t", "▁", ";", "7"]
+    rng = random.Random(1)
+    parts = ["the", "The", "é", "😀", " ", " ", "   ", " " * 17, "\n", "\r\n", "\t", "▁", ";", "7"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(300))]
     encoded = pieces.encode(documents(spark, texts), model, max_frequent_words=max_frequent_words)
     rows = by_id(encoded.withColumn("decoded", pieces.decode(spark, model)))

@@ -40,7 +40,8 @@ def test_planted_cases_go_at_their_own_stage(spark, tiny_data, processor):
     texts[7] = story("cat") + " Write to [EMAIL]"
     assert_rows(docs.select("doc_id", "text", "n_chars"), [(key, texts[key], len(texts[key])) for key in survivors[-1]])
     encoded = by_id(corpus_pipeline.STAGES[-1][1](spark, docs, tiny_data))
-    assert {key: processor.decode(row.ids) for key, row in encoded.items()} == {key: texts[key] for key in survivors[-1]}
+    decoded = {key: processor.decode(row.ids) for key, row in encoded.items()}
+    assert decoded == {key: texts[key] for key in survivors[-1]}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -105,8 +105,8 @@ def test_the_largest_id_keeps_the_payload_and_the_others_refer_to_it(spark, tmp_
     write_archives(small_frame(spark, [*rows, (1, "u", "other")], PAGES), str(tmp_path / "out"), min_revisit_bytes)
     ids = (header_field("header", name) for name in ("Page-ID", "Refers-To-Page-ID"))
     second = ("2", None, "response", b"") if min_revisit_bytes else ("2", "3", "revisit", b"")
-    expected = [("1", "9", "revisit", b""), (None, "9", "revisit", b""), *[("9", None, "response", b"same")] * 2, second]
-    expected += [("3", None, "response", b""), ("1", None, "response", b"other")]
+    expected = [("1", "9", "revisit", b""), (None, "9", "revisit", b""), *[("9", None, "response", b"same")] * 2]
+    expected += [second, ("3", None, "response", b""), ("1", None, "response", b"other")]
     assert_rows(read_records(spark, str(tmp_path / "out")).select(*ids, "record_type", "payload"), expected)
 
     headers = [one for file in (tmp_path / "out").glob("part-*") for one, _ in parse_in_sequence(file.read_bytes())]
@@ -117,8 +117,9 @@ def test_the_largest_id_keeps_the_payload_and_the_others_refer_to_it(spark, tmp_
 def test_the_archive_report(spark, small_data):
     payloads = {page["page_id"]: (page["html"] or "").encode() for page in table_rows(small_data, "pages")}
     keepers = {payload: page_id for page_id, payload in sorted(payloads.items())}
+    targets = {key: None if keepers[payload] == key else keepers[payload] for key, payload in payloads.items()}
     expected = [
-        (key, len(payload), digest(payload), *(("response", None) if keepers[payload] == key else ("revisit", keepers[payload])))
+        (key, len(payload), digest(payload), "response" if targets[key] is None else "revisit", targets[key])
         for key, payload in payloads.items()
     ]
     assert_rows(queries.archived_pages(spark, small_data), expected)
