@@ -11,3 +11,7 @@ class MissingInputError(PostlensError):
 
 class InvalidInputError(PostlensError):
     """An input exists but breaks a rule, such as a required column or a size limit."""
+
+
+class TooLargeError(InvalidInputError):
+    """A table that has to fit on one machine, such as a model's, has too many rows."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postlens.errors import InvalidInputError
+from postlens.errors import InvalidInputError, TooLargeError
 from postlens.schema import KEY
 
 Item = TypeVar("Item")
@@ -33,7 +33,7 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a model-sized table whole, or fail if it has more than ``max_rows`` rows."""
     table = frame.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
-        raise InvalidInputError(f"There are more than {max_rows:,} {what}.")
+        raise TooLargeError(f"There are more than {max_rows:,} {what}.")
     return table
 
 

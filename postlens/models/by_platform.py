@@ -5,29 +5,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.frames import collect_bounded, concurrently
-from postlens.functions.scores import predicted_class
+from postlens.functions.scores import predicted_class, sigmoid, total
+from postlens.models.encoding_tables import GROUP, encode_with_table, fit_encoding_table
+from postlens.models.logistic import Logistic
 from postlens.models.model import Learner, fit_each
-from postlens.models.preprocessor import MAX_CATEGORIES
 from postlens.models.training_set import TrainingSet
+from postlens.operators.lookups import GroupStats
 from postlens.operators.sampling import training_part
-from postlens.schema import PLATFORMS
+from postlens.schema import FEATURES, PLATFORMS
 
 
-def score_with_own_model(posts: DataFrame, learner: Learner) -> DataFrame:
-    """Add ``p_high`` and ``prediction`` from a model fitted on the "train" posts of the post's own platform."""
-    found = collect_bounded(posts.select("platform").distinct(), MAX_CATEGORIES, "platforms")
-    platforms, training = found["platform"].to_pylist(), training_part(posts)
-    own_posts = (training.where(F.col("platform") == name) for name in platforms)
-    models = fit_each(concurrently(posts.sparkSession, TrainingSet, own_posts), learner)
-    scored = posts.withColumn("p_high", _by_platform({name: model.p_high() for name, model in zip(platforms, models)}))
+def score_with_own_model(posts: DataFrame, learner: Logistic) -> DataFrame:
+    """Add ``p_high`` and ``prediction`` from a model fitted on the "train" posts of the post's own platform.
+
+    Where those lack a class, ``p_high`` is their share of HIGH, or 0.5 without any. All platforms share the same
+    passes, and their preprocessors and weights are tables that are joined to the posts.
+    """
+    encodings = fit_encoding_table(training_part(posts), group="platform")
+    encoded = encode_with_table(posts.withColumn("_post", F.struct("*")), encodings, group="platform")
+    models = learner.fit_groups(training_part(encoded), GROUP, FEATURES)
+
+    weights, share = F.col("weights"), F.coalesce("high_share", F.lit(0.5))
+    margin = total(F.col(name) * weights[index] for index, name in enumerate(FEATURES)) + weights[len(FEATURES)]
+    p_high = F.when(weights.isNull() | share.isin(0, 1), share).otherwise(sigmoid(margin))
+    scored = GroupStats(models, [GROUP]).attach(encoded, "left").select("_post.*", p_high.alias("p_high"))
     return scored.withColumn("prediction", predicted_class(F.col("p_high")))
 
 
 def score_as_unseen(posts: DataFrame, learner: Learner, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
     """The posts of ``platforms``, each scored by a model fitted on the ``n_train`` posts of all other platforms."""
-    spark = posts.sparkSession
-    training_sets = concurrently(spark, lambda held: TrainingSet(posts.where(F.col("platform") != held)), platforms)
+    training_sets = TrainingSet.each_of(posts, [F.col("platform") != held for held in platforms])
     models = fit_each(training_sets, learner)
     sizes = _by_platform({name: F.lit(training.n_rows) for name, training in zip(platforms, training_sets)}, "bigint")
     p_high = _by_platform({name: model.p_high() for name, model in zip(platforms, models)})

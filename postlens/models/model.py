@@ -77,4 +77,4 @@ def fit_each(training_sets: Sequence[TrainingSet], learner: Learner) -> list[Eng
 
 def fit_model(posts: DataFrame, learner: Learner, features: Sequence[str] = FEATURES) -> EngagementModel:
     """Fit a preprocessor and ``learner`` on all of ``posts``."""
-    return fit_each([TrainingSet(posts, features)], learner)[0]
+    return fit_each([TrainingSet.of(posts, features)], learner)[0]

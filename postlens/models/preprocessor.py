@@ -4,10 +4,12 @@ MLlib's stages differ in ways that change the numbers: its scaler divides by the
 does not interpolate medians and its indexer has no code -1 for an unseen category.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,16 +61,25 @@ class Preprocessor:
         With ``impute``, modes and exact medians are fitted as well and fill nulls from then on. The output of
         ``add_features`` has no nulls, so training can spare itself that sort.
         """
-        texts, numbers = _by_type(frame, features)
         fills = fit_fill_values(frame, features) if impute else {}
-        filled = fill_gaps(frame, fills)
-        encodings = {
-            name: Encoding(name, categories, mode_value=fills.get(name))
-            for name, categories in _fit_categories(filled, texts).items()
-        }
-        for name, (center, spread) in _fit_scales(filled, numbers).items():
-            encodings[name] = Encoding(name, None, center, spread, median_value=fills.get(name))
-        return cls(tuple(encodings[name] for name in features))
+        [fitted] = cls.fit_each(fill_gaps(frame, fills), [F.lit(True)], features)
+
+        def with_fill(encoding: Encoding) -> Encoding:
+            field = "median_value" if encoding.categories is None else "mode_value"
+            return replace(encoding, **{field: fills.get(encoding.feature)})
+
+        return cls(tuple(map(with_fill, fitted.encodings)))
+
+    @classmethod
+    def fit_each(
+        cls, frame: DataFrame, conditions: Sequence[Column], features: Sequence[str] = FEATURES
+    ) -> list["Preprocessor"]:
+        """For each condition, fit on the rows that meet it. They must have no gaps. All fits share two passes."""
+        texts, numbers = by_type(frame, features)
+        marked = frame.select(F.array(*conditions).alias("_sets"), *features)
+        categories = _fit_categories(marked, texts, len(conditions))
+        encodings = map(dict.__or__, categories, _fit_scales(marked, numbers, len(conditions)))
+        return [cls(tuple(own[name] for name in features)) for own in encodings]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Preprocessor":
@@ -109,7 +120,7 @@ def fit_fill_values(frame: DataFrame, columns: Sequence[str]) -> dict[str, str |
 
     A column without any value gets "unknown" or 0.
     """
-    texts, numbers = _by_type(frame, columns)
+    texts, numbers = by_type(frame, columns)
     fills = {**dict.fromkeys(texts, UNKNOWN), **dict.fromkeys(numbers, 0.0)}
     if texts:
         most_frequent = F.min(F.struct(-F.col("n"), "value"))["value"]
@@ -150,42 +161,45 @@ def category_coverage(new: DataFrame, training: DataFrame, columns: Sequence[str
     )
 
 
-def describe(table: DataFrame) -> DataFrame:
-    """A preprocessor table laid out for reading: one row per category and one per number feature."""
-    rows = table.select("*", F.posexplode_outer("categories").alias("code", "category"))
-    is_number = F.col("category").isNull()
-    return rows.select(
-        "feature",
-        F.coalesce("code", F.lit(0)).alias("code"),
-        "category",
-        (F.col("category") == F.col("mode_value")).alias("is_mode"),
-        *(F.when(is_number, F.col(name)).alias(name) for name in ("median_value", "center", "spread")),
-    )
-
-
-def _by_type(frame: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
+def by_type(frame: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The text columns among ``columns``, and the others."""
     require_columns(frame, columns, "feature table")
     dtypes = dict(frame.dtypes)
     texts = [name for name in columns if dtypes[name] == "string"]
     return texts, [name for name in columns if name not in texts]
 
 
-def _fit_categories(frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    if not columns:
-        return {}
-    found = collect_bounded(category_counts(frame, columns), MAX_CATEGORIES, "distinct categories").to_pylist()
-    return {name: tuple(sorted(row["value"] for row in found if row["feature"] == name)) for name in columns}
+def _fit_categories(marked: DataFrame, columns: Sequence[str], n_sets: int) -> list[dict[str, Encoding]]:
+    """The categories of each column, in each of the sets that the flags in ``_sets`` mark."""
+    found = []
+    if columns:
+        distinct = marked.unpivot("_sets", columns, "feature", "value").dropna().distinct()
+        found = collect_bounded(distinct, MAX_CATEGORIES * n_sets, "distinct categories").to_pylist()
+
+    def encoding(name: str, set_no: int) -> Encoding:
+        own = {row["value"] for row in found if row["feature"] == name and row["_sets"][set_no]}
+        return Encoding(name, tuple(sorted(own)))
+
+    return [{name: encoding(name, set_no) for name in columns} for set_no in range(n_sets)]
 
 
-def _fit_scales(frame: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """The mean and population deviation of each column; a constant column keeps its value and divides by 1."""
-    if not columns:
-        return {}
-    moments = frame.selectExpr(*(f"struct(avg(`{c}`), stddev_pop(`{c}`), min(`{c}`), max(`{c}`))" for c in columns))
-    return {
-        name: (mean, deviation) if least != greatest else (float(least or 0), 1.0)
-        for name, (mean, deviation, least, greatest) in zip(columns, moments.first())
-    }
+def _fit_scales(marked: DataFrame, columns: Sequence[str], n_sets: int) -> list[dict[str, Encoding]]:
+    """The mean and population deviation of each column in each set; a constant keeps its value and divides by 1.
+
+    Rows that are in the same sets are summarised together, and each set pools its groups.
+    """
+    moments = "array(count(`{0}`), avg(`{0}`), var_pop(`{0}`), min(`{0}`), max(`{0}`)) AS `{0}`"
+    groups = marked.groupBy("_sets").agg(*map(F.expr, map(moments.format, columns))).collect() if columns else []
+
+    def encoding(name: str, set_no: int) -> Encoding:
+        own = sorted(group[name] for group in groups if group["_sets"][set_no] and group[name][0])
+        sizes, means, variances, least, greatest = np.array(own or [[0.0] * 5]).T
+        if least.min() == greatest.max():
+            return Encoding(name, center=float(least.min()))
+        mean = np.average(means, weights=sizes)
+        return Encoding(name, None, float(mean), math.sqrt(np.average(variances + (means - mean) ** 2, weights=sizes)))
+
+    return [{name: encoding(name, set_no) for name in columns} for set_no in range(n_sets)]
 
 
 def _stored_encoding(row: Mapping) -> Encoding:

@@ -1,7 +1,8 @@
 """The five classifiers that training compares. The earlier one wins a tie."""
 
 from postlens.models.boosting import BoostedTrees
-from postlens.models.mllib import Logistic, RandomForest
+from postlens.models.forest import RandomForest
+from postlens.models.logistic import Logistic
 from postlens.models.model import Learner
 
 LOGISTIC = Logistic(l2_penalty=1.0, max_iterations=1_000)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError, MissingInputError
-from postlens.frames import collect_bounded, require_columns
+from postlens.frames import collect_bounded, require_columns, small_frame
 from postlens.models.classifiers import LinearClassifier, TreeClassifier
 from postlens.models.model import EngagementModel
-from postlens.models.node_tables import nodes_from_trees, trees_from_nodes
+from postlens.models.node_tables import NODE_SCHEMA, nodes_from_trees, trees_from_nodes
 from postlens.models.preprocessor import MAX_FEATURES, Preprocessor
 from postlens.models.training_set import column_means
 from postlens.models.trees import Tree
@@ -45,11 +45,11 @@ def save_model(spark: SparkSession, model: EngagementModel, folder: str, name: s
     save_preprocessor(spark, model.preprocessor, folder)
     classifier = model.classifier
     if isinstance(classifier, LinearClassifier):
-        manifest = {"kind": "linear", **vars(classifier)}
+        nodes, manifest = small_frame(spark, [], NODE_SCHEMA), {"kind": "linear", **vars(classifier)}
     else:
-        nodes = nodes_from_trees(spark, classifier.trees).withColumn("model_name", F.lit(name))
-        write_table(nodes.coalesce(1), folder, NODES_TABLE)
+        nodes = nodes_from_trees(spark, classifier.trees)
         manifest = {"kind": "trees", "in_log_odds": classifier.in_log_odds}
+    write_table(nodes.withColumn("model_name", F.lit(name)).coalesce(1), folder, NODES_TABLE)
     write_json(spark, {"name": name, **manifest}, folder, MANIFEST)
 
 

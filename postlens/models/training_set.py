@@ -1,43 +1,77 @@
-"""Encoded training posts, with the statistics that learners need worked out once and shared between them."""
+"""Training posts with their fitted preprocessor, and the statistics that learners need.
+
+Several sets drawn from one table, such as its folds, get these together. Rows are summarised once, grouped by the
+sets that they belong to, and each set then adds up its groups.
+"""
 
 import math
-from collections.abc import Sequence
-from functools import cached_property
-from threading import Lock
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError
-from postlens.frames import collect_bounded
-from postlens.models.preprocessor import Preprocessor
-from postlens.operators.ranks import column_values, running_totals, value_counts
+from postlens.frames import collect_bounded, constant
+from postlens.models.preprocessor import Encoding, Preprocessor
+from postlens.operators.ranks import running_totals, value_counts
 from postlens.schema import FEATURES, KEY, LABEL
-from postlens.storage import materialise
-
-BINS = 64
 
-MIN_ROWS_PER_TASK = 30_000
-MAX_ROWS_PER_TASK = 2_000_000
+# A bin number must fit a byte.
+MAX_BINS = 255
 
 
+@dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Fits a preprocessor on ``posts``, which have their features added, and holds them encoded.
+    """Posts that have their features added, and the preprocessor fitted on them.
 
-    The encoded posts are checkpointed in even partitions, in an order that does not depend on how they were stored.
+    ``bin_edges(bins)`` gives, for each feature, the largest encoded value of each of at most that many bins.
     """
 
-    def __init__(self, posts: DataFrame, features: Sequence[str] = FEATURES) -> None:
-        self.spark, self.features = posts.sparkSession, tuple(features)
-        classes = (F.count_if(F.col(LABEL) == label) for label in (0, 1))
-        self.n_rows, n_low, self.n_high = posts.agg(F.count("*"), *classes).first()
-        if unlabelled := self.n_rows - n_low - self.n_high:
+    posts: DataFrame
+    preprocessor: Preprocessor
+    n_rows: int
+    n_high: int
+    bin_edges: Callable[[int], list[np.ndarray]]
+
+    @classmethod
+    def of(cls, posts: DataFrame, features: Sequence[str] = FEATURES) -> "TrainingSet":
+        """All of ``posts`` as one set."""
+        return cls.each_of(posts, [F.lit(True)], features)[0]
+
+    @classmethod
+    def each_of(
+        cls, posts: DataFrame, conditions: Sequence[Column], features: Sequence[str] = FEATURES
+    ) -> list["TrainingSet"]:
+        """For each condition, the set of the posts that meet it. The number of passes is that of a single set."""
+        posts = posts.select(KEY, LABEL, *features, F.array(*conditions).alias("_sets"))
+        chosen = [F.col("_sets")[set_no] for set_no in range(len(conditions))]
+        tests = (F.lit(True), F.col(LABEL) == 0, F.col(LABEL) == 1)
+        sizes = posts.agg(*(F.array(*(F.count_if(rows & test) for test in tests)) for rows in chosen)).first()
+        if unlabelled := max(n_rows - n_low - n_high for n_rows, n_low, n_high in sizes):
             raise InvalidInputError(f"{unlabelled:,} training posts have an {LABEL} that is neither 0 nor 1.")
-        self.preprocessor = Preprocessor.fit(posts, features)
-        dealt = posts.select(KEY, LABEL, *features).repartition(partitions_for(self.spark, self.n_rows), KEY)
-        self.encoded = materialise(self.preprocessor.transform(dealt.sortWithinPartitions(KEY)))
-        self._binning = Lock()
+        preprocessors = Preprocessor.fit_each(posts, chosen, features)
+        all_edges = cache(partial(_bin_edges, posts, preprocessors, [size[0] for size in sizes]))
+
+        def edges(set_no: int, bins: int) -> list[np.ndarray]:
+            return all_edges(bins)[set_no]
+
+        return [
+            cls(posts.where(chosen[set_no]), preprocessors[set_no], n_rows, n_high, partial(edges, set_no))
+            for set_no, (n_rows, _, n_high) in enumerate(sizes)
+        ]
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """The feature names, in order."""
+        return self.preprocessor.features
+
+    @property
+    def encoded(self) -> DataFrame:
+        """The key, the label and the encoded features of the posts."""
+        return self.preprocessor.transform(self.posts).drop("_sets")
 
     @property
     def has_both_classes(self) -> bool:
@@ -54,38 +88,55 @@ class TrainingSet:
         """The log-odds of HIGH when nothing is known about a post."""
         return math.log(self.n_high / (self.n_rows - self.n_high))
 
-    @cached_property
-    def means(self) -> tuple[float, ...]:
-        """The mean encoded value of each feature."""
-        return column_means(self.encoded, self.features)
-
-    @property
-    def bin_edges(self) -> list[np.ndarray]:
-        """For each feature, the largest value of each of its at most ``BINS`` bins.
-
-        Bins hold similar numbers of rows, except that a very common value, such as the 0 of a count that most
-        platforms lack, uses up only one bin. The edges are exact, so they are the same on every run.
-        """
-        with self._binning:
-            return self._bin_edges
-
-    @cached_property
-    def _bin_edges(self) -> list[np.ndarray]:
-        counts = value_counts(column_values(self.encoded, self.features), ["feature"], "value")
-        weighted = counts.withColumn("mass", F.least("n", F.lit(math.ceil(self.n_rows / BINS))))
-        ranked = running_totals(weighted, ["feature"], ["value"], {"mass": F.col("mass"), "distinct": F.lit(1)})
-        fills_bin = F.expr(f"(mass_through * {BINS}) div mass_total > ((mass_through - mass) * {BINS}) div mass_total")
-        ends = ranked.where(fills_bin | (F.col("distinct_total") <= BINS)).select("feature", "value")
-        edges = collect_bounded(ends, BINS * len(self.features), "bin edges").to_pandas()
-        return [np.sort(edges.loc[edges["feature"] == name, "value"].to_numpy()) for name in self.features]
-
-
-def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks to fill the cluster, but none so small that launching it costs more than its work."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-
 
 def column_means(frame: DataFrame, columns: Sequence[str]) -> tuple[float, ...]:
     """The mean of each of ``columns``, or 0 without rows."""
     return tuple(mean or 0.0 for mean in frame.agg(*map(F.avg, columns)).first())
+
+
+def _bin_edges(
+    posts: DataFrame, preprocessors: Sequence[Preprocessor], sizes: Sequence[int], bins: int
+) -> list[list[np.ndarray]]:
+    """The bin edges of every set and feature.
+
+    Bins hold similar numbers of rows, except that a very common value, such as the 0 of a count that most
+    platforms lack, uses up only one bin. The edges are exact, so they are the same on every run. Encoding keeps
+    the order of values, so they are counted raw, once for all sets, and only the edges are encoded.
+    """
+    if not 2 <= bins <= MAX_BINS:
+        raise InvalidInputError(f"The number of bins must lie between 2 and {MAX_BINS}.")
+    commons = [_common_encoding(each) for each in zip(*(fitted.encodings for fitted in preprocessors))]
+    membership = sum(F.when(F.col("_sets")[set_no], 1 << set_no).otherwise(0) for set_no in range(len(sizes)))
+    cells = F.posexplode(F.array(*(common.encode() for common in commons))).alias("feature_idx", "value")
+    shared = value_counts(posts.select(membership.alias("membership"), cells), ["membership", "feature_idx"], "value")
+    copies = shared.withColumn("set_no", F.explode(F.sequence(F.lit(0), F.lit(len(sizes) - 1))))
+    group = ["set_no", "feature_idx"]
+    counts = value_counts(copies.where(F.getbit("membership", "set_no") == 1), group, "value", F.col("n"))
+
+    bin_size = constant([math.ceil(size / bins) for size in sizes], "array<bigint>")[F.col("set_no")]
+    weighted = counts.withColumn("mass", F.least("n", bin_size))
+    ranked = running_totals(weighted, group, ["value"], {"mass": F.col("mass"), "distinct": F.lit(1)})
+    fills_bin = F.expr(f"(mass_through * {bins}) div mass_total > ((mass_through - mass) * {bins}) div mass_total")
+    ends = ranked.where(fills_bin | (F.col("distinct_total") <= bins)).select(*group, "value")
+    found = collect_bounded(ends, bins * len(commons) * len(sizes), "bin edges").sort_by("value")
+    set_nos, indices, values = (column.to_numpy() for column in found.columns)
+    return [
+        [
+            _recode(values[(set_nos == set_no) & (indices == index)], common, own)
+            for index, (common, own) in enumerate(zip(commons, fitted.encodings))
+        ]
+        for set_no, fitted in enumerate(preprocessors)
+    ]
+
+
+def _common_encoding(encodings: Sequence[Encoding]) -> Encoding:
+    """An encoding of one feature that serves all sets: a number stays as it is, and every category has a code."""
+    if encodings[0].categories is None:
+        return Encoding(encodings[0].feature)
+    return Encoding(encodings[0].feature, tuple(sorted({name for one in encodings for name in one.categories})))
+
+
+def _recode(values: np.ndarray, common: Encoding, own: Encoding) -> np.ndarray:
+    if own.categories is None:
+        return (values - own.center) / own.spread
+    return np.array([own.categories.index(common.categories[int(code)]) for code in values], np.float64)

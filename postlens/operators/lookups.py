@@ -1,6 +1,7 @@
 """Join one row of statistics per group back onto the group's rows, however skewed the groups are."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +25,15 @@ class GroupStats:
         self._max_broadcast_rows = max_broadcast_rows or MAX_BROADCAST_ROWS
         self.n_groups, self._n_rows = self._table.agg(F.count("*"), F.sum("_group_size")).first()
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Give each row the columns of its group. Null keys match; rows without a group are left out."""
+    def attach(self, rows: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """Give each row the columns of its group. Null keys match. Only a left join keeps rows without a group."""
         same_group = [F.col(name).eqNullSafe(F.col(key)) for name, key in self._keys.items()]
         if self.n_groups <= self._max_broadcast_rows:
-            joined = rows.join(F.broadcast(self._table), same_group)
+            joined = rows.join(F.broadcast(self._table), same_group, how)
         else:
             is_hot = F.col("_group_size") > self._n_rows / self._max_broadcast_rows
             hot = F.broadcast(self._table.where(is_hot))
-            others = rows.join(hot, same_group, "left_anti").join(self._table.where(~is_hot), same_group)
+            others = rows.join(hot, same_group, "left_anti").join(self._table.where(~is_hot), same_group, how)
             joined = rows.join(hot, same_group).unionByName(others)
         return joined.drop(*self._keys.values(), "_group_size")
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.errors import TooLargeError
 from postlens.models.drafts import draft_features
-from postlens.models.preprocessor import Preprocessor, category_coverage, describe, fill_gaps, fit_fill_values
-from postlens.models.store import load_preprocessor, save_preprocessor
+from postlens.models.encoding_tables import encode_with_table, fit_encoding_table, with_fill_values
+from postlens.models.preprocessor import Preprocessor, category_coverage, fill_gaps, fit_fill_values
+from postlens.models.store import load_preprocessor
 from postlens.operators import sampling
 from postlens.operators.features import feature_table
 from postlens.operators.profiles import class_profile
@@ -12,7 +14,7 @@ from postlens.operators.requests import valid_drafts
 from postlens.plans.drafts import validate_requests
 from postlens.schema import FEATURES, KEY, LABEL, STORED_FEATURES
 from postlens.sources.tables import read_table
-from postlens.storage import scratch_path
+from postlens.storage import scratch_path, write_table
 
 SAMPLE_SIZE = 3_000
 
@@ -56,14 +58,24 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes, fill values and scales fitted on the whole archive, as saved."""
-    preprocessor = Preprocessor.fit(engineer_features(spark, data_dir), impute=True)
-    return describe(save_preprocessor(spark, preprocessor, scratch_path(spark, "preprocessor")))
+    posts = engineer_features(spark, data_dir)
+    fitted = with_fill_values(fit_encoding_table(posts), posts)
+    saved = write_table(fitted, scratch_path(spark, "preprocessor"), "encodings")
+    return saved.select("feature", "code", "category", "is_mode", "median_value", "center", "spread")
 
 
 def preprocess_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test posts, encoded with statistics of the training posts alone."""
+    """Training and test posts, encoded with statistics of the training posts alone.
+
+    Categories that are too many for one expression are joined instead, with the same result.
+    """
     posts = sampling.assign_split(engineer_features(spark, data_dir))
-    return Preprocessor.fit(sampling.training_part(posts)).transform(posts).select(KEY, LABEL, "split", *FEATURES)
+    training = sampling.training_part(posts)
+    try:
+        encoded = Preprocessor.fit(training).transform(posts)
+    except TooLargeError:
+        encoded = encode_with_table(posts, fit_encoding_table(training))
+    return encoded.select(KEY, LABEL, "split", *FEATURES)
 
 
 def encode_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,19 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
 from postlens.errors import InvalidInputError
-from postlens.models import gradient_sums, training_set
+from postlens.models import blocks, forest, gradient_sums
 from postlens.models.boosting import BoostedTrees
 from postlens.models.diagnostics import linear_weights
-from postlens.models.mllib import Logistic, RandomForest
+from postlens.models.forest import RandomForest
+from postlens.models.gini import ROOT, Grower, as_cells
+from postlens.models.logistic import Logistic
 from postlens.models.model import fit_each, fit_model
-from postlens.models.training_set import BINS, TrainingSet
+from postlens.models.training_set import TrainingSet
 from postlens.models.trees import LEAF, find_leaves, sum_of_leaves
 from postlens.operators.features import feature_table
 from postlens.schema import FEATURES, LABEL
@@ -30,7 +32,7 @@ def posts(spark):
 
 @pytest.fixture(scope="module")
 def training(posts):
-    return TrainingSet(posts)
+    return TrainingSet.of(posts)
 
 
 @pytest.fixture(scope="module")
@@ -73,11 +75,27 @@ def best_first_leaves(columns, edges, gradient, weight, settings):
     return [leaf[0] for leaf in leaves]
 
 
-def test_bin_edges_keep_rare_values_and_end_at_the_maximum(training):
-    for values, edges in zip(matrix(training.encoded)[0], training.bin_edges):
+def mllib_auc(estimator, training, unseen):
+    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
+    scores = estimator.fit(assemble(training.encoded)).transform(assemble(unseen))
+    return rank_auc(*zip(*scores.select(LABEL, vector_to_array("probability")[1]).collect()))
+
+
+@pytest.mark.parametrize("bins", [64, 255])
+def test_bin_edges_keep_rare_values_and_end_at_the_maximum(training, bins):
+    for values, edges in zip(matrix(training.encoded)[0], training.bin_edges(bins)):
         distinct = np.unique(values)
-        assert len(edges) <= BINS and edges[-1] == distinct[-1] and set(edges) <= set(distinct)
-        assert len(edges) == len(distinct) or len(edges) > BINS * 0.9
+        assert len(edges) <= bins and edges[-1] == distinct[-1] and set(edges) <= set(distinct)
+        assert len(edges) == len(distinct) or len(edges) > bins * 0.9
+
+
+def test_sets_prepared_together_equal_sets_prepared_alone(posts):
+    conditions = [posts.platform != "tiktok", posts.post_id % 3 > 0]
+    for together, condition in zip(TrainingSet.each_of(posts, conditions), conditions):
+        alone = TrainingSet.of(posts.where(condition))
+        assert (together.n_rows, together.n_high) == (alone.n_rows, alone.n_high)
+        assert np.allclose(matrix(together.encoded)[0], matrix(alone.encoded)[0], rtol=0, atol=1e-12)
+        assert all(map(np.allclose, together.bin_edges(20), alone.bin_edges(20)))
 
 
 def test_without_overlap_boosting_is_textbook_best_first_boosting(training):
@@ -87,7 +105,7 @@ def test_without_overlap_boosting_is_textbook_best_first_boosting(training):
     margins = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
     for _ in range(settings.trees):
         gradient, weight = derivatives(margins, labels)
-        for rows in best_first_leaves(columns, training.bin_edges, gradient, weight, settings):
+        for rows in best_first_leaves(columns, training.bin_edges(settings.bins), gradient, weight, settings):
             margins[rows] -= 0.1 * gradient[rows].sum() / (weight[rows].sum() + 1)
     assert np.allclose(sum_of_leaves(fitted.trees, columns), margins, rtol=0, atol=1e-4)
 
@@ -112,10 +130,8 @@ def test_overlapping_trees_predict_as_well_as_sequential_ones_and_as_mllib(train
         rank_auc(labels, sum_of_leaves(replace(settings, overlap=overlap).fit([training])[0].trees, columns))
         for overlap in (True, False)
     )
-    assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform
-    mllib = GBTClassifier(labelCol=LABEL, maxIter=30, maxDepth=3, seed=1).fit(assemble(training.encoded))
-    scores = mllib.transform(assemble(unseen)).select(LABEL, vector_to_array("probability")[1]).collect()
-    assert overlapping > max(sequential, rank_auc(*zip(*scores))) - 0.005
+    mllib = mllib_auc(GBTClassifier(labelCol=LABEL, maxIter=30, maxDepth=3, seed=1), training, unseen)
+    assert overlapping > max(sequential, mllib) - 0.005
 
 
 def test_each_tree_sees_its_share_of_rows_and_features(training):
@@ -126,7 +142,7 @@ def test_each_tree_sees_its_share_of_rows_and_features(training):
     stump = fitted.trees[0]._replace(feature=np.array([LEAF]), left=np.array([0]))
     requests = [gradient_sums.Request(stump, np.array([0]), [0], *draw) for draw in [(1, 1), (0.8, 77), (0.8, 12_345)]]
     binned = gradient_sums.BinnedPosts([training], seed=0)
-    everything, one, other = (by_leaf[1, 0] for by_leaf, _ in binned.gradient_sums([requests])[0])
+    everything, one, other = (by_leaf[0].imag for by_leaf, _ in binned.gradient_sums([requests])[0])
     binned.release()
     assert one != other and [one / everything, other / everything] == pytest.approx([0.8, 0.8], abs=0.03)
 
@@ -134,9 +150,9 @@ def test_each_tree_sees_its_share_of_rows_and_features(training):
 def test_boosting_depends_neither_on_partitioning_nor_on_what_is_fitted_beside_it(posts, training, monkeypatch):
     settings = replace(SMALL, row_share=0.8, feature_share=0.8)
     [alone] = settings.fit([training])
-    monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 300)
-    monkeypatch.setattr(gradient_sums, "MAX_FAN_IN", 4)
-    _, beside = settings.fit([TrainingSet(posts.where("post_id < 40")), TrainingSet(posts)])
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 300)
+    monkeypatch.setattr(blocks, "MAX_FAN_IN", 4)
+    _, beside = settings.fit([TrainingSet.of(posts.where("post_id < 40")), TrainingSet.of(posts)])
     assert_same_trees(alone, beside)
 
 
@@ -156,7 +172,7 @@ def test_boosting_survives_the_loss_of_its_cached_blocks(spark, training, monkey
 @pytest.mark.parametrize("rows", ["true", "post_type = 'Video' AND has_media = 1", "post_id < 12"])
 def test_logistic_weights_reach_the_minimum_that_newtons_method_finds(posts, rows):
     """The second case has constant and identical columns, the third fewer posts than features."""
-    columns, labels = matrix(TrainingSet(posts.where(rows)).encoded)
+    columns, labels = matrix(TrainingSet.of(posts.where(rows)).encoded)
     design, penalty = np.vstack([columns, np.ones(len(labels))]), np.diag([1.0] * 20 + [0.0])
 
     def objective(weights):
@@ -173,15 +189,58 @@ def test_logistic_weights_reach_the_minimum_that_newtons_method_finds(posts, row
 
 
 def test_a_forest_keeps_its_limits_and_averages_leaf_shares(training, unseen):
-    [forest] = RandomForest(trees=11, max_depth=6, min_leaf_rows=4).fit([training])
+    [fitted] = RandomForest(trees=11, max_depth=6, min_leaf_rows=4).fit([training])
     columns, labels = matrix(unseen)
-    p_high = sum_of_leaves(forest.trees, columns)
-    assert len({tree.value.tobytes() for tree in forest.trees}) == 11
-    assert all(len(tree.left) < 2**7 and tree.cover.min() >= 4 for tree in forest.trees)
+    p_high = sum_of_leaves(fitted.trees, columns)
+    assert len({tree.value.tobytes() for tree in fitted.trees}) == 11
+    assert all(len(tree.left) < 2**7 and tree.cover.min() >= 4 for tree in fitted.trees)
     assert 0 <= p_high.min() and p_high.max() <= 1 and abs(p_high.mean() - labels.mean()) < 0.03
     assert rank_auc(labels, p_high) > rank_auc(labels, columns[FEATURES.index("total_views")])
 
 
+def test_a_forest_predicts_as_well_as_mllib(training, unseen):
+    columns, labels = matrix(unseen)
+    [fitted] = RandomForest(trees=60, max_depth=6).fit([training])
+    mllib = RandomForestClassifier(labelCol=LABEL, numTrees=60, maxDepth=6, minInstancesPerNode=4, seed=1)
+    assert rank_auc(labels, sum_of_leaves(fitted.trees, columns)) > mllib_auc(mllib, training, unseen) - 0.005
+
+
+def test_every_node_takes_the_purest_split_among_its_own_features():
+    random, n_bins = np.random.default_rng(0), np.array([2, 30, 1, 9, 255, 4])
+    bins, lots = random.integers(n_bins, size=(900, 6)).T, random.integers(2**32, size=900).astype(np.uint32)
+    labels = (random.random(900) < bins[1] / 30).astype(np.uint8)
+    grower = Grower(12_345_677, n_bins, max_depth=7, min_leaf_rows=4)
+    nodes = {number: rest for number, *rest in grower.grow(ROOT, as_cells(bins, labels), lots).tolist()}
+
+    def impurity(*sides):
+        return sum(side @ labels * (1 - side @ labels / side.sum()) for side in sides)
+
+    def check(number, draws):
+        feature, last_left_bin, n_low, n_high = nodes[number]
+        assert (n_low + n_high, n_high) == (draws.sum(), draws @ labels)
+        [own] = grower._features(np.array([number]))
+        lefts = (draws * (bins[tested] <= last) for tested in own for last in range(n_bins[tested]))
+        allowed = [left for left in lefts if number < 2**7 and 4 <= left.sum() <= draws.sum() - 4]
+        left = draws * (bins[feature] <= last_left_bin)
+        sides = [draws] if feature == LEAF else [left, draws - left]
+        assert impurity(*sides) == pytest.approx(min([impurity(draws), *(impurity(a, draws - a) for a in allowed)]))
+        return 1 if feature == LEAF else 1 + sum(map(check, (2 * number, 2 * number + 1), sides))
+
+    draws = grower.draws(lots).astype(np.int64)
+    assert check(ROOT, draws) == len(nodes) > 60 and [draws.mean(), draws.var()] == pytest.approx([1, 1], abs=0.15)
+
+
+@pytest.mark.parametrize("subtree_rows", [forest.MAX_SUBTREE_ROWS, 700, 0])
+def test_a_forest_is_the_same_however_its_work_is_dealt(posts, training, monkeypatch, subtree_rows):
+    settings = RandomForest(trees=5, max_depth=4)
+    [alone] = settings.fit([training])
+    monkeypatch.setattr(type(posts.sparkSession.sparkContext), "defaultParallelism", 3)
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(forest, "MAX_SUBTREE_ROWS", subtree_rows)
+    _, beside = settings.fit([TrainingSet.of(posts.where("post_id < 40")), training])
+    assert_same_trees(alone, beside)
+
+
 @pytest.mark.parametrize("learner", [Logistic(), RandomForest(trees=2), replace(SMALL, trees=3)])
 def test_posts_that_differ_in_nothing_but_their_class(spark, learner):
     twins = feature_table(random_posts(spark, 1)).drop("post_id", LABEL)
@@ -196,7 +255,7 @@ def test_a_forest_on_two_posts_copes_with_empty_bootstrap_samples(posts):
 
 
 def test_without_both_classes_the_model_gives_the_share_of_high(posts):
-    sets = [TrainingSet(posts.where(rows)) for rows in ("engagement_class = 0", "engagement_class = 1", "false")]
+    sets = [TrainingSet.of(posts.where(rows)) for rows in ("engagement_class = 0", "engagement_class = 1", "false")]
     scores = [model.score(posts).select("p_high", "prediction").distinct().collect() for model in fit_each(sets, SMALL)]
     assert scores == [[(0.0, 0)], [(1.0, 1)], [(0.5, 0)]]
     assert linear_weights(posts.where("engagement_class = 1"), Logistic()).count() == 0
@@ -204,4 +263,4 @@ def test_without_both_classes_the_model_gives_the_share_of_high(posts):
 
 def test_posts_without_a_proper_class_are_refused(posts):
     with pytest.raises(InvalidInputError, match="neither 0 nor 1"):
-        TrainingSet(posts.replace(1, 2, LABEL))
+        TrainingSet.of(posts.replace(1, 2, LABEL))

@@ -11,6 +11,7 @@ from postlens.functions.posts import hour_bin, log_count
 from postlens.models import preprocessor
 from postlens.models.preprocessor import Preprocessor, fit_fill_values
 from postlens.models.store import load_preprocessor, save_preprocessor
+from postlens.operators import lookups
 from postlens.operators.features import feature_table
 from postlens.plans import features
 from postlens.schema import CATEGORY_FEATURES, NUMBER_FEATURES
@@ -57,6 +58,15 @@ def test_too_many_categories_fail_clearly(spark, monkeypatch):
         Preprocessor.fit(small_frame(spark, TRAINING, SCHEMA), ["kind"])
 
 
+def test_above_the_category_limit_tables_give_the_same_rows(spark, tiny_data, monkeypatch):
+    queries = features.fit_preprocessor, features.preprocess_train_test
+    expected = [rows_of(query(spark, tiny_data)) for query in queries]
+    monkeypatch.setattr(preprocessor, "MAX_CATEGORIES", 1)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 3)
+    for query, rows in zip(queries, expected):
+        assert_rows(query(spark, tiny_data), rows)
+
+
 def test_the_design_matrix_follows_from_the_training_rows_alone(spark, small_data):
     design = features.preprocess_train_test(spark, small_data).toPandas().set_index("post_id")
     raw = features.engineer_features(spark, small_data).toPandas().set_index("post_id").loc[design.index]
