@@ -10,7 +10,7 @@ from postlens.operators.profiles import defaulted_cells
 from postlens.schema import KEY
 from postlens.sources.archive import unpack_archive, with_archived_names
 from postlens.sources.csv_exports import file_report, read_checked_records, read_records, skipped_files
-from postlens.sources.folders import scan_files
+from postlens.sources.folders import list_files, read_files
 from postlens.sources.layouts import LAYOUTS, SOURCES
 from postlens.sources.tables import read_exports, read_table
 from postlens.storage import scratch_path
@@ -31,8 +31,7 @@ def export_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the five export folders that give no records, empty and stray ones included, with the reason."""
-    files = with_archived_names(scan_files(spark, unpacked_exports(spark, data_dir)))
-    return skipped_files(file_report(files.select("file_id", "source_name", "file_name", "file_bytes")))
+    return skipped_files(file_report(_unpacked_files(spark, data_dir, *SOURCES)))
 
 
 def read_facebook_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +103,6 @@ def _file_records(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return read_records(_unpacked_files(spark, data_dir, source), source).drop("source_name", "file_name")
 
 
-def _unpacked_files(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return with_archived_names(scan_files(spark, unpacked_exports(spark, data_dir, [source]), [source]))
+def _unpacked_files(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+    root, archive = unpacked_exports(spark, data_dir, sources), read_table(spark, data_dir, "export_files")
+    return read_files(with_archived_names(list_files(spark, root, sources), archive), root)

@@ -19,8 +19,10 @@ from postlens.streaming.backfill import append_to, backfill
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts of all usable export files, picked up as the files land in their folders."""
     landing, output = _folders(spark)
-    start = partial(ingest.start_file_ingest, spark, landing, output, identify=with_archived_names)
-    backfill(read_table(spark, data_dir, "export_files"), "exported_at", partial(unpack_archive, root=landing), start)
+    files = read_table(spark, data_dir, "export_files")
+    identify = partial(with_archived_names, archive=files)
+    start = partial(ingest.start_file_ingest, spark, landing, output, identify=identify)
+    backfill(files, "exported_at", partial(unpack_archive, root=landing), start)
     return ingest.read_ingested_posts(spark, output).select("file_id", "source_name", *POST_TYPES, SCORE)
 
 

@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Exports come as many small files; by default each would be listed by a task of its own.
+    # A stream's batch may hold many small files; by default each would be listed by a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # These two halve the fixed cost of a boosting pass and of building a wide projection.
     "spark.python.unix.domain.socket.enabled": "true",

@@ -11,40 +11,43 @@ from pyspark.sql import functions as F
 
 from postlens.frames import require_columns
 from postlens.sources.layouts import SOURCES
-from postlens.storage import locate_in_task, make_folder, qualified_path
+from postlens.storage import TaskFolder, make_folder
+
+NAME_TAIL = 100
 
 
 def unpack_archive(archive: DataFrame, root: str) -> int:
     """Write the files of the five sources below ``root``, from the executors, and return how many there were.
 
-    File 7 named "old/a b.csv" becomes "7~old/~a+b.csv". So the id travels with the file, and no name can be
-    hidden from Spark or lead out of its folder. Each file appears whole, and a retried task only rewrites it.
+    Files are stored by id: file 7 named "old/a b.csv" becomes "nested/7~old%2Fa+b.csv". Of its name, only what decides
+    whether it is read is sure to stay: its end, and that it lay in a subfolder. So no name can be too long or lead out
+    of its folder. Each file appears whole, and a retried task only rewrites it.
     """
     require_columns(archive, ["file_id", "source_name", "file_name", "file_bytes"], "export archive")
     spark = archive.sparkSession
     make_folder(spark, root)
-    safe_name = F.replace(F.url_encode("file_name"), F.lit("%2F"), F.lit("/~"))
+    subfolder = F.when(F.col("file_name").contains("/"), "nested/").otherwise("")
+    tail = F.right(F.url_encode("file_name"), F.lit(NAME_TAIL))
     files = archive.where(F.col("source_name").isin(*SOURCES)).select(
-        F.format_string("%s/%d~%s", "source_name", "file_id", safe_name).alias("path"), "file_bytes"
+        F.format_string("%s/%s%d~%s", "source_name", subfolder, "file_id", tail).alias("path"), "file_bytes"
     )
-    return files.mapInArrow(partial(_write_files, qualified_path(spark, root)), "path string").count()
+    return files.mapInArrow(partial(_write_files, TaskFolder.at(spark, root)), "path string").count()
 
 
-def with_archived_names(files: DataFrame) -> DataFrame:
-    """Give unpacked files their ``file_id`` and original ``file_name`` back."""
-    parts = F.split("file_name", "~", 2)
-    original = F.url_decode(F.replace(parts[1], F.lit("/~"), F.lit("/")))
-    return files.withColumns({"file_id": parts[0].cast("bigint"), "file_name": original})
+def with_archived_names(listing: DataFrame, archive: DataFrame) -> DataFrame:
+    """Give a listing of unpacked files their ``file_id`` and their original ``file_name`` back."""
+    file_id = F.regexp_extract("file_name", r"(-?\d+)~", 1).try_cast("bigint")
+    named = listing.withColumn("file_id", file_id).drop("file_name").join(archive["file_id", "file_name"], "file_id")
+    return named.select("file_id", *listing.columns)
 
 
-def _write_files(root_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = locate_in_task(root_path)
+def _write_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = folder.open()
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["file_bytes"]):
-            folder = dirname(f"{root}/{path}")
-            hidden = f"{folder}/.{uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(hidden) as stream:
+            unfinished = f"{root}/{uuid4().hex}.part"
+            file_system.create_dir(dirname(f"{root}/{path}"))
+            with file_system.open_output_stream(unfinished) as stream:
                 stream.write(content.as_buffer())
-            file_system.move(hidden, f"{root}/{path}")
+            file_system.move(unfinished, f"{root}/{path}")
         yield batch.select(["path"])

@@ -3,6 +3,9 @@
 Spark's CSV source cannot do this. It binds all files of a scan to one column order, silently mends unclosed
 quotes and bad bytes, and judges records, not files. So files are read as bytes and taken apart with three
 regular expressions. That is one scan in the JVM without a shuffle, and the files spread over the cluster.
+
+The table has ``source_name``, ``file_name`` and ``file_bytes``. A file may come as several rows, each with the header
+and some records, and an optional ``fault`` says why a row could not be fetched. Other columns identify the file.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,12 +18,16 @@ from pyspark.sql import functions as F
 from postlens.errors import MissingInputError
 from postlens.frames import constant
 from postlens.functions.cells import null_if_missing
+from postlens.operators.lookups import broadcast_if_small
 from postlens.sources.csv_grammar import QUOTED, field_pattern, line_pattern, lines_pattern
 from postlens.sources.layouts import LAYOUTS, SOURCES, Field, Layout
-from postlens.storage import scratch_path, write_table
+from postlens.storage import materialise, scratch_path, write_table
 
 READ, IGNORED, MALFORMED, MISSING_COLUMN = "read", "ignored", "malformed", "missing_column"
+UNREADABLE, OVERSIZED_RECORD = "unreadable", "oversized_record"
 
+# A file has the first of these that any of its rows has.
+_STATUSES = (IGNORED, UNREADABLE, MALFORMED, OVERSIZED_RECORD, MISSING_COLUMN, READ)
 _TEXTS = "array<string>"
 _VERDICT = ("status", "n_records", "missing_columns")
 
@@ -37,11 +44,13 @@ def file_report(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``status``, ``n_records`` and ``missing_columns``. The first status that applies:
 
     - "ignored": an unknown source, a subfolder, or a name without the source's suffix.
+    - "unreadable": the file is gone or may not be opened.
     - "malformed": no header, invalid bytes, an unclosed quote, or a record with more fields than the header.
+    - "oversized_record": a record, or a quote that stays open, is too long for a task to hold.
     - "missing_column": a required header is absent.
     - "read": short records, blank lines and extra or reordered columns are no faults.
     """
-    return _per_file(_inspect(files), _identity(files))
+    return _per_file(_inspect(files), _identity(files)).drop("n_parsed")
 
 
 def read_records(files: DataFrame, source: str) -> DataFrame:
@@ -49,32 +58,43 @@ def read_records(files: DataFrame, source: str) -> DataFrame:
 
     Cells stay as written, but for their quotes. Missing cells, and those that a short record lacks, are null.
     """
-    records = _records(files.where(F.col("source_name") == source), F.posexplode, with_free_text=True)
-    return records.select(*_identity(files), *_named_cells(LAYOUTS[source].fields))
+    return stage_exports(files.where(F.col("source_name") == source), with_free_text=True).records[source]
 
 
 def read_checked_records(files: DataFrame, source: str, output: str) -> DataFrame:
     """``read_records``, after writing a ``file_report`` to ``output`` and failing if no file is usable."""
-    require_usable_files(write_table(file_report(files), output, "file_report"), [source])
-    return read_records(files, source)
-
-
-def stage_exports(files: DataFrame) -> StagedExports:
-    """Parse the files of all sources once into the shared folder, leaving out the free text that no job reads."""
-    spark, identity = files.sparkSession, _identity(files)
-    records = _records(files, F.posexplode_outer, with_free_text=False)
-    path = scratch_path(spark, "records")
-    records.write.parquet(path)
-    staged = spark.read.schema(records.schema).parquet(path)
-    record_no = F.col("record_no")
-    filled = staged.where(record_no.isNotNull())
-    return StagedExports(
-        report=_per_file(staged.where(record_no.isNull() | (record_no == 0)), identity),
-        records={
-            source: filled.where(F.col("source_name") == source).select(*identity, *_named_cells(layout.used))
-            for source, layout in LAYOUTS.items()
-        },
-    )
+    staged = stage_exports(files, with_free_text=True)
+    require_usable_files(write_table(staged.report, output, "file_report"), [source])
+    return staged.records[source]
+
+
+def stage_exports(files: DataFrame, with_free_text: bool = False, folder: str | None = None) -> StagedExports:
+    """Parse the files of all sources once, by default into the shared folder and without their free text.
+
+    A fault may show only in a file's last row, so the records of its earlier rows are taken out afterwards.
+    """
+    identity, record_no = _identity(files), F.col("record_no")
+    folder = folder or scratch_path(files.sparkSession, "exports")
+    staged = write_table(_records(files, with_free_text), folder, "records")
+    verdicts = materialise(_per_file(staged.where(record_no.isNull() | (record_no == 0)), identity))
+
+    file = F.struct(*identity).alias("_file")
+    spoilt = verdicts.where((F.col("status") != READ) & (F.col("n_parsed") > 0)).select(file)
+    usable = staged.where(record_no.isNotNull())
+    if not spoilt.isEmpty():
+        usable = usable.select("*", file).join(broadcast_if_small(spoilt), "_file", "left_anti")
+
+    def records(source: str) -> DataFrame:
+        fields = LAYOUTS[source].fields if with_free_text else LAYOUTS[source].used
+        return usable.where(F.col("source_name") == source).select(*identity, *_named_cells(fields))
+
+    return StagedExports(verdicts.drop("n_parsed"), {source: records(source) for source in SOURCES})
+
+
+def is_wanted() -> Column:
+    """Whether a file lies directly in a source's folder and has that source's suffix."""
+    name = F.col("file_name")
+    return F.coalesce(name.endswith(_per_source(lambda layout: layout.suffix)) & ~name.contains("/"), F.lit(False))
 
 
 def skipped_files(report: DataFrame) -> DataFrame:
@@ -91,13 +111,16 @@ def require_usable_files(report: DataFrame, sources: Sequence[str] = SOURCES) ->
 
 
 def _identity(files: DataFrame) -> list[str]:
-    return [name for name in files.columns if name != "file_bytes"]
+    return [name for name in files.columns if name not in ("file_bytes", "fault")]
 
 
 def _per_file(verdicts: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The pieces of a large file all get the same verdict, so only their records need adding up."""
-    files = verdicts.groupBy(*identity, "status", "missing_columns").agg(F.sum("n_records").alias("n_records"))
-    return files.select(*identity, *_VERDICT)
+    """One verdict for all rows of a file, and ``n_parsed``, the records in those rows that were sound."""
+    place = F.array_position(constant(_STATUSES, _TEXTS), F.col("status"))
+    worst = F.min_by(F.struct("status", "missing_columns"), place).alias("worst")
+    files = verdicts.groupBy(*identity).agg(worst, F.sum("n_records").alias("n_parsed"))
+    n_records = F.when(F.col("worst.status") == READ, F.col("n_parsed")).otherwise(0).alias("n_records")
+    return files.select(*identity, "worst.status", n_records, "worst.missing_columns", "n_parsed")
 
 
 def _per_source(setting: Callable[[Layout], object], dtype: str = "string") -> Column:
@@ -137,11 +160,12 @@ def _decode(content: Column) -> Column:
 
 def _inspect(files: DataFrame) -> DataFrame:
     """Add the verdict on each file, its ``_lines`` and the names in its ``_header``."""
-    name, text, header, status = F.col("file_name"), F.col("_text"), F.col("_header"), F.col("status")
-    is_wanted = F.coalesce(name.endswith(_per_source(lambda layout: layout.suffix)), F.lit(False)) & ~name.contains("/")
+    text, header, status = F.col("_text"), F.col("_header"), F.col("status")
+    fault = F.col("fault") if "fault" in files.columns else F.lit(None)
     absent = F.array_except(_per_source(lambda layout: [field.header for field in layout.required], _TEXTS), header)
     verdict = (
-        F.when(~is_wanted, IGNORED)
+        F.when(~is_wanted(), IGNORED)
+        .when(fault.isNotNull(), fault)
         .when(header.isNull() | ~_is_well_formed(text, F.size(header)), MALFORMED)
         .when(F.size(absent) > 0, MISSING_COLUMN)
         .otherwise(READ)
@@ -151,7 +175,7 @@ def _inspect(files: DataFrame) -> DataFrame:
         "missing_columns": F.when(status == MISSING_COLUMN, F.array_join(absent, ",")),
     }
     return (
-        files.withColumn("_text", F.when(is_wanted, _decode(F.col("file_bytes"))))
+        files.withColumn("_text", F.when(is_wanted(), _decode(F.col("file_bytes"))))
         .withColumn("_lines", _split_lines(text))
         .withColumn("_header", F.transform(_split_fields(F.get("_lines", 0)), _unquote))
         .withColumn("status", verdict)
@@ -159,7 +183,7 @@ def _inspect(files: DataFrame) -> DataFrame:
     )
 
 
-def _records(files: DataFrame, explode: Callable[[Column], Column], with_free_text: bool) -> DataFrame:
+def _records(files: DataFrame, with_free_text: bool) -> DataFrame:
     """One row per record, with its ``record_no`` and the fields of its source as ``cell_0``, ``cell_1`` and so on."""
     file_columns = [*_identity(files), *_VERDICT, "places"]
     headers = _per_source(lambda layout: [f.header for f in (layout.fields if with_free_text else layout.used)], _TEXTS)
@@ -168,7 +192,7 @@ def _records(files: DataFrame, explode: Callable[[Column], Column], with_free_te
     return (
         _inspect(files)
         .withColumn("places", places)
-        .select(*file_columns, explode(lines).alias("record_no", "_line"))
+        .select(*file_columns, F.posexplode_outer(lines).alias("record_no", "_line"))
         .withColumn("_fields", _split_fields(F.col("_line")))
         .select(*file_columns, "record_no", *_numbered_cells())
     )

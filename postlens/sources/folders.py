@@ -1,97 +1,124 @@
-"""Export folders as a table of files, with the columns ``source_name``, ``file_name`` and ``file_bytes``.
+"""Export folders as a table of files. The root has one folder per source.
 
-The root has one folder per source, and ``file_name`` is the path inside that folder. A large CSV file comes as
-several rows, each a valid file with the header and some of the records.
+Spark's own file sources pass over empty files and names that begin with "_" or ".", and fail on a name with a colon.
+An export must be read or reported whatever it is called, so tasks list and read the folders through Arrow.
+Every file takes the same path, whatever its size.
 """
 
-from collections.abc import Sequence
-from urllib.parse import quote, unquote, urlsplit
+import math
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.frames import small_frame
-from postlens.sources.large_files import cut_into_pieces
-from postlens.sources.layouts import SOURCES
-from postlens.storage import exists, qualified_path, require_path
+from postlens.sources.csv_exports import OVERSIZED_RECORD, UNREADABLE, is_wanted
+from postlens.sources.csv_grammar import line_pattern, lines_pattern
+from postlens.sources.layouts import LAYOUTS, SOURCES, Layout
+from postlens.storage import TaskFolder, materialise, require_path
 
-# By default a stream passes over files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
-
-LARGE_FILE_BYTES = 16 * 2**20
 PIECE_BYTES = 2 * 2**20
+TASK_BYTES = 128 * 2**20
+FILES_PER_TASK = 1_000
+# A task must hold a whole record. A file with a longer one is reported as such.
+MAX_RECORD_BYTES = 256 * 2**20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def scan_files(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """Every file in the folders of ``sources``. Only CSV files are opened; the others come with no bytes."""
-    listed = _load(spark, root, sources)
-    found = listed.where(_is_csv())
-    files = _whole_files(found, root).unionByName(_unopened(listed, root))
-    return files.unionByName(_large_files(found, root)) if found.where(_is_large()).count() else files
-
-
-def stream_files(spark: SparkSession, root: str, max_files_per_batch: int) -> DataFrame:
-    """The non-empty CSV files below ``root`` as they appear. None is too old to be picked up."""
-    arrivals = spark.readStream.load(
-        require_path(spark, root, "export folder"),
-        "binaryFile",
-        _BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-        maxFilesPerTrigger=max_files_per_batch,
-        maxFileAge=ANY_FILE_AGE,
-    )
-    return _whole_files(arrivals, root).unionByName(_large_files(arrivals, root))
-
-
-def unopened_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files that ``stream_files`` leaves out, because they are empty or no CSV."""
-    return _unopened(_load(spark, root, SOURCES), root)
-
-
-def _load(spark: SparkSession, root: str, sources: Sequence[str]) -> DataFrame:
-    require_path(spark, root, "export folder")
-    folders = [f"{root}/{source}" for source in sources if exists(spark, f"{root}/{source}")]
-    return spark.read.load(folders, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
-
+LISTING_SCHEMA = "source_name string, file_name string, path string, size bigint"
 
-def _unopened(listed: DataFrame, root: str) -> DataFrame:
-    """Spark's scans pass over empty files, so only its listing knows of them."""
-    spark = listed.sparkSession
-    prefix = urlsplit(quote(qualified_path(spark, root), safe=":/@")).path.rstrip("/") + "/"
-    paths = (unquote(urlsplit(uri).path).removeprefix(unquote(prefix)) for uri in listed.inputFiles())
-    listing = small_frame(spark, ((path,) for path in paths), "relative string")
-    opened = listed.where(_is_csv()).select(_relative_path(spark, root).alias("relative"))
-    return _as_files(listing.join(opened, "relative", "left_anti"), F.col("relative"), F.lit(b"").alias("file_bytes"))
+_ENTRY = pa.schema({"path": pa.string(), "size": pa.int64()})
 
 
-def _is_csv() -> Column:
-    """Filters on ``_metadata`` are applied to the listing, before any file is opened."""
-    return F.col("_metadata.file_name").endswith(".csv")
-
-
-def _is_large() -> Column:
-    return F.col("_metadata.file_size") > LARGE_FILE_BYTES
-
-
-def _whole_files(found: DataFrame, root: str) -> DataFrame:
-    content = F.col("content").alias("file_bytes")
-    return _as_files(found.where(~_is_large()), _relative_path(found.sparkSession, root), content)
-
-
-def _large_files(found: DataFrame, root: str) -> DataFrame:
-    paths = _as_files(found.where(_is_large()), _relative_path(found.sparkSession, root), F.col("path"))
-    return cut_into_pieces(paths, PIECE_BYTES)
-
-
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    return F.substr("path", F.lit(len(qualified_path(spark, root).rstrip("/")) + 2))
-
-
-def _as_files(frame: DataFrame, relative_path: Column, content: Column) -> DataFrame:
-    """A file that lies in the root itself has no source."""
-    parts = F.split(relative_path, "/", 2)
-    source, name = (F.try_element_at(parts, F.lit(from_end)) for from_end in (-2, -1))
-    return frame.select(source.alias("source_name"), name.alias("file_name"), content)
+def scan_files(spark: SparkSession, root: str, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """``read_files`` for every file in the folders of ``sources``."""
+    return read_files(list_files(spark, root, sources), root)
+
+
+def list_files(spark: SparkSession, root: str, sources: Sequence[str] | None = None) -> DataFrame:
+    """Every file below ``root``, or in the folders of ``sources``, with its ``path`` from there and its ``size``.
+
+    ``file_name`` is the path inside the source's folder. A file that lies in the root itself has no ``source_name``.
+    One task lists the root, and the folders in it are dealt over the cluster.
+    """
+    folder = TaskFolder.at(spark, require_path(spark, root, "export folder"))
+    start = spark.range(1, numPartitions=1).selectExpr("'' AS path", "bigint(NULL) AS size")
+    top = start.mapInArrow(partial(_expand, folder, False), start.schema)
+    if sources is not None:
+        top = top.where(F.col("path").isin(*sources))
+    files = top.repartition(len(SOURCES)).mapInArrow(partial(_expand, folder, True), start.schema)
+    source, name = (F.try_element_at(F.split("path", "/", 2), F.lit(from_end)) for from_end in (-2, -1))
+    return files.where(F.col("size").isNotNull()).select(source.alias("source_name"), name.alias("file_name"), "*")
+
+
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """Replace each listed file's ``path`` and ``size`` by ``file_bytes`` and a ``fault``, which is usually null.
+
+    A file comes as one row for about every ``PIECE_BYTES``, each with the header and some whole records. A file that
+    its name rules out is not opened and comes without bytes.
+    """
+    spark, listing = listing.sparkSession, materialise(listing)
+    n_files, n_bytes, largest = listing.agg(F.count("*"), F.sum("size"), F.max("size")).na.fill(0).first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / TASK_BYTES + n_files / FILES_PER_TASK))
+    result = listing.drop("path", "size").withColumns({"file_bytes": F.lit(b""), "fault": F.lit(None).cast("string")})
+    dealt = listing.withColumn("is_wanted", is_wanted()).repartition(n_tasks, "path")
+    pieces = dealt.mapInArrow(partial(_read, TaskFolder.at(spark, root)), result.schema)
+    # Parsing costs far more than reading, so the pieces of a file that outweighs a task are passed around.
+    return pieces.repartition(n_tasks) if largest > TASK_BYTES else pieces
+
+
+def _expand(folder: TaskFolder, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder, which is an entry without a size, by what it holds."""
+    file_system, root = folder.open()
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
+            found = file_system.get_file_info(FileSelector(f"{root}/{path}".rstrip("/"), True, recursive))
+            paths = [info.path.removeprefix(f"{root}/") for info in found]
+            sizes = [None if info.type == FileType.Directory else info.size or 0 for info in found]
+            yield pa.record_batch([paths, sizes], _ENTRY).cast(batch.schema)
+
+
+def _read(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = folder.open()
+
+    def contents(file: dict) -> Iterator[tuple[bytes, str | None]]:
+        if not file["is_wanted"]:
+            yield b"", None
+            return
+        # Any other error may pass, so it fails the task and Spark tries again.
+        try:
+            stream = file_system.open_input_stream(f"{root}/{file['path']}", compression=None)
+        except (FileNotFoundError, PermissionError):
+            yield b"", UNREADABLE
+            return
+        with stream:
+            yield from _pieces(stream, LAYOUTS[file["source_name"]])
+
+    for batch in batches:
+        identity = batch.drop_columns(["path", "size", "is_wanted"])
+        for at, file in enumerate(batch.to_pylist()):
+            for content, fault in contents(file):
+                piece = identity[at : at + 1].append_column("file_bytes", pa.array([content]))
+                yield piece.append_column("fault", pa.array([fault], pa.string()))
+
+
+def _pieces(stream: pa.NativeFile, layout: Layout) -> Iterator[tuple[bytes, str | None]]:
+    """Cut a file, as it is read, at line ends that lie outside quotes. Judging the pieces is left to the parser."""
+    byte_order_mark = r"(?:\xef\xbb\xbf)?+" if layout.encoding == "UTF-8" else ""
+    first_line = re.compile(rf"{byte_order_mark}[\r\n]*+{line_pattern(layout)}[\r\n]".encode())
+    whole_lines = re.compile(lines_pattern(layout, "").encode())
+    header, pending = b"", stream.read(PIECE_BYTES)
+    while more := stream.read(PIECE_BYTES):
+        if not header and (found := first_line.match(pending)):
+            header, pending = found[0], pending[found.end() :]
+        if header and (end := whole_lines.match(pending).end()):
+            yield header + pending[:end], None
+            pending = pending[end:]
+        if len(pending) > MAX_RECORD_BYTES:
+            yield b"", OVERSIZED_RECORD
+            return
+        # Reading as much again as is left over keeps a long record from being searched once for every piece.
+        pending += more + stream.read(len(pending))
+    yield header + pending, None

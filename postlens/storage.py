@@ -1,18 +1,22 @@
 """Shared storage: checkpoints, scratch folders, output tables and small documents."""
 
 import json
+import os
 import tempfile
 import uuid
+from dataclasses import dataclass
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, HadoopFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.errors import MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HADOOP = "spark.hadoop."
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
@@ -100,9 +104,31 @@ def read_json(spark: SparkSession, folder: str, name: str) -> Any:
         stream.close()
 
 
-def locate_in_task(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and location for a ``qualified_path``, since a Python task cannot reach Hadoop's."""
-    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+@dataclass(frozen=True)
+class TaskFolder:
+    """A folder in the form that a Python task needs, since it cannot call its executor's Hadoop client."""
+
+    uri: str
+    hadoop_settings: dict[str, str]
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "TaskFolder":
+        """The folder at ``path``, with the session's ``spark.hadoop`` settings, which may hold its credentials."""
+        settings = spark.sparkContext.getConf().getAll()
+        hadoop = {key.removeprefix(_HADOOP): value for key, value in settings if key.startswith(_HADOOP)}
+        return cls(quote(qualified_path(spark, path), safe=":/@"), hadoop)
+
+    def open(self) -> tuple[FileSystem, str]:
+        """Arrow's file system and the folder's location in it.
+
+        Where Hadoop is installed, Arrow goes through its client library and so reaches what Spark does. Elsewhere it
+        uses its own connectors for local files, S3, Google Cloud Storage and Azure.
+        """
+        scheme, authority, path, *_ = urlsplit(self.uri)
+        if scheme != "file" and "HADOOP_HOME" in os.environ:
+            settings = {**self.hadoop_settings, "fs.defaultFS": f"{scheme}://{authority}"}
+            return HadoopFileSystem("default", 0, extra_conf=settings), unquote(path)
+        return FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -1,5 +1,7 @@
 """Answer draft requests as they arrive, and monitor that traffic by the hour."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from postlens.models.drafts import confidence, draft_features, respond
 from postlens.models.model import EngagementModel
 from postlens.operators.requests import REQUEST_SCHEMA, rejected_requests, valid_drafts, validate_once
 from postlens.streaming.runner import CATCH_UP, Pace, read_landing, start
-from postlens.streaming.tables import read_appended, read_upserted, write_batch
+from postlens.streaming.tables import read_appended, read_upserted, upsert_batch, write_batch
 
 HOUR_KEYS = ("received_on", "received_hour")
 
@@ -61,7 +63,7 @@ def start_traffic_monitor(
 ) -> StreamingQuery:
     """Upsert the hours that each batch touches, so that late requests correct their own hour."""
     hours = hourly_traffic(read_landing(spark, landing, REQUEST_SCHEMA, pace), model)
-    return start(hours, lambda changed, batch_id: write_batch(changed, f"{output}/traffic", batch_id), output, pace)
+    return start(hours, partial(upsert_batch, f"{output}/traffic", HOUR_KEYS), output, pace)
 
 
 def read_traffic(spark: SparkSession, output: str) -> DataFrame:

@@ -1,15 +1,22 @@
-"""Pick up export files as they land and append their posts to one common table."""
+"""Pick up export files as they land and append their posts to one common table.
 
+Finding files and reading them are kept apart. New files are announced in the table ``arrivals``, and the stream reads
+that table. So a batch opens only its own files, and every file is seen, however it is named and even if it is empty.
+"""
+
+import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.operators.adapters import combine
-from postlens.sources.csv_exports import file_report, skipped_files, stage_exports
-from postlens.sources.folders import stream_files, unopened_files
-from postlens.storage import write_table
-from postlens.streaming.runner import CATCH_UP, Pace, start
+from postlens.sources.csv_exports import skipped_files, stage_exports
+from postlens.sources.folders import LISTING_SCHEMA, list_files, read_files
+from postlens.storage import exists, materialise
+from postlens.streaming.runner import CATCH_UP, Pace, read_landing, start
 from postlens.streaming.tables import read_appended, write_batch
 
 
@@ -18,21 +25,43 @@ def start_file_ingest(
     export_root: str,
     output: str,
     pace: Pace = CATCH_UP,
-    identify: Callable[[DataFrame], DataFrame] = lambda files: files,
+    identify: Callable[[DataFrame], DataFrame] = lambda listing: listing,
 ) -> StreamingQuery:
     """Append the posts of each usable file below ``export_root``, once, and record why others were skipped.
 
-    ``identify`` may add columns to the table of files, such as an id; every post carries those of its file.
+    The folder is searched at the start and, if the stream keeps running, whenever it has nothing left to do.
+    ``identify`` may add columns to the listing of files, such as an id; every post carries those of its file.
     """
+    arrivals = f"{output}/arrivals"
 
-    def ingest(files: DataFrame, batch_id: int) -> None:
-        staged = stage_exports(files)
-        origin = [name for name in files.columns if name not in ("source_name", "file_bytes")]
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        listing = batch.where(F.col("path").isNotNull())
+        if batch_id and listing.isEmpty():
+            announce_new_files(spark, export_root, arrivals, pace.max_files_per_batch)
+            return
+        files = read_files(identify(listing), export_root)
+        staged = stage_exports(files, folder=f"{output}/staging")
+        origin = [name for name in files.columns if name not in ("source_name", "file_bytes", "fault")]
         write_batch(combine(staged.records, origin), f"{output}/posts", batch_id)
         write_batch(skipped_files(staged.report), f"{output}/skipped_files", batch_id)
-        write_table(identify(unopened_files(spark, export_root)), output, "unopened_files")
 
-    return start(identify(stream_files(spark, export_root, pace.max_files_per_batch)), ingest, output, pace)
+    announce_new_files(spark, export_root, arrivals, pace.max_files_per_batch)
+    stream = read_landing(spark, arrivals, LISTING_SCHEMA, replace(pace, max_files_per_batch=1))
+    if pace.interval:
+        # A clock's empty rows start a batch even when no file is waiting.
+        stream = stream.unionByName(spark.readStream.format("rate").load().select(), allowMissingColumns=True)
+    return start(stream, ingest, output, pace)
+
+
+def announce_new_files(spark: SparkSession, export_root: str, arrivals: str, files_per_part: int) -> None:
+    """Append the files that the table ``arrivals`` lacks, in Parquet parts that each make one batch."""
+    listing, is_first = list_files(spark, export_root), not exists(spark, arrivals)
+    if not is_first:
+        listing = listing.join(spark.read.schema(LISTING_SCHEMA).parquet(arrivals), "path", "left_anti")
+    new = materialise(listing)
+    # Even without files there is a first part, so that a first batch creates the tables.
+    if n_parts := max(math.ceil(new.count() / files_per_part), int(is_first)):
+        new.repartition(n_parts).write.option("maxRecordsPerFile", files_per_part).parquet(arrivals, mode="append")
 
 
 def read_ingested_posts(spark: SparkSession, output: str) -> DataFrame:
@@ -42,5 +71,4 @@ def read_ingested_posts(spark: SparkSession, output: str) -> DataFrame:
 
 def read_skipped_files(spark: SparkSession, output: str) -> DataFrame:
     """Every file that has given no posts, with the reason."""
-    opened = read_appended(spark, f"{output}/skipped_files")
-    return opened.unionByName(skipped_files(file_report(spark.read.parquet(f"{output}/unopened_files"))))
+    return read_appended(spark, f"{output}/skipped_files")

@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.scores import predicted_class
+from postlens.operators.lookups import broadcast_if_small
 from postlens.operators.metrics import CONFUSION_CELLS, f1
 from postlens.operators.score_log import SCORE_LOG_SCHEMA, usable_scores, with_true_class
 from postlens.schema import KEY, LABEL
 from postlens.streaming.runner import CATCH_UP, Pace, read_landing, start
-from postlens.streaming.tables import read_upserted, write_batch
+from postlens.streaming.tables import read_batch, read_upserted, upsert_batch
 
 METRIC_KEYS = ("model_name", "platform")
 
 
 def start_metrics_monitor(landing: str, posts: DataFrame, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """After each batch, add its counts to those that stood before it. ``posts`` gives the true classes."""
+    """After each batch, add its counts to the totals of the one before. ``posts`` gives the true classes."""
     spark, table = posts.sparkSession, f"{output}/metrics"
 
     def update(scores: DataFrame, batch_id: int) -> None:
         counts = _confusion_counts(scores, posts)
         if batch_id:
-            counts = counts.unionByName(read_upserted(spark, table, METRIC_KEYS, before_batch=batch_id).drop("f1"))
+            counts = counts.unionByName(read_batch(spark, table, batch_id - 1).drop("f1"))
         totals = counts.groupBy(*METRIC_KEYS).agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
-        write_batch(totals.withColumn("f1", f1()), table, batch_id)
+        upsert_batch(table, METRIC_KEYS, totals.withColumn("f1", f1()), batch_id)
 
     return start(usable_scores(read_landing(spark, landing, SCORE_LOG_SCHEMA, pace), "test"), update, output, pace)
 
@@ -34,8 +35,13 @@ def read_metrics(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _confusion_counts(scores: DataFrame, posts: DataFrame) -> DataFrame:
-    """Scores are counted per post before the join, since Spark does not split skewed joins in a stateful stream."""
-    per_post = scores.groupBy("model_name", KEY, predicted_class(F.col("p_high")).alias("prediction")).count()
+    """Only the posts in the batch's range of ids are read, and unless the batch is large they are not shuffled.
+
+    Scores are counted per post before the join, since Spark does not split skewed joins in a stateful stream.
+    """
+    counted = scores.groupBy("model_name", KEY, predicted_class(F.col("p_high")).alias("prediction")).count()
+    per_post = broadcast_if_small(counted)
+    posts = posts.where(F.col(KEY).between(*per_post.agg(F.min(KEY), F.max(KEY)).first()))
     cells = (
         F.when((F.col(LABEL) == actual) & (F.col("prediction") == predicted), F.col("count")).otherwise(0).alias(cell)
         for cell, (actual, predicted) in CONFUSION_CELLS.items()

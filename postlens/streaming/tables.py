@@ -1,8 +1,8 @@
 """Parquet tables that streams add to exactly once.
 
 Each batch has a partition of its own, so a batch that is run again replaces what it wrote before. An upsert
-writes only the rows that changed, and readers take the newest row of each key. A batch thus costs what it
-holds, not what the table holds.
+writes only the rows that changed, and readers take the newest row of each key. Now and then the whole table is
+written as a snapshot, so that readers need only that and the batches since, however old the stream is.
 """
 
 from collections.abc import Sequence
@@ -11,26 +11,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.sources.tables import read_parquet
+from postlens.storage import read_json, write_json
+
+BATCHES_PER_SNAPSHOT = 100
+
+_PROGRESS = "_progress.json"
 
 
 def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Append or upsert the rows of one batch."""
-    rows.write.parquet(f"{table}/batch_id={batch_id}", mode="overwrite")
+    """Write the rows of one batch."""
+    rows.write.parquet(_partition(table, batch_id), mode="overwrite")
+
+
+def read_batch(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """The rows that one batch wrote."""
+    return _read(spark, _partition(table, batch_id))
 
 
 def read_appended(spark: SparkSession, table: str) -> DataFrame:
     """The rows of all batches."""
-    return _read_batches(spark, table).drop("batch_id")
+    return _read(spark, table).drop("batch_id")
+
+
+def upsert_batch(table: str, keys: Sequence[str], rows: DataFrame, batch_id: int) -> None:
+    """Write the rows that one batch changed, and a snapshot if one is due."""
+    spark = rows.sparkSession
+    write_batch(rows, table, batch_id)
+    if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+        write_batch(_as_of(spark, table, keys, batch_id), f"{table}_snapshots", batch_id)
+    write_json(spark, batch_id, table, _PROGRESS)
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str], before_batch: int | None = None) -> DataFrame:
-    """The newest row of each key, now or as it stood before a batch."""
-    rows = _read_batches(spark, table)
-    if before_batch is not None:
-        rows = rows.where(F.col("batch_id") < before_batch)
+def read_upserted(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key. While the note of the last batch is being rewritten, all batches are read."""
+    last_batch = read_json(spark, table, _PROGRESS)
+    return _newest(_read(spark, table), keys) if last_batch is None else _as_of(spark, table, keys, last_batch)
+
+
+def _as_of(spark: SparkSession, table: str, keys: Sequence[str], batch_id: int) -> DataFrame:
+    first = batch_id - batch_id % BATCHES_PER_SNAPSHOT
+    rows = spark.read.option("basePath", table).parquet(*(_partition(table, at) for at in range(first, batch_id + 1)))
+    if first:
+        snapshot = read_batch(spark, f"{table}_snapshots", first - 1)
+        rows = rows.unionByName(snapshot.withColumn("batch_id", F.lit(first - 1)))
+    return _newest(rows, keys)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [name for name in rows.columns if name not in (*keys, "batch_id")]
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest")).select(*keys, "newest.*")
 
 
-def _read_batches(spark: SparkSession, table: str) -> DataFrame:
-    return read_parquet(spark, table, "table written by a stream")
+def _partition(table: str, batch_id: int) -> str:
+    return f"{table}/batch_id={batch_id}"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, path, "table written by a stream")

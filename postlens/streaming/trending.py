@@ -1,5 +1,7 @@
 """Keep each trending video's latest engagement and class up to date as daily lists arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postlens.operators.adapters import adapt
 from postlens.schema import KEY, LABEL, SCORE
 from postlens.streaming.runner import CATCH_UP, Pace, read_landing, start
-from postlens.streaming.tables import read_upserted, write_batch
+from postlens.streaming.tables import read_upserted, upsert_batch
 
 LISTING_SCHEMA = (
     "post_id bigint, fetched_at timestamp_ntz, publish_time string, tags string, like_count string, "
@@ -40,7 +42,7 @@ def start_trending_labels(
 ) -> StreamingQuery:
     """Upsert the videos that each batch of listings mentions."""
     videos = latest_engagement(read_landing(spark, landing, LISTING_SCHEMA, pace), threshold)
-    return start(videos, lambda changed, batch_id: write_batch(changed, f"{output}/videos", batch_id), output, pace)
+    return start(videos, partial(upsert_batch, f"{output}/videos", [KEY]), output, pace)
 
 
 def read_videos(spark: SparkSession, output: str) -> DataFrame:

@@ -21,9 +21,8 @@ from postlens.schema import LABELLED_POST_TYPES
 from postlens.sources import folders
 from postlens.sources.archive import unpack_archive, with_archived_names
 from postlens.sources.csv_exports import file_report, read_checked_records, read_records, stage_exports
-from postlens.sources.folders import scan_files
+from postlens.sources.folders import list_files, read_files, scan_files
 from postlens.sources.layouts import LAYOUTS
-from postlens.streaming.ingest import read_ingested_posts, start_file_ingest
 from tests.support import assert_rows, rows_of, write_files
 
 FILES_SCHEMA = "file_id bigint, source_name string, file_name string, file_bytes binary"
@@ -86,7 +85,7 @@ def random_file(rng, file_id):
 def odd_files():
     good = TRENDING_HEADER + b"2025-01-01,a|b,1,2,3\n"
     names = ["US_Videos.csv", "old/videos.csv", "../videos.csv", "/videos.csv", "a.json", "videos.csv.bak", ""]
-    names += ["_videos.csv", ".videos.csv", "a b+%41:é~[1]*videos.csv", "a.csv.gz"]
+    names += ["_videos.csv", ".videos.csv", "a b+%41:é~[1]*videos.csv", "a.csv.gz", "動" * 100 + "videos.csv"]
     special = [("trending", name, good) for name in names] + [
         ("trending", "empty_videos.csv", b""),
         ("trending", "blank_videos.csv", b"\r\n\n"),
@@ -117,17 +116,16 @@ def test_records_of_odd_files(spark, odd_files, source):
     assert_rows(read_records(small_frame(spark, odd_files, FILES_SCHEMA), source), expected_records(odd_files, source))
 
 
-@pytest.mark.parametrize("large_file_bytes", [folders.LARGE_FILE_BYTES, 2], ids=["whole", "in_pieces"])
-def test_odd_files_survive_unpacking_and_staging(spark, odd_files, tmp_path, monkeypatch, large_file_bytes):
-    monkeypatch.setattr(folders, "LARGE_FILE_BYTES", large_file_bytes)
-    monkeypatch.setattr(folders, "PIECE_BYTES", 30)
+@pytest.mark.parametrize("piece_bytes", [folders.PIECE_BYTES, 30], ids=["whole", "in_pieces"])
+def test_odd_files_survive_unpacking_and_staging(spark, odd_files, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(folders, "PIECE_BYTES", piece_bytes)
+    archive = small_frame(spark, odd_files, FILES_SCHEMA)
     root = tmp_path / "export root é"
-    assert unpack_archive(small_frame(spark, odd_files, FILES_SCHEMA), str(root)) == len(odd_files)
+    assert unpack_archive(archive, str(root)) == len(odd_files)
     assert {path.name for path in root.iterdir()} == set(LAYOUTS)
     unpacked = sorted(path.read_bytes() for path in root.rglob("*") if path.is_file())
     assert unpacked == sorted(file[3] for file in odd_files)
-    files = with_archived_names(scan_files(spark, str(root)))
-    staged = stage_exports(files.select("file_id", "source_name", "file_name", "file_bytes"))
+    staged = stage_exports(read_files(with_archived_names(list_files(spark, str(root)), archive), str(root)))
     assert_rows(staged.report, expected_report(odd_files))
     for source, records in staged.records.items():
         assert_rows(records, [record[:-1] for record in expected_records(odd_files, source)])
@@ -159,15 +157,33 @@ def test_jobs_over_the_archive(spark, small_data, archived_files):
     assert_rows(ingested, rows_of(posts.select(ingested.columns)))
 
 
-def test_large_and_stray_files_are_never_loaded_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "LARGE_FILE_BYTES", 100)
-    strict = spark.newSession()
-    strict.conf.set("spark.sql.sources.binaryFile.maxLength", "100")
-    content = TRENDING_HEADER + b",,1,2,3\n" * 50
-    root = write_files(tmp_path / "in", {"trending/videos.csv": content, "trending/videos.bak": content})
-    assert read_records(scan_files(strict, root), "trending").count() == 50
-    start_file_ingest(strict, root, str(tmp_path / "out")).awaitTermination()
-    assert read_ingested_posts(strict, str(tmp_path / "out")).count() == 50
+def test_every_file_in_a_folder_is_read_or_reported_in_pieces_of_bounded_size(spark, tmp_path, monkeypatch):
+    for limit, size in {"PIECE_BYTES": 1_000, "MAX_RECORD_BYTES": 3_000, "TASK_BYTES": 30_000}.items():
+        monkeypatch.setattr(folders, limit, size)
+    one, many = TRENDING_HEADER + b",,1,2,3\n", b",,1,2,3\n" * 5_000
+    files = {
+        **dict.fromkeys(["_videos.csv", ".videos.csv", "2025-03-01T10:00 videos.csv"], (one, "read", 1)),
+        "large_videos.csv": (one + many, "read", 5_001),
+        "empty_videos.csv": (b"", "malformed", 0),
+        "bad_start_videos.csv": (one + b",,,,,,\n" + many, "malformed", 0),
+        "bad_end_videos.csv": (one + many + b",,,,,,\n", "malformed", 0),
+        "open_quote_videos.csv": (one + b'"' + many, "oversized_record", 0),
+        "videos.bak": (one + many, "ignored", 0),
+    }
+    contents = {f"trending/{name}": content for name, (content, *_) in files.items()}
+    for source, layout in list(LAYOUTS.items())[:-1]:
+        contents[f"{source}/_a.csv"] = layout.separator.join(field.header for field in layout.fields).encode()
+    root = write_files(tmp_path / "in", contents)
+
+    assert normalise_files(spark, root, str(tmp_path / "out")).posts.count() == 5_004
+    report = spark.read.parquet(str(tmp_path / "out" / "file_report")).where("source_name = 'trending'")
+    assert_rows(report["file_name", "status", "n_records"], [(name, *rest) for name, (_, *rest) in files.items()])
+    assert scan_files(spark, root).selectExpr("max(length(file_bytes))").first()[0] < 2_000
+
+
+def test_a_file_that_is_gone_when_it_is_opened_is_reported(spark, tmp_path):
+    listing = small_frame(spark, [("tiktok", "a.csv", "tiktok/a.csv", 9)], folders.LISTING_SCHEMA)
+    assert_rows(file_report(read_files(listing, str(tmp_path))), [("tiktok", "a.csv", "unreadable", 0, None)])
 
 
 def test_folder_without_a_usable_file_fails_after_reporting(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched, and across stops and replayed batches."""
 
+import queue
 from datetime import date, datetime
 from functools import partial
 
@@ -11,7 +12,7 @@ from postlens.models.drafts import respond
 from postlens.models.store import DRAFT_MODEL, load_model
 from postlens.operators.requests import REQUEST_SCHEMA, valid_drafts, validate_once
 from postlens.operators.score_log import SCORE_LOG_SCHEMA
-from postlens.streaming import drafts, ingest, runner, scores, trending
+from postlens.streaming import drafts, ingest, runner, scores, tables, trending
 from postlens.streaming.runner import Pace
 from tests.support import assert_rows, draft, rows_of, write_files
 
@@ -116,20 +117,49 @@ def test_each_logged_score_is_counted_once(spark, folders, run_with_a_crash):
     assert_rows(scores.read_metrics(spark, output), [("m", "a", 2, 1, 1, 0, 2 / 3), ("m", "unknown", 0, 0, 0, 1, 0.0)])
 
 
-def test_each_file_is_ingested_once_and_bad_ones_are_recorded(spark, tmp_path, folders, run_with_a_crash, monkeypatch):
-    monkeypatch.setattr("postlens.sources.folders.LARGE_FILE_BYTES", 55)
+def test_each_file_is_ingested_once_and_bad_ones_are_recorded(spark, tmp_path, folders, run_with_a_crash):
     # Made-up export files, some of them broken on purpose.
     header = b"publishedAt,likes,comment_count,view_count\n"
     deliveries = [
         {"youtube/a.csv": header + b",1,0,5\n,1,0,5\n"},
-        {"youtube/b.csv": header + b",0,0,5\n", "youtube/cut.csv": header + b',7,0,"5'},
+        {"youtube/_b.csv": header + b",0,0,5\n", "youtube/cut.csv": header + b',7,0,"5'},
         {"youtube/empty.csv": b"", "youtube/notes.txt": b"x", "tiktok/c.csv": header, "stray.csv": header},
+        {"youtube/alone.CSV": header},
     ]
     landing, output = folders
     start = partial(ingest.start_file_ingest, spark, landing, output)
     run_with_a_crash(ingest, start, partial(write_files, tmp_path / "landing"), deliveries)
     posts = ingest.read_ingested_posts(spark, output)
-    assert_rows(posts.select("file_name", "engagement_score"), [("a.csv", 1), ("a.csv", 1), ("b.csv", 0)])
+    assert_rows(posts.select("file_name", "engagement_score"), [("a.csv", 1), ("a.csv", 1), ("_b.csv", 0)])
     skipped = {"cut.csv": "malformed", "empty.csv": "malformed", "notes.txt": "ignored", "c.csv": "missing_column"}
     reasons = ingest.read_skipped_files(spark, output).select("file_name", "status")
-    assert_rows(reasons, [*skipped.items(), ("stray.csv", "ignored")])
+    assert_rows(reasons, [*skipped.items(), ("stray.csv", "ignored"), ("alone.CSV", "ignored")])
+
+
+def test_a_running_ingest_finds_new_files_and_opens_only_those(spark, tmp_path, folders, monkeypatch):
+    (landing, output), opened, read_files = folders, queue.Queue(), ingest.read_files
+
+    def note_and_read(listing, root):
+        opened.put([file.file_name for file in listing.collect()])
+        return read_files(listing, root)
+
+    monkeypatch.setattr(ingest, "read_files", note_and_read)
+    write_files(tmp_path / "landing", {"youtube/a.csv": b""})
+    query = ingest.start_file_ingest(spark, landing, output, Pace(interval="1 second"))
+    try:
+        assert opened.get(timeout=120) == ["a.csv"]
+        write_files(tmp_path / "landing", {"youtube/b.csv": b""})
+        assert opened.get(timeout=120) == ["b.csv"]
+    finally:
+        query.stop()
+
+
+def test_readers_of_an_old_table_need_only_its_last_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 3)
+    table = str(tmp_path / "table")
+    for batch_id in range(8):
+        tables.upsert_batch(table, ["key"], small_frame(spark, [(batch_id % 7, batch_id)], "key int, n int"), batch_id)
+    current = tables.read_upserted(spark, table, ["key"])
+    assert_rows(current, [(0, 7), *((key, key) for key in range(1, 7))])
+    read = {"/".join(path.split("/")[-3:-1]) for path in current.inputFiles()}
+    assert read == {"table_snapshots/batch_id=5", "table/batch_id=6", "table/batch_id=7"}
