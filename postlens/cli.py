@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from postlens.errors import PostlensError
+from postlens.jobs.drift import report_drift
 from postlens.jobs.end_to_end import STAGES, EndToEndRun
-from postlens.jobs.explain import explain_model
+from postlens.jobs.explain import chart_dependence, explain_model
 from postlens.jobs.normalise import normalise_files, normalise_tables
 from postlens.jobs.relabel import LabelledTable
 from postlens.jobs.report import report_logged_run
@@ -36,6 +37,7 @@ OPTIONS = {
     "score-log": {"help": "Parquet table of logged scores"},
     "landing": {"help": "folder in which new Parquet files arrive"},
     "model": {"help": "folder of a saved model"},
+    "features": {"nargs": "+", "metavar": "FEATURE[:PARTNER]", "help": "what to chart; a missing partner is found"},
     "load-name": {"help": "name of this load; a load is merged only once"},
     "threshold": {"type": float, "help": "lowest engagement score that counts as HIGH"},
     "output": {"help": "folder for the job's tables and documents"},
@@ -80,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     add("train-drafts", _train_drafts, "posts", "learner")
     add("report", _report, "score-log", "posts")
     add("explain", _explain, "posts", "model", "model-name", "sample-size")
+    add("dependence", _dependence, "posts", "model", "model-name", "features")
+    add("drift", _drift, "posts", "tables", "requests")
     add("score", _score, "requests", "model")
     add("run", _run, "exports", "stage", "learner")
     add("stream-files", _stream_files, "exports", *pace)
@@ -127,6 +131,18 @@ def _explain(spark: SparkSession, args: Arguments) -> None:
     explain_model(read_labelled_posts(spark, args.posts), args.model, args.output, args.model_name, args.sample_size)
 
 
+def _dependence(spark: SparkSession, args: Arguments) -> None:
+    """Publish how chosen features move a saved model's predictions."""
+    requests = {name: partner or None for name, _, partner in (request.partition(":") for request in args.features)}
+    chart_dependence(read_labelled_posts(spark, args.posts), args.model, requests, args.output, args.model_name)
+
+
+def _drift(spark: SparkSession, args: Arguments) -> None:
+    """Report how far exports and drafts lie from the training posts."""
+    requests = read_parquet(spark, args.requests, "request table")
+    report_drift(read_labelled_posts(spark, args.posts), read_exports(spark, args.tables), requests, args.output)
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Answer a batch of draft requests."""
     score_drafts(read_parquet(spark, args.requests, "request table"), args.model, args.output)

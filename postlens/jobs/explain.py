@@ -1,6 +1,7 @@
 """Attribute every post's prediction to its features and publish what the attributions show."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,12 @@ from postlens.models.store import FULL_MODEL, load_model
 from postlens.operators import attributions
 from postlens.operators.features import feature_table
 from postlens.operators.sampling import draw_sample, is_first_of_class
-from postlens.storage import materialise, write_json, write_table
+from postlens.storage import materialise, stash, write_json, write_table
 
 log = logging.getLogger(__name__)
 
 IMPORTANCE_JSON = "feature_importance.json"
+UNKNOWN_FEATURES_JSON = "unknown_features.json"
 LOGGED_FEATURES = 5
 
 
@@ -36,7 +38,7 @@ def explain_model(
     model = load_model(spark, model_folder, model_name)
     if sample_size is not None:
         posts = materialise(draw_sample(posts, sample_size))
-    explained = materialise(explain_posts(posts, model))
+    explained = stash(explain_posts(posts, model), "explained")
     ranking = publish_importance(attributions.importance(explained), output)
     charted = {name: partner for name, partner in attributions.DEPENDENCE_PARTNERS.items() if name in model.features}
     charts = {
@@ -50,6 +52,33 @@ def explain_model(
     return ranking
 
 
+def chart_dependence(
+    posts: DataFrame, model_folder: str, requests: Mapping[str, str | None], output: str, model_name: str = FULL_MODEL
+) -> DataFrame:
+    """Write and return the ``dependence_points`` of the features that ``requests`` names, each with its partner.
+
+    Where the partner is None or no feature of the model, the one that interacts most takes its place, and
+    ``is_automatic`` says so. A requested name that is no feature is logged, listed in ``unknown_features.json`` and
+    gives no points.
+    """
+    spark = posts.sparkSession
+    model = load_model(spark, model_folder, model_name)
+    unknown = [name for name in requests if name not in model.features]
+    write_json(spark, unknown, output, UNKNOWN_FEATURES_JSON)
+    for name in unknown:
+        log.warning("The model has no feature named '%s'.", name)
+
+    explained = stash(explain_posts(posts, model), "explained")
+    partners = {name: partner for name, partner in requests.items() if name not in unknown}
+    automatic = [name for name, partner in partners.items() if partner not in model.features]
+    partners |= attributions.strongest_partners(explained, automatic)
+    # Without any known feature, a stand-in gives the empty table its columns.
+    points = attributions.dependence(explained, partners or {model.features[0]: model.features[0]})
+    is_automatic = F.col("feature").isin(automatic).alias("is_automatic")
+    marked = points.where(F.lit(bool(partners))).select(*points.columns[:3], is_automatic, *points.columns[3:])
+    return write_table(marked, output, "dependence_points")
+
+
 def publish_importance(importance: DataFrame, output: str) -> DataFrame:
     """Write the one row per feature as a table, and as a JSON object in feature order; log the leaders."""
     ranking = write_table(importance, output, "feature_importance")

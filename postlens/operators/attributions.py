@@ -14,7 +14,7 @@ from postlens.frames import stacked, text_at
 from postlens.functions.scores import rounded_key, total
 from postlens.operators.lookups import attach_group_stats
 from postlens.operators.ranks import exact_quantiles, rank_features, running_totals
-from postlens.schema import KEY, LABEL, NUMBER_FEATURES
+from postlens.schema import CATEGORY_FEATURES, KEY, LABEL, NUMBER_FEATURES
 from postlens.storage import materialise
 
 TOP_FEATURES = 15
@@ -64,14 +64,17 @@ def strongest_first(features: tuple[str, ...]) -> Column:
 def importance(explained: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: ``n_posts``, ``mean_abs_shap``, its ``std_error``, ``mean_shap`` and the rank."""
     features = explained_features(explained)
-    values = explained.select(*by, F.posexplode(F.array(*map(shap, features))).alias("feature_idx", "shap_value"))
-    size = F.abs("shap_value")
-    means = values.groupBy(*by, "feature_idx").agg(
+    figures = "named_struct('size', avg(abs(`{0}`)), 'spread', stddev_pop(abs(`{0}`)), 'mean', avg(`{0}`))"
+    each = F.expr(f"array({', '.join(figures.format(f'shap_{name}') for name in features)})")
+    groups = explained.groupBy(*by).agg(F.count("*").alias("n_posts"), each.alias("each")).where("n_posts > 0")
+    means = groups.select("*", F.posexplode("each").alias("feature_idx", "one")).select(
+        *by,
+        "feature_idx",
         text_at(features, F.col("feature_idx")).alias("feature"),
-        F.count("*").alias("n_posts"),
-        F.avg(size).alias("mean_abs_shap"),
-        (F.stddev_pop(size) / F.sqrt(F.count("*"))).alias("std_error"),
-        F.avg("shap_value").alias("mean_shap"),
+        "n_posts",
+        F.col("one.size").alias("mean_abs_shap"),
+        (F.col("one.spread") / F.sqrt("n_posts")).alias("std_error"),
+        F.col("one.mean").alias("mean_shap"),
     )
     return rank_features(means, by, rounded_key(F.col("mean_abs_shap")))
 
@@ -97,13 +100,13 @@ def distribution(explained: DataFrame, ranking: DataFrame, top: int = TOP_FEATUR
 
     ``explained`` is read more than once, so it should be materialised.
     """
+    shown = ranking.where(F.col("importance_rank") <= top).select("feature", "importance_rank").collect()
     entries = (
-        {"feature": F.lit(name), "shap_value": shap(name), "encoded_value": encoded(name)}
-        for name in explained_features(explained)
+        {"feature": F.lit(name), "importance_rank": F.lit(no), "shap_value": shap(name), "encoded_value": encoded(name)}
+        for name, no in shown or [(explained_features(explained)[0], 1)]
     )
     points = explained.select(KEY, stacked(entries))
-    shown = ranking.where(F.col("importance_rank") <= top).select("feature", "importance_rank")
-    scales = exact_quantiles(points, ["feature"], "encoded_value", COLOUR_RANGE).join(shown, "feature")
+    scales = exact_quantiles(points, ["feature"], "encoded_value", COLOUR_RANGE)
     clipped = F.least(F.greatest("encoded_value", "lowest"), "highest")
     return attach_group_stats(points, scales, ["feature"]).select(
         KEY, "feature", "importance_rank", "shap_value", "encoded_value", clipped.alias("clipped_value")
@@ -141,14 +144,18 @@ def dependence(explained: DataFrame, partners: Mapping[str, str] = DEPENDENCE_PA
 
     A category has no raw number, only its code.
     """
+
+    def raw(name: str) -> Column:
+        return (F.lit(None) if name in CATEGORY_FEATURES else F.col(name)).cast("double")
+
     points = (
         {
             "feature": F.lit(feature),
             "partner": F.lit(partner),
-            "raw_value": F.col(feature).try_cast("double"),
+            "raw_value": raw(feature),
             "encoded_value": encoded(feature),
             "shap_value": shap(feature),
-            "partner_raw_value": F.col(partner).try_cast("double"),
+            "partner_raw_value": raw(partner),
             "partner_encoded_value": encoded(partner),
         }
         for feature, partner in partners.items()
@@ -185,7 +192,9 @@ def interaction_strengths(explained: DataFrame, features: Sequence[str] = tuple(
     )
 
 
-def strongest_partners(explained: DataFrame, partners: Mapping[str, str] = DEPENDENCE_PARTNERS) -> dict[str, str]:
-    """``partners`` with each partner replaced by the feature that interacts most, unless there are no posts."""
-    chosen = interaction_strengths(explained, list(partners)).where("is_chosen").select("feature", "partner")
-    return {**partners, **dict(chosen.collect())}
+def strongest_partners(explained: DataFrame, features: Sequence[str] = tuple(DEPENDENCE_PARTNERS)) -> dict[str, str]:
+    """For each of ``features``, the one that interacts with it most. Without any posts, that is the feature itself."""
+    if not features:
+        return {}
+    chosen = interaction_strengths(explained, features).where("is_chosen").select("feature", "partner")
+    return {name: name for name in features} | dict(chosen.collect())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.frames import constant, stacked
-from postlens.functions.scores import DECISION_THRESHOLD, f1_score, predicted_class, share
+from postlens.functions.scores import DECISION_THRESHOLD, f1_score, predicted_class, rounded_key, share
 from postlens.operators.ranks import running_totals
 from postlens.schema import LABEL
 
@@ -20,6 +20,7 @@ CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 # F1 says little about a group of this many rows or fewer.
 SMALL_GROUP = 10
 
+CALIBRATION_BINS = 10
 SKETCH_POINTS = 1_000
 SKETCH_ACCURACY = 10_000
 
@@ -112,6 +113,27 @@ def quality(
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per group and equally wide bin of ``p_high``: the stated probability beside the observed share of HIGH.
+
+    Each row repeats its group's ``calibration_error``, the mean distance between the two, and its ``brier_score``.
+    """
+    bin_no = F.least(F.floor(rounded_key(bins * F.col("p_high")) / 1e9), F.lit(bins - 1)).cast("int").alias("bin_no")
+    binned = scored.groupBy(*by, bin_no).agg(
+        F.count("*").alias("n_scores"),
+        F.avg("p_high").alias("mean_p_high"),
+        F.avg(LABEL).alias("high_share"),
+        F.avg((F.col("p_high") - F.col(LABEL)) ** 2).alias("squared_error"),
+    )
+
+    def group_mean(value: Column) -> Column:
+        return F.sum(value * F.col("n_scores")).over(group) / F.sum("n_scores").over(group)
+
+    group, distance = Window.partitionBy(*by), F.abs(F.col("mean_p_high") - F.col("high_share"))
+    figures = {"calibration_error": group_mean(distance), "brier_score": group_mean(F.col("squared_error"))}
+    return binned.withColumns(figures).drop("squared_error")
+
+
 def sketched_auc(scored: DataFrame, by: Sequence[str], points: int = SKETCH_POINTS) -> DataFrame:
     """``n_low``, ``n_high`` and ``approx_auc`` per group, without sorting the scores.
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.frames import spread
+from postlens.frames import spread, stacked
+from postlens.jobs.drift import report_drift
 from postlens.jobs.report import report_logged_run
 from postlens.models import diagnostics, store
 from postlens.models.permutation import permutation_importance
@@ -14,7 +15,7 @@ from postlens.operators.features import add_features, feature_table
 from postlens.operators.labelling import label_posts
 from postlens.operators.sampling import draw_sample
 from postlens.plans.features import archive, engineer_features
-from postlens.schema import KEY
+from postlens.schema import KEY, LABEL
 from postlens.sources.tables import read_exports, read_table
 from postlens.storage import materialise, scratch_path
 
@@ -68,6 +69,22 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sketched_auc(scores, ["model_name", "phase"])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the probabilities of each stored and each logged model match the share of HIGH that is observed."""
+    names = store.tree_model_names(spark, data_dir)
+    each = ({"model_name": F.lit(name), "p_high": store.load_model(spark, data_dir, name).p_high()} for name in names)
+    posts = feature_table(spread(archive(spark, data_dir)))
+    stored = posts.select(F.lit("stored").alias("origin"), LABEL, stacked(each))
+    logged = _held_out(spark, data_dir).withColumn("origin", F.lit("logged")).select(stored.columns)
+    return metrics.calibration(stored.union(logged), ["origin", "model_name"])
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far fresh exports and incoming drafts lie from the training archive, per platform and feature."""
+    exports, requests = read_exports(spark, data_dir), read_table(spark, data_dir, "draft_requests")
+    return report_drift(archive(spark, data_dir), exports, requests, scratch_path(spark, "drift"))
+
+
 def results_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best logged model, its test metrics and the JSON report that was published."""
     return report_logged_run(_log(spark, data_dir), archive(spark, data_dir), scratch_path(spark, "report"))

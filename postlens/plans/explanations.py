@@ -4,17 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.scores import total
-from postlens.jobs.explain import explain_model, explain_posts
+from postlens.jobs.explain import chart_dependence, explain_model, explain_posts
 from postlens.models.store import load_linear_weights, load_model
 from postlens.operators import attributions
-from postlens.operators.attributions import encoded, shap
+from postlens.operators.attributions import shap
 from postlens.operators.sampling import draw_sample, is_first_of_class
 from postlens.plans.features import SAMPLE_SIZE, archive, engineer_features
 from postlens.schema import FEATURES, KEY, LABEL
-from postlens.storage import materialise, scratch_path
+from postlens.storage import scratch_path, stash
 
 LEADING_FEATURES = 5
 
+# One request of each kind: with a partner, without one, with an unknown one, and for an unknown feature.
+CHOSEN_FEATURES = {
+    "hashtag_count": "platform",
+    "total_views": None,
+    "platform": "total_likes",
+    "total_likes": "is_video",
+}
+
 
 def explain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored model's importances and chart data; returns the importance of each feature."""
@@ -29,7 +37,7 @@ def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's attribution and value for the 15 most important features."""
-    explained = materialise(_explained(spark, data_dir).select(KEY, *map(shap, FEATURES), *map(encoded, FEATURES)))
+    explained = stash(_explained(spark, data_dir), "explained")
     return attributions.distribution(explained, attributions.importance(explained))
 
 
@@ -51,10 +59,15 @@ def shap_auto_partner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_auto_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of ``shap_dependence``, each beside the partner that the feature interacts with most."""
-    explained = materialise(_explained(spark, data_dir))
+    explained = stash(_explained(spark, data_dir), "explained")
     return attributions.dependence(explained, attributions.strongest_partners(explained))
 
 
+def chosen_dependence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dependence points of chosen features, finding a partner where none or an unknown one is named."""
+    return chart_dependence(archive(spark, data_dir), data_dir, CHOSEN_FEATURES, scratch_path(spark, "dependence"))
+
+
 def shap_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the first twelve number features move predictions on each platform."""
     return attributions.platform_comparison(_explained(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.frames import spread
 from postlens.jobs.end_to_end import EndToEndRun
+from postlens.jobs.explain import publish_importance
 from postlens.jobs.train import save_fitted, train_best_model, train_draft_model
 from postlens.models.by_platform import score_as_unseen, score_with_own_model
 from postlens.models.diagnostics import linear_weights
@@ -11,12 +12,12 @@ from postlens.models.model import EngagementModel, fit_model
 from postlens.models.presets import LEARNERS, LOGISTIC
 from postlens.models.selection import cross_validate
 from postlens.models.store import load_model
-from postlens.operators.attributions import shap
+from postlens.operators.attributions import importance, shap
 from postlens.operators.sampling import assign_folds, assign_split, training_part
 from postlens.plans.exports import unpacked_exports
 from postlens.plans.features import archive, engineer_features
 from postlens.schema import KEY, LABEL
-from postlens.storage import scratch_path
+from postlens.storage import scratch_path, write_table
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +97,20 @@ def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select(KEY, LABEL, "split", "p_high", "margin", "base_value", *map(shap, model.features))
 
 
+def explain_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's probability and exact attributions under a forest that is fitted, saved and loaded back.
+
+    Also publishes the importance of each feature.
+    """
+    posts, fitted = _fit(spark, data_dir, "forest")
+    output = scratch_path(spark, "forest")
+    model = load_model(spark, save_fitted(spark, fitted, output))
+    columns = KEY, LABEL, "split", "p_high", "base_value", *map(shap, model.features)
+    explained = write_table(model.explain(spread(posts)).select(*columns), output, "attributions")
+    publish_importance(importance(explained), output)
+    return explained
+
+
 def _fit(spark: SparkSession, data_dir: str, learner: str) -> tuple[DataFrame, EngagementModel]:
     posts = assign_split(engineer_features(spark, data_dir))
     return posts, fit_model(training_part(posts), LEARNERS[learner])

@@ -17,6 +17,8 @@ COMMANDS = {
     f"train-drafts {POSTS} --learner logistic": "draft_model/model.json",
     f"report {POSTS} --score-log {{data}}/score_log.parquet": "model_results.json",
     f"explain {POSTS} --model {{data}} --sample-size 50": "feature_importance.json",
+    f"dependence {POSTS} --model {{data}} --features post_hour:platform total_views": "dependence_points",
+    f"drift {POSTS} --tables {{data}} --requests {{data}}/draft_requests.parquet": "feature_drift",
     "score --requests {data}/draft_requests.parquet --model {data}": "responses",
     "run --exports {inputs}/exports --stage normalise": "normalise/stage_counts",
     "stream-files --exports {inputs}/exports --max-files 8": "posts/batch_id=1",

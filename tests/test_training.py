@@ -1,6 +1,7 @@
 """Saving, cross-validating and explaining models, and the jobs built on that, with small learners."""
 
 import json
+import time
 
 import numpy as np
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from postlens.errors import MissingInputError
 from postlens.jobs import end_to_end
 from postlens.jobs.end_to_end import EndToEndRun
-from postlens.jobs.explain import explain_model
+from postlens.jobs.explain import chart_dependence, explain_model
 from postlens.jobs.train import train_best_model, train_draft_model
 from postlens.models import store
 from postlens.models.boosting import BoostedTrees
 from postlens.models.by_platform import score_as_unseen, score_with_own_model
-from postlens.models.mllib import Logistic, RandomForest
+from postlens.models.forest import RandomForest
+from postlens.models.logistic import Logistic
 from postlens.models.model import fit_model
 from postlens.models.permutation import permutation_importance
 from postlens.models.selection import cross_validate
@@ -53,6 +55,8 @@ def test_every_kind_of_model_loads_back_and_replaces_the_one_before(spark, posts
     for model in [*models.values(), models["logistic"]]:
         store.save_model(spark, model, str(tmp_path))
         assert rows_of(store.load_model(spark, str(tmp_path)).explain(odd)) == rows_of(model.explain(odd))
+    with pytest.raises(MissingInputError, match="No complete saved model"):
+        store.load_trees(spark, str(tmp_path), store.FULL_MODEL)
 
 
 def test_absent_misnamed_and_half_saved_models_fail_clearly(spark, models, tiny_data, tmp_path, monkeypatch):
@@ -85,6 +89,28 @@ def test_cross_validation_equals_fitting_each_fold_alone_and_ignores_test_posts(
     assert result.fold_metrics.count() == 10 and result.seconds["boosted"] > 0
 
 
+def test_a_slow_learner_does_not_count_against_another(posts):
+    class Slow:
+        def fit(self, training_sets):
+            time.sleep(5)
+            return Logistic(max_iterations=1).fit(training_sets)
+
+    learners = {"slow": Slow(), "quick": Logistic(max_iterations=1)}
+    seconds = cross_validate(assign_folds(feature_table(posts), folds=2), learners, folds=2).seconds
+    assert seconds["slow"] > seconds["quick"] + 2
+
+
+def test_forty_times_the_platforms_take_no_more_jobs(spark, posts):
+    def count_jobs(n_platforms):
+        many = feature_table(posts).withColumns({"platform": F.expr(f"string({KEY} % {n_platforms})")})
+        spark.sparkContext.setJobGroup(f"{n_platforms} platforms", "")
+        scored = score_with_own_model(many.withColumn("split", F.lit("train")), Logistic(max_iterations=3))
+        assert scored.where("p_high BETWEEN 0 AND 1").count() == 1_001
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{n_platforms} platforms"))
+
+    assert count_jobs(200) == pytest.approx(count_jobs(5), rel=0.1)
+
+
 def test_each_platform_is_scored_by_its_own_model(posts):
     lone = F.expr("CASE post_id WHEN 0 THEN 'only held out' WHEN 1 THEN 'one class' ELSE platform END")
     side = F.when(F.col(KEY) % 5 == 0, "test").otherwise("train")
@@ -148,6 +174,13 @@ def test_sampled_importance_is_that_of_the_sampled_posts(spark, small_data):
     assert_rows(explanations.sampled_shap_importance(spark, small_data), expected)
 
 
+def test_unknown_features_are_reported_and_replace_earlier_points(posts, tiny_data, tmp_path):
+    points = chart_dependence(posts, tiny_data, {"post_hour": None, "likes": None}, str(tmp_path))
+    assert points.where("is_automatic AND partner <> feature").count() == points.count() == 1_001
+    assert chart_dependence(posts, tiny_data, {"Platform": "post_hour"}, str(tmp_path)).count() == 0
+    assert json.loads((tmp_path / "unknown_features.json").read_text()) == ["Platform"]
+
+
 def test_posts_survive_the_csv_table_and_get_keys(spark, posts, tmp_path):
     awkward = posts.union(posts.limit(5)).replace("Text", ' "Text", é ')
     written = write_posts_csv(awkward, str(tmp_path), "posts.csv")
