@@ -34,9 +34,15 @@ def many_slices(spark):
 
 @pytest.fixture(scope="session")
 def tiny_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_folder("sf0.01")
+
+
+def _data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

@@ -6,11 +6,42 @@ import numpy as np
 import pytest
 
 from postlens.models.presets import LEARNERS
+from postlens.models.trees import LEAF
 from postlens.plans import features, labels, training
 from postlens.schema import KEY, LABEL, PLATFORMS
 from tests.support import rank_auc
 
-pytestmark = pytest.mark.full_size
+# The number of trees, their depth and their most leaves.
+SHAPES = {
+    "forest": (200, 12, None),
+    "boosted": (150, 5, 32),
+    "boosted_subsampled": (200, 6, None),
+    "boosted_deep": (200, 8, 63),
+}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def fits():
+    """The classifiers by learner and size of the training sets. Queries that ask for the same fit share it."""
+    made = {}
+
+    def sharing(fit):
+        def fit_once(learner, training_sets):
+            key = learner, tuple((one.n_rows, one.n_high, one.features) for one in training_sets)
+            if key not in made:
+                made[key] = fit(learner, training_sets)
+            return made[key]
+
+        return fit_once
+
+    with pytest.MonkeyPatch.context() as patch:
+        for kind in set(map(type, LEARNERS.values())):
+            patch.setattr(kind, "fit", sharing(kind.fit))
+        yield made
+
+
+def depth_of(tree, node=0):
+    return 0 if tree.feature[node] == LEAF else 1 + max(depth_of(tree, tree.left[node] + side) for side in (0, 1))
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +68,14 @@ def checked_scores(spark, small_data, archive, views_auc):
 
 
 @pytest.mark.parametrize("name", [*LEARNERS, "per_platform"])
-def test_single_models(checked_scores, name):
+def test_single_models(checked_scores, fits, name):
     scored = checked_scores(getattr(training, f"train_{name}"))
     assert (scored["prediction"] == (scored["p_high"] > 0.5)).all()
+    if name in SHAPES:
+        n_trees, depth, most_leaves = SHAPES[name]
+        trees = next(fitted[0].trees for (learner, _), fitted in fits.items() if learner is LEARNERS[name])
+        assert (len(trees), max(map(depth_of, trees)), LEARNERS[name].bins) == (n_trees, depth, 255)
+        assert most_leaves in (None, max((tree.feature == LEAF).sum() for tree in trees))
 
 
 def test_a_loaded_model_scores_as_the_fitted_one(checked_scores):
@@ -53,6 +89,14 @@ def test_attributions_of_a_trained_model(checked_scores):
     assert np.allclose(explained["base_value"], explained.loc[explained["split"] == "train", "margin"].mean())
 
 
+def test_attributions_of_the_whole_forest(checked_scores):
+    explained = checked_scores(training.explain_trained_forest)
+    added = explained["base_value"] + explained.filter(like="shap_").sum(axis=1)
+    assert np.allclose(added, explained["p_high"], rtol=0, atol=1e-9)
+    high_share = explained.loc[explained["split"] == "train", LABEL].mean()
+    assert np.allclose(explained["base_value"], high_share, rtol=0, atol=0.5 / 6_400**0.5)
+
+
 def test_logistic_weights_beat_guessing(spark, small_data, archive):
     weights = training.logistic_weights(spark, small_data).toPandas()
     assert len(weights) == 21 and (weights["n_posts"] == len(archive)).all()
