@@ -34,12 +34,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass(slots=True)
 class Element:
-    """An element of the page. Its ``rank`` is highest inside a marked article, then inside the main region."""
+    """An element of the page. Its ``rank`` is highest inside a marked article, then inside the main region.
+
+    ``block_tag`` names the nearest block-level element, and ``n_furniture_marks`` counts the ancestors, itself
+    included, that say they are a menu, an advert or the like.
+    """
 
     tag: str
     is_unseen: bool = False
-    is_furniture: bool = False
-    is_heading: bool = False
+    block_tag: str = ""
+    n_furniture_marks: int = 0
     is_link: bool = False
     rank: int = _UNMARKED
 
@@ -59,6 +63,16 @@ class Block:
         """Whether the page marks the block as part of an article."""
         return self.element.rank == _ARTICLE
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any level."""
+        return self.element.block_tag in _HEADINGS
+
+    @property
+    def is_title(self) -> bool:
+        """Whether the block is a heading of the first level."""
+        return self.element.block_tag == "h1"
+
 
 class _Segmenter(HTMLParser):
     def __init__(self) -> None:
@@ -137,8 +151,8 @@ def split_blocks(html: str) -> list[Block]:
 def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
     """An element with what it inherits from its parent and what its tag and attributes add."""
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))).split()
-    if tag in ("html", "body"):
-        names = []
+    if tag in ("html", "body") or parent.block_tag == "pre":
+        names = []  # These describe the page's layout, or colour source code.
     words = {part.lower() for name in names if not _WRAPPER_NAME.match(name) for part in _NAME_PART.findall(name)}
     marks = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
     if parent.rank == _ARTICLE:
@@ -149,8 +163,8 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Elem
     return Element(
         tag,
         is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden or bool(marks) and tag not in _BLOCKS,
-        is_furniture=(parent.is_furniture or bool(marks)) and not is_main,
-        is_heading=parent.is_heading or tag in _HEADINGS,
+        block_tag=tag if tag in _BLOCKS else parent.block_tag,
+        n_furniture_marks=0 if is_main else parent.n_furniture_marks + bool(marks),
         is_link=parent.is_link or tag == "a" and "href" in attributes,
         rank=max(parent.rank, _ARTICLE if is_article else _MAIN if is_main else _UNMARKED),
     )

@@ -83,7 +83,7 @@ class BlockRules:
         stop_density = sum(map(self.stop_words.__contains__, words)) / max(len(words), 1)
         if stop_density >= self.high_stop_density and (in_article or length >= self.long_length):
             return Label.GOOD
-        if in_article or stop_density >= self.low_stop_density:
+        if in_article or block.element.block_tag == "p" or stop_density >= self.low_stop_density:
             return Label.NEAR_GOOD
         return Label.BAD if length >= self.long_length else Label.SHORT
 
@@ -105,28 +105,32 @@ def extract(html: str, rules: BlockRules = BlockRules()) -> str:
 def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
     """Each block's own label. Where the page marks its article or main region, all else is bad.
 
-    On a page without any good block, the longest one that is near good or in the article becomes good.
+    On a page without any good block, the longest one that is near good, a title or in such a region becomes good.
     """
     furniture = _find_furniture(blocks)
     labels = [Label.BAD if is_furniture else rules.judge(block) for block, is_furniture in zip(blocks, furniture)]
     top_rank = max((block.element.rank for block, label in zip(blocks, labels) if label is not Label.BAD), default=0)
     labels = [label if block.element.rank == top_rank else Label.BAD for block, label in zip(blocks, labels)]
-    hopeful = (Label.NEAR_GOOD, Label.SHORT) if top_rank else (Label.NEAR_GOOD,)
-    hopes = [at for at, label in enumerate(labels) if label in hopeful]
+    undecided = (at for at, label in enumerate(labels) if label is not Label.BAD)
+    hopes = [at for at in undecided if top_rank or labels[at] is Label.NEAR_GOOD or blocks[at].is_title]
     if hopes and Label.GOOD not in labels:
         labels[max(hopes, key=lambda at: len(blocks[at].text))] = Label.GOOD
     return labels
 
 
 def _find_furniture(blocks: Sequence[Block]) -> list[bool]:
-    """Which blocks are marked as furniture, or follow a heading such as "3 comments" within its section."""
+    """Which blocks are marked as furniture, or follow a heading such as "3 comments" within its section.
+
+    Marks around a titled article belong to the page's layout and do not count.
+    """
+    n_harmless = min((one.element.n_furniture_marks for one in blocks if one.is_title and one.in_article), default=0)
     found, section_depth = [], None
     for block in blocks:
         if section_depth is not None and block.junction < section_depth:
             section_depth = None
-        if section_depth is None and block.element.is_heading and _COMMENTS_HEADING.fullmatch(block.text):
+        if section_depth is None and block.is_heading and _COMMENTS_HEADING.fullmatch(block.text):
             section_depth = block.depth - 1
-        found.append(block.element.is_furniture or section_depth is not None)
+        found.append(block.element.n_furniture_marks > n_harmless or section_depth is not None)
     return found
 
 
@@ -147,7 +151,7 @@ def _second_pass(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[b
             yield label is Label.GOOD
         elif before.is_good == after.is_good or block.in_article:
             yield good.is_good
-        elif label is Label.NEAR_GOOD or block.element.is_heading and after.is_good:
+        elif label is Label.NEAR_GOOD or block.is_heading and after.is_good:
             yield good.shared_depth >= other.shared_depth
         else:
             yield good.shared_depth > other.shared_depth and good.shared_depth >= good.depth - 1

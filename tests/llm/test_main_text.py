@@ -33,6 +33,8 @@ LAYOUTS = {
     "no hints": f"""<div><ul>{LINKS}</ul></div><div>Special offer</div><div>{BODY}</div><div>Page 1 of 1</div>
         <div><h3>2 comments</h3><div><p>{REMARK}</div></div><div>&copy; Daily Example. {REMARK}</div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>Advertisement<tr><td>Imprint</table>""",
+    "misleading wrapper": f"""<div class="page sidebar-right"><article>{BODY}<aside>{REMARK}</aside></article>
+        <div>{REMARK}</div></div>""",
     "one form around all": f"""<form><ul>{LINKS}</ul><main>{BODY}</main><p>{REMARK}<button>Send</button></form>""",
 }
 
@@ -63,6 +65,11 @@ def test_short_blocks_inherit_from_their_nearest_decided_neighbours():
     assert extract("".join(f"<p>{block}" for block in blocks)) == f"{PROSE}\nthree\nfour\n{MORE}"
 
 
+def test_a_short_or_telegraphic_article_needs_no_marks():
+    for body in ("In brief.", "cheap flights hotels cars " * 9 + "now"):
+        assert extract(f"<ul>{LINKS}</ul><div><h1>Title</h1><p>{body}</div><div>Imprint</div>") == f"Title\n{body}"
+
+
 def test_references_white_space_and_inline_markup():
     page = "<article><p> a&amp;b&nbsp;&#233;&#x1F600; &amp;lt;\n\t<b>in</b>line <span hidden>no</span>x<br>y<br> <br>z"
     assert extract(page) == "a&b é😀 &lt; inline x y\nz"
