@@ -5,12 +5,12 @@ has, nor the rare ones that are mostly typing errors. A document's first signatu
 lexicon terms, so word order, case, punctuation and terms outside the lexicon do not change it.
 
 One changed lexicon term does change it, so further signatures hash only the terms in a random subset of the lexicon.
-The subsets hold a half, a quarter, an eighth and so on of it. Dense ones survive small edits and serve as lookup keys;
-sparse ones survive large edits and let ``likeness`` grade how far two texts agree.
+The subsets hold a quarter, an eighth and so on of it. Dense ones survive small edits and serve as lookup keys; sparse
+ones survive large edits and let ``likeness`` grade how far two texts agree.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,7 @@ class IMatch:
 
     The band is on the scale log(N / frequency) / log(N), from 0 for a term in all N documents to 1 for one in a
     single document. There are ``subsets_per_level`` subsets for each of ``n_levels`` halvings of the lexicon.
+    With the defaults, texts that differ in up to three lexicon terms always agree in one of the first four subsets.
     """
 
     min_idf: float = 0.1
@@ -42,11 +43,13 @@ class IMatch:
     seed: int = 42
 
     def subsets(self) -> list[dict[str, int]]:
-        """Each subset as some bits of a term's hash and the values that they must have."""
-        draw = random.Random(self.seed)
-        levels = [level for level in range(1, self.n_levels + 1) for _ in range(self.subsets_per_level)]
-        masks = [sum(1 << bit for bit in draw.sample(range(63), level)) for level in levels]
-        return [{"mask": mask, "bits": mask & draw.getrandbits(63)} for mask in masks]
+        """Each subset as the first and last of a range of term hashes, which fall at random."""
+        draw, first_level = random.Random(self.seed), (self.subsets_per_level - 1).bit_length()
+        return [
+            {"first": (cell << 64 - level) - 2**63, "last": (cell + 1 << 64 - level) - 2**63 - 1}
+            for level in range(first_level, first_level + self.n_levels)
+            for cell in draw.sample(range(2**level), self.subsets_per_level)
+        ]
 
 
 def fit_lexicon(docs: DataFrame, settings: IMatch = IMatch(), text_column: str = "text") -> DataFrame:
@@ -88,11 +91,14 @@ def fingerprint(
     )
 
     def sign(subset: Column) -> Column:
-        members = F.filter("terms", lambda term: term.bitwiseAND(subset["mask"]) == subset["bits"])
-        return F.xxhash64(members)
+        n_before = _count_leading(F.col("terms"), lambda term: term < subset["first"])
+        n_through = _count_leading(F.col("terms"), lambda term: term <= subset["last"])
+        # Picking the members by position is much cheaper than ``slice``, which first copies all terms.
+        positions = F.slice(F.sequence(n_before - 1, n_through - 1), 2, F.size("terms"))
+        return F.xxhash64(F.transform(positions, lambda position: F.get("terms", position)))
 
     whole = F.when(F.size("terms") >= settings.min_terms, F.xxhash64("terms")).otherwise(F.col("text_hash"))
-    signed = F.transform(constant(settings.subsets(), "array<struct<mask: bigint, bits: bigint>>"), sign)
+    signed = F.transform(constant(settings.subsets(), "array<struct<first: bigint, last: bigint>>"), sign)
     of_nothing = F.xxhash64(F.array().cast("array<bigint>"))
     parts = F.transform(signed, lambda signature: F.when(signature != of_nothing, signature))
     result = gathered.select(*key_names, "carried.*", F.array_prepend(parts, whole))
@@ -114,6 +120,16 @@ def as_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), ":", ""))
 
 
+def _count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """For how many values at the start of a sorted array a condition ``holds``, by binary search."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(holds(F.get(values, further - 1)), further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(values) + 1).cast("int"), F.lit(0)), F.lit(0), advance)
+
+
 def _terms(text_column: str) -> Column:
     """The distinct hashes of a text's runs of letters, marks and digits in lower case, after ``_EVERY_DOCUMENT``."""
     words = F.regexp_extract_all(F.lower(whole_text(text_column)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
