@@ -22,7 +22,7 @@ from postlens.models.classifiers import LinearClassifier, as_columns
 from postlens.models.training_set import TrainingSet
 from postlens.operators.lookups import GroupStats
 from postlens.schema import LABEL
-from postlens.storage import materialise
+from postlens.storage import materialise, stash
 
 # A search ends with the step that promises to lower the objective by less than this share.
 TOLERANCE = 1e-10
@@ -98,7 +98,7 @@ class Logistic:
             added = terms.groupBy("group", "pos").agg(F.sum("col").alias("sum"))
             sums = added.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("sums"))
             stepped = models.join(sums, "group", "left").withColumn("search", newton_step(search, "sums"))
-            models = materialise(stepped.drop("sums"))
+            models = stash(stepped.drop("sums"), "weights")
         return models.select(F.col("group").alias(group), "n_rows", share, "search.weights")
 
     def _advance(self, search: _Search, sums: Sequence[float] | None) -> _Search:

@@ -44,7 +44,11 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 
 def stash(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``materialise``, but as Parquet: for wide or large tables whose readers need only some columns or rows."""
+    """Like ``materialise``, but as Parquet: for wide or large tables whose readers need only some columns or rows.
+
+    A loop of joins needs this too. A checkpoint keeps Spark's estimate of its size, which every join multiplies,
+    until planning takes longer than the work.
+    """
     return write_table(frame, scratch_path(frame.sparkSession, purpose), "rows")
 
 
