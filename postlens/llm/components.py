@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.frames import stacked
 from postlens.operators.lookups import GroupStats
-from postlens.storage import materialise
+from postlens.storage import materialise, stash
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Each member votes for its own leader, so that settled components stay and large ones count as large.
         votes = edges.unionByName(members.select(a, a.alias("b")))
         first = F.min_by(b, _rank(b, step)).alias("leader")
-        leaders = GroupStats(votes.groupBy("a").agg(first, F.count("*").alias("n_rows")), ["a"])
+        leaders = GroupStats(stash(votes.groupBy("a").agg(first, F.count("*").alias("n_rows")), "leaders"), ["a"])
         members = materialise(leaders.attach(members).select("node", F.col("leader").alias("a")))
         for _ in "ab":
             edges = leaders.attach(edges).select(b.alias("a"), F.col("leader").alias("b"))

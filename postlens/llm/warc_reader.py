@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError
 from postlens.operators.lookups import broadcast_if_small
-from postlens.storage import materialise, require_path
+from postlens.storage import materialise, require_path, stash
 
 # The last byte of one record and the magic of the next. A fragment starts after it, or at the start of a file.
 BOUNDARY = "\nWARC/1."
@@ -159,8 +159,8 @@ def _reachable(runs: DataFrame) -> DataFrame:
         if further.isEmpty():
             return reached
         reached = reached.unionByName(further)
-        onward = pointers.toDF("file", "target", "beyond")
-        pointers = materialise(pointers.join(onward, ["file", "target"]).selectExpr("file", "run", "beyond AS target"))
+        doubled = pointers.join(pointers.toDF("file", "target", "beyond"), ["file", "target"])
+        pointers = stash(doubled.selectExpr("file", "run", "beyond AS target"), "pointers")
 
 
 def _parse(records: DataFrame) -> DataFrame:

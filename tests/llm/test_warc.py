@@ -72,6 +72,12 @@ def test_false_magic_is_rejected_wherever_the_files_are_split(spark, tmp_path, s
     assert_rows(read, [(name, "resource", block) for name, blocks in files.items() for block in blocks])
 
 
+def test_a_chain_of_thousands_of_records_that_all_hold_magic(spark, tmp_path):
+    blocks = [b"%d\n%s" % (number, DECOY) for number in range(3_000)]
+    root = write_files(tmp_path, {"a.warc": b"".join(map(record, blocks))})
+    assert_rows(read_records(spark, root).select("block"), zip(blocks))
+
+
 def test_gzip_members_and_empty_files_without_broadcasts(spark, tmp_path, beyond_broadcast):
     members = b"".join(gzip.compress(record(block)) for block in TRICKY_BLOCKS[:5])
     root = write_files(tmp_path, {"a.warc.gz": members, "empty.warc": b""})
