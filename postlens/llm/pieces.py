@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from postlens.errors import InvalidInputError
 from postlens.llm.arrays import cut, find, from_bytes, hash_strings, offsets_of, row_of, to_bytes, to_lists
-from postlens.llm.tallies import frequent_strings
+from postlens.llm.tallies import MAX_STRING_BYTES, frequent_strings
 from postlens.llm.tasks import SLICE_BYTES, map_texts, share, sliced, slices, whole_text
 
 MARKER = "▁"
@@ -134,8 +134,7 @@ def decode(spark: SparkSession, model: PieceModel, ids: Column | str = "ids") ->
     shared = share(spark, model)
 
     def to_text(lists: pa.Array) -> pa.Array:
-        rows = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0))[:-1])
-        return pa.array([shared.value.processor.decode(row) if len(row) else "" for row in rows], pa.string())
+        return pa.array([shared.value.processor.decode(row) if len(row) else "" for row in _rows(lists)], pa.string())
 
     return F.arrow_udf(to_text, "string")(ids)
 
@@ -144,8 +143,7 @@ def ids_sha256(ids: Column | str = "ids") -> Column:
     """The SHA-256, in hexadecimal, of each list of ids written as little-endian unsigned 32-bit integers."""
 
     def digest(lists: pa.Array) -> pa.Array:
-        rows = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0))[:-1])
-        return pa.array([hashlib.sha256(row.astype("<u4")).hexdigest() for row in rows])
+        return pa.array([hashlib.sha256(row.astype("<u4")).hexdigest() for row in _rows(lists)])
 
     return F.arrow_udf(digest, "string")(ids)
 
@@ -190,7 +188,9 @@ def _fillers(texts: DataFrame, table: Broadcast) -> DataFrame:
             yield batch.drop_columns("word").append_column("ids", ids)
 
     gaps = texts.mapInArrow(list_gaps, _schema(texts, _KEY, "position int, word string"))
-    by_word = gaps.repartition("word").sortWithinPartitions("word")
+    # A word that is too long to be broadcast may still be frequent, so its occurrences are spread by document.
+    salt = F.when(F.octet_length("word") > MAX_STRING_BYTES, F.hash(*_KEY))
+    by_word = gaps.repartition("word", salt).sortWithinPartitions("word")
     filled = by_word.mapInArrow(segment, _schema(texts, _KEY, "position int, ids binary"))
     # Repeated rows share a key, and the set keeps their gaps from being filled twice.
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
@@ -199,6 +199,10 @@ def _fillers(texts: DataFrame, table: Broadcast) -> DataFrame:
     return by_text.groupBy("key").agg(in_order.alias("fillers"))
 
 
+def _rows(lists: pa.Array) -> list[np.ndarray]:
+    return np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0))[:-1])
+
+
 def _schema(frame: DataFrame, kept: list[str], added: str) -> str:
     return f"{frame.select(kept).schema.toDDL()}, {added}"
 

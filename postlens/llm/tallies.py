@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlens.llm.tasks import SLICE_BYTES, sliced, whole_text
 
 MAX_TALLY_ROWS = 1 << 20
+MAX_STRING_BYTES = 64
 MERGE_FAN_IN = 8
 
 _SUMMARY = "strings array<string>, counts array<bigint>"
@@ -41,15 +42,16 @@ def _summed(counts: list[pa.Table]) -> pa.Table:
 def frequent_strings(docs: DataFrame, text_column: str, split: Callable[[pa.Array], pa.Array], size: int) -> DataFrame:
     """The ``rank``, from 0, of up to ``size`` of the most frequent ``string`` values that ``split`` finds in all texts.
 
-    Nothing is shuffled by string. Each task sums up its texts in one summary of at most ``size`` strings that it
-    met more than once, and the summaries are merged in a tree. A rare string may be passed over for another, so
-    the result is meant to fill a lookup table that has an exact way for its misses.
+    Nothing is shuffled by string. Each task sums up its texts in one summary of at most ``size`` strings, of up to
+    ``MAX_STRING_BYTES``, that it met more than once, and the summaries are merged in a tree. A rare string may be
+    passed over for another, so the result is meant to fill a lookup table that has an exact way for its misses.
     """
 
     def top(counts: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         best = pa.table({"string": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
         for tally in add_up(counts):
-            repeated = tally.filter(pc.greater(tally["n"], 1))
+            is_short = pc.less_equal(pc.binary_length(tally["string"]), MAX_STRING_BYTES)
+            repeated = tally.filter(pc.and_(pc.greater(tally["n"], 1), is_short))
             merged = _summed([best, repeated]) if best.num_rows else repeated
             best = merged.take(pc.sort_indices(merged, [("n", "descending")])[:size])
         lists = [pa.ListArray.from_arrays([0, best.num_rows], column.combine_chunks()) for column in best.columns]
