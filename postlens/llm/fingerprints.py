@@ -91,8 +91,8 @@ def fingerprint(
     )
 
     def sign(subset: Column) -> Column:
-        n_before = _count_leading(F.col("terms"), lambda term: term < subset["first"])
-        n_through = _count_leading(F.col("terms"), lambda term: term <= subset["last"])
+        n_before = count_leading(F.col("terms"), lambda term: term < subset["first"])
+        n_through = count_leading(F.col("terms"), lambda term: term <= subset["last"])
         # Picking the members by position is much cheaper than ``slice``, which first copies all terms.
         positions = F.slice(F.sequence(n_before - 1, n_through - 1), 2, F.size("terms"))
         return F.xxhash64(F.transform(positions, lambda position: F.get("terms", position)))
@@ -120,7 +120,7 @@ def as_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), ":", ""))
 
 
-def _count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
+def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
     """For how many values at the start of a sorted array a condition ``holds``, by binary search."""
 
     def advance(count: Column, power: Column) -> Column:

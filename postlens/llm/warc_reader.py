@@ -149,7 +149,7 @@ def _assign_owners(candidates: DataFrame) -> DataFrame:
 def _reachable(runs: DataFrame) -> DataFrame:
     """The runs on the chain from each file's start, by pointer jumping.
 
-    After k rounds, every pointer leads 2^k runs ahead and the first 2^k runs of each chain are known. Each round is
+    After k steps, every pointer leads 2^k runs ahead and the first 2^k runs of each chain are known. Each step is
     checkpointed.
     """
     pointers = materialise(runs)
