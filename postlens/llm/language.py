@@ -117,7 +117,7 @@ def fit_languages(
         raise InvalidInputError(f"The order must lie between 0 and {MAX_ORDER}.")
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in sliced(batches, "text", WINDOW_BYTES):
+        for batch in sliced(batches, "text"):
             for language in batch["lang"].unique():
                 for grams, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], language)), order):
                     distinct, counts = np.unique(grams, return_counts=True)
@@ -151,7 +151,7 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str = "te
     """
     shared = share(spark, model)
     result_type = "struct<lang_pred: string, score: double, bits_per_byte: double>"
-    return map_texts(text, lambda texts: shared.value.predict(texts), result_type, 2 * WINDOW_BYTES)
+    return map_texts(text, lambda texts: shared.value.predict(texts), result_type)
 
 
 def keep_identified(

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.tasks import SLICE_BYTES, sliced, whole_text
+from postlens.llm.tasks import sliced, whole_text
 
 MAX_TALLY_ROWS = 1 << 20
 MAX_STRING_BYTES = 64
@@ -29,14 +29,15 @@ def add_up(counts: Iterable[pa.Table], max_rows: int = MAX_TALLY_ROWS) -> Iterat
                 yield held.pop()
     if held:
         yield _summed(held)
-    # The worker lives on, and Arrow would keep the room that its hash tables took.
-    pa.default_memory_pool().release_unused()
 
 
 def _summed(counts: list[pa.Table]) -> pa.Table:
     table = pa.concat_tables(counts)
     keys = [name for name in table.column_names if name != "n"]
-    return table.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+    sums = table.group_by(keys, use_threads=False).aggregate([("n", "sum")])
+    # The worker lives on, and Arrow would keep the room that its hash table took.
+    pa.default_memory_pool().release_unused()
+    return sums.rename_columns({"n_sum": "n"})
 
 
 def frequent_strings(docs: DataFrame, text_column: str, split: Callable[[pa.Array], pa.Array], size: int) -> DataFrame:
@@ -58,7 +59,7 @@ def frequent_strings(docs: DataFrame, text_column: str, split: Callable[[pa.Arra
         yield pa.record_batch(lists, ["strings", "counts"])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = (split(batch["text"]).value_counts() for batch in sliced(batches, "text", 4 * SLICE_BYTES))
+        counts = (split(batch["text"]).value_counts() for batch in sliced(batches, "text"))
         return top(pa.table(pairs.flatten(), ["string", "n"]) for pairs in counts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
