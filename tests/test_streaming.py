@@ -117,6 +117,22 @@ def test_each_logged_score_is_counted_once(spark, folders, run_with_a_crash):
     assert_rows(scores.read_metrics(spark, output), [("m", "a", 2, 1, 1, 0, 2 / 3), ("m", "unknown", 0, 0, 0, 1, 0.0)])
 
 
+def test_the_twentieth_batch_of_scores_reads_no_more_than_the_second(spark, folders, monkeypatch):
+    (landing, output), n_files_read = folders, []
+
+    def note_and_upsert(table, keys, totals, batch_id):
+        n_files_read.append(len(totals.inputFiles()))
+        tables.upsert_batch(table, keys, totals, batch_id)
+
+    monkeypatch.setattr(scores, "upsert_batch", note_and_upsert)
+    logged = small_frame(spark, [(number, "m", "test", None, 1, 0.9, None) for number in range(20)], SCORE_LOG_SCHEMA)
+    logged.write.option("maxRecordsPerFile", 1).parquet(landing)
+    posts = small_frame(spark, [(1, "a", 1)], "post_id bigint, platform string, engagement_class int")
+    scores.start_metrics_monitor(landing, posts, output, FILE_BY_FILE).awaitTermination()
+    assert n_files_read[1] > 0 and n_files_read[1:] == [n_files_read[1]] * 19
+    assert_rows(scores.read_metrics(spark, output), [("m", "a", 20, 0, 0, 0, 1.0)])
+
+
 def test_each_file_is_ingested_once_and_bad_ones_are_recorded(spark, tmp_path, folders, run_with_a_crash):
     # Made-up export files, some of them broken on purpose.
     header = b"publishedAt,likes,comment_count,view_count\n"
