@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from postlens.errors import InvalidInputError
 from postlens.models import blocks, forest, gradient_sums
 from postlens.models.boosting import BoostedTrees
+from postlens.models.bundles import bundle_features
 from postlens.models.diagnostics import linear_weights
 from postlens.models.forest import RandomForest
 from postlens.models.gini import ROOT, Grower, as_cells
@@ -98,6 +99,18 @@ def test_sets_prepared_together_equal_sets_prepared_alone(posts):
         assert all(map(np.allclose, together.bin_edges(20), alone.bin_edges(20)))
 
 
+def test_features_that_vary_together_are_bundled_and_keep_their_own_sums():
+    random, n_bins = np.random.default_rng(0), [24, 255, 4, 255, 3, 255]
+    hours, views, noise, amounts = random.integers([24, 255, 255, 9], size=(30_000, 4)).T
+    columns = np.array([hours, views, hours // 6, views // 2 + 1, hours * 0 + 1, noise], np.uint8)
+    bundles, found = bundle_features(columns), {}
+    for bundle in bundles:
+        found.update(bundle.sums_up_to_bins(np.bincount(bundle.codes, amounts)[None], n_bins))
+    assert sorted(sorted(bundle.features) for bundle in bundles) == [[0, 2], [1, 3], [4], [5]]
+    for feature, (bins, size) in enumerate(zip(columns, n_bins)):
+        assert np.array_equal(found[feature][0], np.bincount(bins, amounts, size).cumsum())
+
+
 def test_without_overlap_boosting_is_textbook_best_first_boosting(training):
     settings = replace(SMALL, trees=3, overlap=False)
     [fitted] = settings.fit([training])
