@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError
 from postlens.llm.arrays import Words, gram_hashes, mix, offsets_of, places, row_of, to_lists
+from postlens.llm.key_sets import KeySet
 from postlens.llm.tasks import row_key, share, sliced, whole_text
 from postlens.operators import lookups
 from postlens.storage import stash
@@ -86,8 +87,8 @@ def drop_contaminated(
     key = row_key(id_column, text_column).alias("key")
     keyed = docs.select(key, F.col(text_column).alias("text"))
     found = find_contamination(keyed, items, window, min(GRAM, window), id_column="key")
-    leaks = lookups.broadcast_if_small(found.where("contaminated").select("key"))
-    return docs.select(F.struct("*").alias("row"), key).join(leaks, "key", "left_anti").select("row.*")
+    leaks = KeySet(found.where("contaminated").select("key"))
+    return leaks.drop(docs.select(F.struct("*").alias("row"), key)).select("row.*")
 
 
 def _winnow(

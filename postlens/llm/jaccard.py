@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from postlens.errors import InvalidInputError
 from postlens.llm.arrays import Words, gram_hashes, hash_strings, mix, offsets_of, places, to_lists
 from postlens.llm.components import connected_components
+from postlens.llm.key_sets import KeySet
 from postlens.llm.tasks import map_texts, row_key, whole_text
-from postlens.operators.lookups import attach_group_stats, broadcast_if_small
+from postlens.operators.lookups import attach_group_stats
 from postlens.storage import materialise, stash
 
 MIN_BLOCK_ROWS = 96
@@ -95,8 +96,8 @@ def drop_near_duplicates(
     firsts = linked.where(F.col("key") == F.col("first_key"))
 
     rows = docs.select(F.struct("*").alias("row"), row_key(id_column, text_column).alias("key"))
-    alone = rows.join(broadcast_if_small(linked.select("key")), "key", "left_anti")
-    chosen = rows.join(broadcast_if_small(firsts.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    alone = KeySet(linked.select("key")).drop(rows)
+    chosen = KeySet(firsts.select("key")).keep(rows).dropDuplicates(["key"])
     return alone.unionByName(chosen).select("row.*")
 
 
@@ -186,7 +187,7 @@ def _tiles(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         F.least(n_blocks, F.count("*")).alias("n_blocks"), F.count("*").alias("n_rows")
     )
 
-    wanted = texts.join(broadcast_if_small(candidates.select("key")), "key", "left_semi").dropDuplicates(["key"])
+    wanted = KeySet(candidates.select("key")).keep(texts).dropDuplicates(["key"])
     placed = attach_group_stats(candidates, sizes, ["anchor"]).join(wanted, "key")
     paired = placed.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))

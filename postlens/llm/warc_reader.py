@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError
-from postlens.operators.lookups import broadcast_if_small
+from postlens.llm.key_sets import KeySet
 from postlens.storage import materialise, require_path, stash
 
 # The last byte of one record and the magic of the next. A fragment starts after it, or at the start of a file.
@@ -43,12 +43,12 @@ def read_records(spark: SparkSession, path: str, strict: bool = True) -> DataFra
 
     # The second scan may be split differently from the first, so fragments are recognised by their content.
     identity, pieces = ["file", "content"], fragments.select("file", "content", "bytes")
-    unusual = broadcast_if_small(placed.where(~F.col("is_whole")).select(identity).distinct())
-    whole = pieces.join(unusual, identity, "left_anti").select("file", "bytes")
-    parts = placed.where(F.col("owner").isNotNull()).join(unusual, identity, "left_semi")
+    unusual = KeySet(placed.where(~F.col("is_whole")).select(identity).distinct())
+    whole = unusual.drop(pieces).select("file", "bytes")
+    parts = unusual.keep(placed.where(F.col("owner").isNotNull()))
     in_order = F.sort_array(F.collect_list(F.struct("start", F.col("bytes").cast("string").alias("text"))))["text"]
     rejoined = (
-        parts.join(pieces.join(unusual, identity, "left_semi").dropDuplicates(identity), identity)
+        parts.join(unusual.keep(pieces).dropDuplicates(identity), identity)
         .groupBy("file", "owner")
         .agg(F.concat_ws(BOUNDARY, in_order).cast("binary").alias("bytes"))
     )

@@ -9,8 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.key_sets import KeySet
 from postlens.llm.tasks import whole_text
-from postlens.operators.lookups import attach_group_stats, broadcast_if_small
+from postlens.operators.lookups import attach_group_stats
 from postlens.storage import stash
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -63,7 +64,7 @@ def write_archives(
     revisits = repeated.where(~F.col("id").eqNullSafe(F.col("original.id")))
 
     key = F.struct("id", "content.check").alias("key")
-    responses = rows.withColumn("key", key).join(broadcast_if_small(revisits.select(key)), "key", "left_anti")
+    responses = KeySet(revisits.select(key)).drop(rows.withColumn("key", key))
     records = responses.drop("key").unionByName(revisits, allowMissingColumns=True)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = records.select(_record(date)).write.option("maxRecordsPerFile", RECORDS_PER_FILE)

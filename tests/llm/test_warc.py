@@ -120,6 +120,15 @@ def test_the_largest_id_keeps_the_payload_and_the_others_refer_to_it(spark, tmp_
     assert {fields["WARC-Refers-To"] for fields in headers if fields["WARC-Type"] == "revisit"} <= responses
 
 
+def test_a_third_of_all_pages_are_equal_and_revisits_are_too_many_to_broadcast(spark, tmp_path, beyond_broadcast):
+    rows = [(at, "u", "hot" if at % 3 == 0 else f"page {at // 2}") for at in range(600)]
+    write_archives(small_frame(spark, rows, PAGES), str(tmp_path / "out"))
+    keepers = {html: at for at, _, html in rows}
+    expected = [(str(at), html.encode() if keepers[html] == at else b"") for at, _, html in rows]
+    read = read_records(spark, str(tmp_path / "out"))
+    assert_rows(read.select(header_field("header", "Page-ID"), "payload"), expected)
+
+
 def test_the_archive_report(spark, small_data):
     payloads = {page["page_id"]: (page["html"] or "").encode() for page in table_rows(small_data, "pages")}
     keepers = {payload: page_id for page_id, payload in sorted(payloads.items())}
