@@ -3,30 +3,33 @@
 1. Each text gets MinHash bands. Texts with the same words collapse into one node, so copies cost nothing more.
 2. Nodes are shuffled by band hash. Those that share a bucket are candidates.
 3. Buckets with members in common are gathered under one anchor, so that a text travels once and not once per band.
-4. An anchor's nodes are cut into blocks of bounded size, and each pair of blocks is a tile. A task verifies a tile's
-   candidates on their full n-gram sets, each pair only under the first band that it shares.
-5. A tile returns a link count and one edge for each node, never the pairs. The edges give the classes.
-
-No bucket is capped. Counting the links among n texts that are all alike takes n² / 2 comparisons by nature; the
-tiles spread them evenly.
+4. Under a crowded anchor, every node is compared with one pivot. The Jaccard distance obeys the triangle inequality,
+   so the nodes within half the allowed distance of the pivot, its *core*, are all linked. Their links are just counted.
+5. An anchor's nodes are cut into blocks of bounded size, and each pair of blocks is a tile, unless both lie in the
+   core. A task verifies a tile's candidates on their full n-gram sets, each pair only under the first band it shares.
+6. Cores and tiles return a link count and one edge for each node, never the pairs. The edges give the classes.
+
+No bucket is capped. Close variants of one text cost linear work. Only a text outside the core is compared with all its
+candidates, and the tiles spread those comparisons evenly.
 """
 
 import hashlib
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError
+from postlens.frames import small_frame
 from postlens.llm.arrays import Words, gram_hashes, hash_strings, mix, offsets_of, places, to_lists
 from postlens.llm.components import connected_components
 from postlens.llm.key_sets import KeySet
 from postlens.llm.tasks import map_texts, row_key, whole_text
-from postlens.operators.lookups import attach_group_stats
+from postlens.operators.lookups import GroupStats, attach_group_stats
 from postlens.storage import materialise, stash
 
 MIN_BLOCK_ROWS = 96
@@ -34,6 +37,8 @@ MAX_BLOCK_ROWS = 1024
 MAX_BLOCK_BYTES = 4 << 20
 MAX_MATRIX_CELLS = 1 << 22
 
+_LINKS = "node bigint, root bigint, n_links bigint"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,7 +88,7 @@ def similarity_classes(
     are compared in lower case and without ASCII punctuation. Null counts as empty, and a text without words is linked
     only to its exact copies. Repeated rows are copies of each other; a similarity equal to the threshold links.
     """
-    classes = _classify(docs, similarity, id_column, text_column)
+    classes = _classify(docs, similarity, id_column, text_column, core_threshold=(1 + similarity.threshold) / 2)
     return classes.select(F.col("key.id").alias(id_column), F.col("first_key.id").alias("class_id"), "n_links")
 
 
@@ -91,7 +96,8 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``similarity_classes``: the one that names it."""
-    classes = _classify(docs, similarity, id_column, text_column)
+    # Without link counts, all texts that are linked to a pivot may count as its core: they share a class anyway.
+    classes = _classify(docs, similarity, id_column, text_column, core_threshold=similarity.threshold)
     linked = materialise(classes.where(F.col("n_links") > 0).select("key", "first_key").distinct())
     firsts = linked.where(F.col("key") == F.col("first_key"))
 
@@ -101,8 +107,13 @@ def drop_near_duplicates(
     return alone.unionByName(chosen).select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text_column: str) -> DataFrame:
-    """The ``key`` and ``n_links`` of every row, and the ``first_key`` of its class."""
+def _classify(
+    docs: DataFrame, similarity: Similarity, id_column: str, text_column: str, core_threshold: float
+) -> DataFrame:
+    """The ``key`` and ``n_links`` of every row, and the ``first_key`` of its class.
+
+    Texts whose similarity to one pivot reaches ``core_threshold`` count as linked to each other.
+    """
     texts = docs.select(row_key(id_column, text_column).alias("key"), whole_text(text_column).alias("text"))
     signed = stash(_sign(texts, similarity), "signatures")
     distinct = signed.groupBy("digest").agg(
@@ -116,8 +127,12 @@ def _classify(docs: DataFrame, similarity: Similarity, id_column: str, text_colu
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, similarity)
 
-    tiles = _tiles(_candidates(nodes), texts).groupBy("anchor", "low", "high")
-    links = materialise(tiles.applyInArrow(verify, "node bigint, root bigint, n_links bigint"))
+    candidates = _candidates(nodes)
+    block_rows = _block_rows(candidates)
+    cores = _cores(candidates, texts, replace(similarity, threshold=core_threshold), block_rows)
+    tiles = _tiles(candidates.join(cores.select("node", "core"), "node", "left"), texts, block_rows)
+    verified = tiles.groupBy("anchor", "low", "high").applyInArrow(verify, _LINKS)
+    links = materialise(verified.unionByName(cores.drop("core")))
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
 
@@ -166,34 +181,85 @@ def _candidates(nodes: DataFrame) -> DataFrame:
 
     def anchored(cells: DataFrame, proposal: str) -> DataFrame:
         buckets = cells.groupBy("bucket").agg(F.min(proposal).alias("anchor"), F.count("*").alias("n_rows"))
-        return attach_group_stats(cells, buckets.where(F.col("n_rows") > 1), ["bucket"])
+        collisions = buckets.withColumn("n_collisions", F.col("n_rows") - 1).where(F.col("n_collisions") > 0)
+        return attach_group_stats(cells, collisions, ["bucket"])
 
     shared = anchored(nodes.select("node", F.posexplode("bands").alias("band", "bucket")), "node")
     nearest = F.min("anchor").over(Window.partitionBy("node")).alias("nearest")
     gathered = anchored(materialise(shared.select("node", "band", "bucket", nearest)), "nearest")
-    seats = gathered.groupBy("anchor", "node").agg(F.collect_list("band").alias("own_bands"))
+    seats = gathered.groupBy("anchor", "node").agg(
+        F.collect_list("band").alias("own_bands"), F.sum("n_collisions").alias("n_collisions")
+    )
     return materialise(seats.join(nodes.drop("digest"), "node"))
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _block_rows(candidates: DataFrame) -> int:
+    """A block holds about what an average task does, within fixed bounds. That decides only how the work is dealt."""
+    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(math.ceil(candidates.count() / n_tasks), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+
+
+def _n_blocks(chosen: Column, block_rows: int) -> Column:
+    """An aggregate: the number of blocks that the ``chosen`` nodes fill."""
+    n_nodes, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+    return F.least(F.ceil(F.greatest(n_nodes / block_rows, n_bytes / MAX_BLOCK_BYTES)), n_nodes)
+
+
+def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    nodes = materialise(nodes)
+    return nodes.join(KeySet(nodes.select("key")).keep(texts).dropDuplicates(["key"]), "key")
+
+
+def _cores(candidates: DataFrame, texts: DataFrame, closeness: Similarity, block_rows: int) -> DataFrame:
+    """The nodes that are close to a pivot, their ``root``, with the ``n_links`` to the other rows of their ``core``.
+
+    A core is named by its anchor. A node tries only the most crowded of its anchors, so it has one core at most.
+    The pivot is the node with the most band collisions, which tends to be the text that the others derive from.
+    """
+    size = [_n_blocks(F.lit(True), block_rows).alias("n_blocks"), F.count("*").alias("n_rows")]
+    crowds = GroupStats(candidates.groupBy("anchor").agg(*size).where(F.col("n_blocks") > 1), ["anchor"])
+    if not crowds.n_groups:
+        return small_frame(candidates.sparkSession, [], f"{_LINKS}, core bigint")
+    largest = F.max(F.struct("n_blocks", "anchor", "n_collisions"))
+    by_node = crowds.attach(candidates).groupBy("node", "key", "n_bytes", "n_copies")
+    members = by_node.agg(largest["anchor"].alias("core"), largest["n_collisions"].alias("n_collisions"))
+    pivots = members.groupBy("core").agg(F.max(F.struct("n_collisions", "node"))["node"].alias("root"), *size)
+
+    def compare(block: pa.Table) -> pa.Table:
+        rows, pivot = np.arange(block.num_rows), block["node"].index(block["root"][0]).as_py()
+        to_pivot = _jaccard(block["text"].combine_chunks(), np.full_like(rows, pivot), rows, closeness)
+        return block.drop_columns(["block", "text"]).filter((to_pivot >= closeness.threshold) | (rows == pivot))
+
+    every_block, own_block = F.sequence(F.lit(0), F.col("n_blocks") - 1), F.pmod(F.xxhash64("node"), "n_blocks")
+    blocks = F.when(F.col("node") == F.col("root"), every_block).otherwise(F.array(own_block))
+    placed = _with_texts(attach_group_stats(members, pivots, ["core"]), texts)
+    dealt = placed.select("core", "node", "root", "n_copies", F.explode(blocks).alias("block"), "text")
+    compared = dealt.groupBy("core", "block").applyInArrow(compare, dealt.drop("block", "text").schema.toNullable())
+    close = materialise(compared.distinct())
+    totals = close.groupBy("core").agg(F.sum("n_copies").alias("n_linked"), F.count("*").alias("n_rows"))
+    linked = attach_group_stats(close, totals.where(F.col("n_rows") > 1), ["core"])
+    return linked.select("node", "root", (F.col("n_linked") - F.col("n_copies")).alias("n_links"), "core")
+
+
+def _tiles(candidates: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
     """Each candidate with its text and ``block``, once for every tile (``low``, ``high``) that the block is part of.
 
-    A block holds about what an average task does, within fixed bounds. That decides only how the work is dealt.
+    The blocks of an anchor's core are numbered after those of its rim, and are paired only with these.
     """
-    n_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_rows = min(max(math.ceil(candidates.count() / n_tasks), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n_bytes") / MAX_BLOCK_BYTES))
+    in_core, n_rim, n_core = F.col("core").eqNullSafe(F.col("anchor")), F.col("n_rim"), F.col("n_core")
     sizes = candidates.groupBy("anchor").agg(
-        F.least(n_blocks, F.count("*")).alias("n_blocks"), F.count("*").alias("n_rows")
+        _n_blocks(~in_core, block_rows).alias("n_rim"),
+        _n_blocks(in_core, block_rows).alias("n_core"),
+        F.count("*").alias("n_rows"),
     )
+    placed = _with_texts(attach_group_stats(candidates, sizes.where(n_rim > 0), ["anchor"]), texts)
 
-    wanted = KeySet(candidates.select("key")).keep(texts).dropDuplicates(["key"])
-    placed = attach_group_stats(candidates, sizes, ["anchor"]).join(wanted, "key")
-    paired = placed.withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    )
+    lot = F.xxhash64("node")
+    block = F.when(in_core, n_rim + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_rim))
+    n_partners = F.when(in_core, n_rim).otherwise(n_rim + n_core)
+    paired = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return paired.select("anchor", *tile, "block", "node", "n_copies", "bands", "own_bands", "text")
+    return paired.select("anchor", *tile, "block", "node", "core", "n_copies", "bands", "own_bands", "text")
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -217,7 +283,7 @@ def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _candidate_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows, one from each block, whose first shared bucket belongs to this tile's anchor."""
+    """The pairs of rows, one from each block, that share no core and whose first shared bucket is this anchor's."""
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(tile.num_rows, -1)
     own_bands = tile["own_bands"].combine_chunks()
@@ -227,6 +293,8 @@ def _candidate_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     lefts, rights = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     collides = bands[lefts, None] == bands[None, rights]
     is_candidate = collides.any(axis=2) & is_own[lefts[:, None], collides.argmax(axis=2)]
+    cores = tile["core"].fill_null(-1).to_numpy()
+    is_candidate &= (cores[lefts, None] != cores[rights]) | (cores[rights] < 0)
     left, right = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
     return lefts[left], rights[right]
 

@@ -67,6 +67,29 @@ def test_a_hot_group_is_cut_into_tiles_and_loses_no_link(spark, monkeypatch, bey
     assert_rows(similarity_classes(documents(spark, texts)), all_pairs(texts))
 
 
+def test_a_hot_group_with_outliers_keeps_one_row_of_each_class(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MAX_BLOCK_ROWS", 12)
+    words = [f"w{number}" for number in range(160)]
+    texts = [*families(random.Random(3), [90, 30]), *(" ".join(words[:size]) for size in [50, 70, *range(100, 160)])]
+    expected = [(at,) for at, first, _ in all_pairs(texts) if at == first]
+    assert_rows(drop_near_duplicates(documents(spark, texts)).select("doc_id"), expected)
+
+
+def test_close_variants_of_one_text_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    words, tiles, n_tile_rows = [f"w{number}" for number in range(104)], jaccard._tiles, []
+
+    def counted_tiles(*arguments):
+        rows = tiles(*arguments)
+        n_tile_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    texts = [" ".join([*words, f"visit{number}"]) for number in range(20_000)] + [" ".join(words[:89]), "other"]
+    expected = [*((at, 0, 20_000) for at in range(20_001)), (20_001, 20_001, 0)]
+    assert_rows(similarity_classes(documents(spark, texts)), expected)
+    assert n_tile_rows[0] < 21_000
+
+
 def test_the_threshold_itself_links_and_links_chain(spark):
     words = [f"w{number}" for number in range(200)]
     texts = [" ".join(words[: n_shingles + 4]) for n_shingles in (125, 100, 80, 63)]
