@@ -111,7 +111,7 @@ def encode(
         raise InvalidInputError("The model has no begin or no end id.")
     # Every gap carries its text's key, so that holds a hash only if the ids do not tell the texts apart.
     ids_repeat = not docs.groupBy(F.col(id_column).alias("id")).count().where("count > 1").isEmpty()
-    text_hash = F.hash(text_column) if ids_repeat else F.lit(0)
+    text_hash = F.xxhash64(text_column) if ids_repeat else F.lit(0)
     texts = docs.select(id_column, text_hash, whole_text(text_column)).toDF(*_KEY, "text")
     table = _share_frequent_words(texts, model, max_frequent_words)
 

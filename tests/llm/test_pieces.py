@@ -5,6 +5,7 @@ import random
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.errors import MissingInputError
 from postlens.frames import small_frame
@@ -45,6 +46,14 @@ def test_rows_with_the_same_id_keep_their_own_words(spark, model, add_begin, add
     assert_rows(pieces.encode(docs, model, add_begin, add_end, max_frequent_words=0), expected)
 
 
+def test_rows_without_ids_are_told_apart_though_their_short_hashes_collide(spark, model):
+    texts = ["word70213", "word251767"]
+    docs = small_frame(spark, [(None, text) for text in texts], "doc_id bigint, text string")
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    expected = [(None, model.processor.encode(text, add_bos=True, add_eos=True)) for text in texts]
+    assert_rows(pieces.encode(docs, model), expected)
+
+
 def test_null_and_empty_ids_decode_to_the_empty_text(spark, model):
     ids = small_frame(spark, [(None,), ([],), ([1, 2],)], "ids array<int>")
     assert_rows(ids.select(pieces.decode(spark, model)), [("",)] * 3)
