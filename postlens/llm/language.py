@@ -27,6 +27,7 @@ MAX_ORDER = 6
 MAX_MODEL_ENTRIES = 10_000_000
 WINDOW_BYTES = 2 << 20
 
+_LETTER = r"\p{L}"
 _SPACE = 0x20
 _PADDING = 0xFF  # Never part of UTF-8.
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -127,7 +128,7 @@ def fit_languages(
         return (batch for tally in add_up(count_slices(batches)) for batch in tally.to_batches())
 
     labelled = docs.select(F.col(label_column).cast("string").alias("lang"), whole_text(text_column).alias("text"))
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     grams = usable.mapInArrow(count, "lang string, gram bigint, n bigint")
     keys = F.array(*(_key(F.col("gram"), length) for length in range(order + 1)))
     entries = materialise(grams.withColumn("key", F.explode(keys)).groupBy("lang", "key").agg(F.sum("n").alias("n")))
@@ -157,7 +158,12 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str = "te
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose language scores above ``min_score``. Undetermined texts always go."""
+    """The rows, unchanged, whose language scores above ``min_score``. Texts without a letter always go.
+
+    A model that has learnt no language has no ground to reject one, so it keeps all other rows.
+    """
+    if not model.trees:
+        return docs.where(whole_text(text_column).rlike(_LETTER))
     return docs.where(identify(docs.sparkSession, model, text_column)["score"] > min_score)
 
 

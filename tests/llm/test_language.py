@@ -112,6 +112,11 @@ def test_without_lessons_everything_is_undetermined(spark):
         fit_languages(small_frame(spark, [], SCHEMA), order=7)
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    docs = documents(spark, ["The other cat", "Это другой язык", None, "42", ""]).selectExpr("*", "NULL AS lang")
+    assert sorted(by_id(keep_identified(docs, fit_languages(docs)))) == [0, 1]
+
+
 def test_held_out_accuracy(spark, small_data):
     docs, predicted = table_rows(small_data, "documents"), by_id(queries.predicted_languages(spark, small_data))
     assert all(predicted[doc["doc_id"]].held_out == (zlib.crc32(b"%d" % doc["doc_id"]) % 5 == 0) for doc in docs)
