@@ -34,6 +34,28 @@ _BANK_WORDS = "iban account bank transfer konto compte virement cuenta"
 # Words that announce a harmless number.
 _HARMLESS_WORDS = frozenset("version build release order invoice serial sku isbn tracking ticket".split())
 
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 _WORD = regex.compile(r"\p{L}+")
 _NON_DIGITS = regex.compile(r"[^0-9]+")
 
@@ -85,7 +107,7 @@ def passes_luhn(digits: str) -> bool:
 
 def is_iban(text: str) -> bool:
     """Whether an account number has a possible length and passes the mod-97 check of ISO 7064."""
-    compact = text.replace(" ", "")
+    compact = "".join(filter(str.isalnum, text))
     number = "".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])
     return 15 <= len(compact) <= 34 and int(number) % 97 == 1
 
@@ -121,8 +143,18 @@ def _is_dni(text: str) -> bool:
 
 
 def _apart(pattern: str) -> str:
-    """``pattern`` where it is not part of a longer word or number."""
-    return rf"(?<![\w+]|\w[.:-])(?:{pattern})(?!\w|[.:-]\d)"
+    """``pattern`` where it is not part of a longer word or number. A label such as "tel:" may touch it."""
+    return rf"(?<![\w+]|\d[.:]|\w-)(?:{pattern})(?!\w|[.:-]\d)"
+
+
+def _iban_pattern() -> str:
+    """An IBAN of its country's length, which tells it from any digits that follow, or else one of any length."""
+    known = (
+        rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:[ \xa0-]?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    other = r"[A-Z0-9]{15,34}|[A-Z0-9]{4}(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(known)}|{other})"
 
 
 RECOGNISERS = (
@@ -140,15 +172,15 @@ RECOGNISERS = (
         _apart(r"(?<=[0-9] )[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}|[3-6][0-9]{3}(?:[ -]?[0-9]{4}){3}(?= [0-9])"),
         "3456", _is_card, 0.3, _CARD_WORDS,
     ),
-    Recogniser(
-        "iban", _apart(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"),
-        "0123456789", is_iban, 0.9, _BANK_WORDS,
-    ),
+    Recogniser("iban", _apart(_iban_pattern()), "0123456789", is_iban, 0.9, _BANK_WORDS),
     Recogniser(
         "tel", _apart(r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}"),
         "0123456789", _is_phone, 0.3, _PHONE_WORDS,
     ),
-    Recogniser("ipv6", _apart(r"[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}"), ":", _is_ipv6, 0.7, _ADDRESS_WORDS),
+    Recogniser(
+        "ipv6", _apart(r"(?<!(?:\b[0-9A-Fa-f]{1,4}|:):)[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}"),
+        ":", _is_ipv6, 0.7, _ADDRESS_WORDS,
+    ),
     Recogniser("ssn", _apart(r"[0-9]{3}-[0-9]{2}-[0-9]{4}"), "-", _is_ssn, 0.4, "ssn social security taxpayer"),
     Recogniser("dni", _apart(r"[0-9]{8}-?[A-Z]"), "0123456789", _is_dni, 0.6, "dni nif documento identidad"),
 )

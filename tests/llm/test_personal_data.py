@@ -63,6 +63,15 @@ def test_the_sure_kinds_are_what_plain_regular_expressions_find(spark):
         ("pay GB82 WEST 1234 5698 7654 32 NOW", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("pay DE89370400440532013000.", [("iban", "DE89370400440532013000")]),
         ("pay DE88370400440532013000.", []),
+        ("IBAN:DE89370400440532013000", [("iban", "DE89370400440532013000")]),
+        ("BE68 5390 0754 7034 2024 paid", [("iban", "BE68 5390 0754 7034")]),
+        ("AT61 1904 3002 3457 3201 100 EUR", [("iban", "AT61 1904 3002 3457 3201")]),
+        ("MT84 MALT 0110 0001 2345 MTLC AST0 01S", [("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S")]),
+        ("GB82-WEST-1234-5698-7654-32", [("iban", "GB82-WEST-1234-5698-7654-32")]),
+        ("ssn:123-45-6789", [("ssn", "123-45-6789")]),
+        ("tel:202-555-0143", [("tel", "202-555-0143")]),
+        ("call 7.202-555-0143 or part A-202-555-0143", []),
+        ("addr:2001:db8::1 but not fdab:2001:db8::1 or fe80::2001:db8:1", [("ipv6", "2001:db8::1")]),
         ("4111 1111 1111 1112", []),
         ("card 4111 1111 1111 1111 12/27", [("pan", "4111 1111 1111 1111")]),
         ("SSN: 123-45-6789", [("ssn", "123-45-6789")]),
