@@ -4,12 +4,17 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 
+NO_STORY, _NAMED_STORY = 0, -1
 _UNMARKED, _MAIN, _ARTICLE = range(3)
 
 # HTML elements by what they mean for extraction.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("script style title template noscript svg iframe object canvas select textarea button".split())
+_UNSEEN = frozenset(
+    "script style title template noscript svg iframe object canvas video audio select textarea button".split()
+)
+_CONTAINERS = frozenset("body main article div td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("nav menu aside footer header dialog form".split())
 _BLOCKS = _HEADINGS | _FURNITURE | frozenset(
@@ -26,6 +31,7 @@ _FURNITURE_NAMES = frozenset(
     "social cookie cookies consent gdpr notice popup modal newsletter subscribe signup login search comment comments "
     "reply replies discussion".split()
 )
+_FURNITURE_STEM = re.compile(r"comment(?!ar|at|ed)|sidebar|footer|breadcrumb")
 _ARTICLE_NAME = re.compile(r"(article|post|entry|story)([-_]?(body|content|text))?")
 _WRAPPER_NAME = re.compile(r"(has|with|without|no|tag|category)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -37,7 +43,8 @@ class Element:
     """An element of the page. Its ``rank`` is highest inside a marked article, then inside the main region.
 
     ``block_tag`` names the nearest block-level element, and ``n_furniture_marks`` counts the ancestors, itself
-    included, that say they are a menu, an advert or the like.
+    included, that say they are a menu, an advert or the like. ``container`` numbers the nearest element that groups
+    paragraphs, and ``story`` the nearest ``<article>``. What only a class or id calls an article is all one story.
     """
 
     tag: str
@@ -46,6 +53,8 @@ class Element:
     n_furniture_marks: int = 0
     is_link: bool = False
     rank: int = _UNMARKED
+    container: int = 0
+    story: int = NO_STORY
 
 
 @dataclass(slots=True)
@@ -78,7 +87,7 @@ class _Segmenter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._n_open = [Element("")], Counter()
+        self._open, self._n_open, self._numbers = [Element("")], Counter(), count(1)
         self._parts, self._n_link_chars, self._holder, self._depth, self._junction = [], 0, None, 0, 0
         self._after_break = False
 
@@ -89,11 +98,13 @@ class _Segmenter(HTMLParser):
                 self._close("p")
             while tag in _ENDED_BY.get(self._open[-1].tag, ()):
                 self._close(self._open[-1].tag)
+        if tag == "a" and self._open[-1].tag == "a":
+            self._close("a")
         if tag == "br":
             self._parts.append(" ")
             self._after_break = True
         elif tag not in _VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            self._open.append(_child(self._open[-1], tag, dict(attrs), next(self._numbers)))
             self._n_open[tag] += 1
             self._depth += tag in _BLOCKS
 
@@ -148,23 +159,40 @@ def split_blocks(html: str) -> list[Block]:
     return segmenter.blocks
 
 
-def _child(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
+def _child(parent: Element, tag: str, attributes: dict[str, str | None], number: int) -> Element:
     """An element with what it inherits from its parent and what its tag and attributes add."""
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))).split()
-    if tag in ("html", "body") or parent.block_tag == "pre":
-        names = []  # These describe the page's layout, or colour source code.
-    words = {part.lower() for name in names if not _WRAPPER_NAME.match(name) for part in _NAME_PART.findall(name)}
-    marks = (words & _FURNITURE_NAMES) | ({tag} & _FURNITURE)
-    if parent.rank == _ARTICLE:
+    names = _names(parent, tag, attributes) if attributes else []
+    words = {part.lower() for name in names for part in _NAME_PART.findall(name)}
+    marks = {word for word in words if word in _FURNITURE_NAMES or _FURNITURE_STEM.search(word)} | ({tag} & _FURNITURE)
+    if parent.rank or any(map(_ARTICLE_NAME.fullmatch, words)):
         marks.discard("header")  # An article's own header holds its title.
     is_main = tag == "main" or attributes.get("role") == "main"
-    is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_article = tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)
     return Element(
         tag,
-        is_unseen=parent.is_unseen or tag in _UNSEEN or is_hidden or bool(marks) and tag not in _BLOCKS,
+        is_unseen=parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes) or bool(marks) and tag not in _BLOCKS,
         block_tag=tag if tag in _BLOCKS else parent.block_tag,
         n_furniture_marks=0 if is_main else parent.n_furniture_marks + bool(marks),
         is_link=parent.is_link or tag == "a" and "href" in attributes,
         rank=max(parent.rank, _ARTICLE if is_article else _MAIN if is_main else _UNMARKED),
+        container=number if tag in _CONTAINERS else parent.container,
+        story=number if tag == "article" else parent.story or (_NAMED_STORY if is_article else NO_STORY),
     )
+
+
+def _names(parent: Element, tag: str, attributes: dict[str, str | None]) -> list[str]:
+    """The classes, ids, roles and labels that say what an element is for."""
+    if tag in ("html", "body") or parent.block_tag == "pre":
+        return []  # These describe the page's layout, or colour source code.
+    values = [attributes.get(key) for key in ("class", "role", "itemprop")]
+    # The id of a heading, a long id and a label of several words repeat the text and name no purpose.
+    if not _HEADINGS.intersection((tag, parent.block_tag)):
+        for key, max_parts in (("id", 3), ("aria-label", 1)):
+            if len(_NAME_PART.findall(attributes.get(key) or "")) <= max_parts:
+                values.append(attributes.get(key))
+    return [name for name in " ".join(filter(None, values)).split() if not _WRAPPER_NAME.match(name)]
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    is_styled_away = bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"

@@ -5,10 +5,11 @@ prose is long, has few links and many function words. Short blocks stay undecide
 alike. In the second pass they inherit the label of their nearest decided neighbours.
 
 Markup moves the thresholds where a page offers it. Menus, footers, adverts and comments that say what they are need
-no judging, and inside a marked article a block needs less evidence.
+no judging, nor does what lies apart from the titled text. Inside a marked article a block needs less evidence.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column
 
-from postlens.llm.html_blocks import Block, split_blocks
+from postlens.llm.html_blocks import NO_STORY, Block, split_blocks
 from postlens.llm.tasks import map_texts
 
 # The commonest function words of English, German, French and Spanish, one language to a pair of lines.
@@ -74,7 +75,7 @@ class BlockRules:
         """The label of a block by itself."""
         length, in_article = len(block.text), block.in_article
         if block.n_link_chars / length > (self.max_link_density_in_article if in_article else self.max_link_density):
-            return Label.BAD
+            return Label.SHORT if in_article and block.is_title else Label.BAD
         if not in_article and length < 2 * self.long_length and _NOTICE.search(block.text):
             return Label.BAD
         if length < self.short_length:
@@ -103,21 +104,78 @@ def extract(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label]:
-    """Each block's own label. Where the page marks its article or main region, all else is bad.
+    """Each block's own label. Furniture is bad, and so is what lies apart from the article.
 
-    On a page without any good block, the longest one that is near good, a title or in such a region becomes good.
+    On a page without any good block, the longest one that is near good, a title or in a marked region becomes good.
     """
     furniture = _find_furniture(blocks)
     labels = [Label.BAD if is_furniture else rules.judge(block) for block, is_furniture in zip(blocks, furniture)]
-    top_rank = max((block.element.rank for block, label in zip(blocks, labels) if label is not Label.BAD), default=0)
-    labels = [label if block.element.rank == top_rank else Label.BAD for block, label in zip(blocks, labels)]
+    labels = list(_confine(blocks, labels))
     undecided = (at for at, label in enumerate(labels) if label is not Label.BAD)
-    hopes = [at for at in undecided if top_rank or labels[at] is Label.NEAR_GOOD or blocks[at].is_title]
+    hopes = [at for at in undecided if blocks[at].element.rank or labels[at] is Label.NEAR_GOOD or blocks[at].is_title]
     if hopes and Label.GOOD not in labels:
         labels[max(hopes, key=lambda at: len(blocks[at].text))] = Label.GOOD
     return labels
 
 
+def _confine(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[Label]:
+    """The labels, with all that lies apart from the article made bad: comments and teasers read like prose.
+
+    The article reaches from a title over its body. Without these two, it is the best marked region of the page.
+    """
+    elements = [block.element for block in blocks]
+    standing = [at for at, label in enumerate(labels) if label is not Label.BAD]
+    top_rank = max((elements[at].rank for at in standing), default=0)
+    titles = [at for at in standing if blocks[at].is_title and not elements[at].is_link]
+    stories = {elements[at].story for at in titles} - {NO_STORY}
+    texts = [at for at in standing if not blocks[at].is_heading]
+    prose = [at for at in texts if elements[at].story in stories]
+    if not prose:
+        homes = set() if stories else {elements[at].container for at in titles}
+        placed = (at for at in texts if elements[at].rank == top_rank or elements[at].container in homes)
+        prose = [at for at in placed if labels[at] is not Label.SHORT]
+    if not titles or not prose:
+        yield from (label if one.rank == top_rank else Label.BAD for one, label in zip(elements, labels))
+        return
+
+    body = _body(blocks, prose)
+    title, first = max((at for at in titles if at < body[0]), default=body[0]), elements[body[0]]
+    head = range(0) if Label.BAD in labels[title : body[0]] else range(title, body[0])
+    extent = _extent(blocks, labels, title, body) if title < body[0] else range(len(blocks))
+    for at, (element, label) in enumerate(zip(elements, labels)):
+        if first.story in stories:
+            belongs = element.story in stories
+        else:
+            belongs = element.rank == first.rank and (first.story != NO_STORY or at in extent)
+        if not belongs and at not in head:
+            yield Label.BAD
+        elif label is Label.SHORT and element.block_tag == "p" and at > title and element.container == first.container:
+            yield Label.NEAR_GOOD
+        else:
+            yield label
+
+
+def _body(blocks: Sequence[Block], prose: Sequence[int]) -> list[int]:
+    """Those of the ``prose`` blocks that lie in the element with the most of their text. The first wins a tie."""
+    by_container = defaultdict(list)
+    for at in prose:
+        by_container[blocks[at].element.container].append(at)
+    return max(by_container.values(), key=lambda own: sum(len(blocks[at].text) for at in own))
+
+
+def _extent(blocks: Sequence[Block], labels: Sequence[Label], title: int, body: Sequence[int]) -> range:
+    """The smallest element that holds a title and a body, and the blocks that run on from it at the body's depth."""
+    start, end = title, body[-1] + 1
+    depth = min(block.junction for block in blocks[start + 1 : end])
+    while start and blocks[start].junction >= depth:
+        start -= 1
+    while end < len(blocks) and blocks[end].junction >= depth:
+        end += 1
+    while end < len(blocks) and labels[end] is not Label.BAD and blocks[end].depth <= blocks[body[0]].depth:
+        end += 1
+    return range(start, end)
+
+
 def _find_furniture(blocks: Sequence[Block]) -> list[bool]:
     """Which blocks are marked as furniture, or follow a heading such as "3 comments" within its section.
 

@@ -36,6 +36,26 @@ LAYOUTS = {
     "misleading wrapper": f"""<div class="page sidebar-right"><article>{BODY}<aside>{REMARK}</aside></article>
         <div>{REMARK}</div></div>""",
     "one form around all": f"""<form><ul>{LINKS}</ul><main>{BODY}</main><p>{REMARK}<button>Send</button></form>""",
+    "teasers as articles": f'<div>{BODY}</div><article><h3><a href="/x">Next</a></h3><p>A short teaser.</article>',
+    "only comments as articles": f"<div>{BODY}</div><div><article><b>Ann</b><p>{REMARK}</article></div>",
+    "comments inside the article": f"<article>{BODY}<section><article><b>Ann</b><p>{REMARK}</article></section>",
+    "long comments beside the article": f"<main><article>{BODY}</article><article><p>{REMARK * 5}</article></main>",
+    "comments without hints": f"<div>{BODY}</div><div>" + f"<div>Ann wrote:<p>{REMARK}</div>" * 3,
+    "sidebar without hints": f"<div>{BODY}</div><div><ul>{LINKS}</ul><h3>About us</h3><p>{REMARK}</div>",
+    "sections around an advert": f"""<div><section>{BODY.replace("<h2>", "</section><aside>Buy</aside><section><h2>")}
+        </section></div>""",
+    "body in two elements": f"<div>{BODY.replace('<h2>', '</div><div><h2>')}</div><ul>{LINKS}</ul>",
+    "names in one word": f'<div>{BODY}<ol class="commentlist"><li>{REMARK}</ol><p id="pagefooter">{REMARK}</div>',
+    "id of a heading": "<article>" + BODY.replace("<h2>Costs", '<h2 id="social"><span id="Share">Costs</span>'),
+    "id of a section": "<article>" + BODY.replace("<h2>", '<section id="related-costs-of-the-bridge"><h2>'),
+    "header of the main region": "<main><header>" + BODY.replace("</h1>", "</h1></header>"),
+    "header of the post": '<div><div class="post-header">' + BODY.replace("</h1>", "</h1></div>"),
+    "title above the marked body": "<div>" + BODY.replace("</h1>", '</h1><div class="article-body">'),
+    "site name above the menu": f"<h1>Daily Example</h1><ul>{LINKS}</ul><article>{BODY.replace('h1>', 'h2>')}",
+    "linked title": "<article>" + BODY.replace("<h1>", '<h1><a href="/bridge">'),
+    "labels for screen readers": f'<article>{BODY}<p aria-hidden="true">{REMARK}<p aria-label="Advertisement">{REMARK}',
+    "fallback for a video": f"<article>{BODY}<video>Your browser cannot play this.</video>",
+    "link left open": f'<a href="/">Home<a href="/more">More</a><div>{BODY}</div>',
 }
 
 
