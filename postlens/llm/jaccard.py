@@ -5,12 +5,14 @@
 3. Buckets with members in common are gathered under one anchor, so that a text travels once and not once per band.
 4. Under a crowded anchor, every node is compared with one pivot. The Jaccard distance obeys the triangle inequality,
    so the nodes within half the allowed distance of the pivot, its *core*, are all linked. Their links are just counted.
-5. An anchor's nodes are cut into blocks of bounded size, and each pair of blocks is a tile, unless both lie in the
+5. Texts that share a template collide without being alike. Where many nodes lie outside the core, on the *rim*, their
+   rarest grams divide the anchor into *families*, between which there can be no link.
+6. A family's nodes are cut into blocks of bounded size, and each pair of blocks is a tile, unless both lie in the
    core. A task verifies a tile's candidates on their full n-gram sets, each pair only under the first band it shares.
-6. Cores and tiles return a link count and one edge for each node, never the pairs. The edges give the classes.
+7. Cores and tiles return a link count and one edge for each node, never the pairs. The edges give the classes.
 
-No bucket is capped. Close variants of one text cost linear work. Only a text outside the core is compared with all its
-candidates, and the tiles spread those comparisons evenly.
+No bucket is capped. Close variants of one text cost linear work, and so do texts that share only a template. A text
+on the rim is compared with the candidates in its family, and the tiles spread those comparisons evenly.
 """
 
 import hashlib
@@ -36,8 +38,12 @@ MIN_BLOCK_ROWS = 96
 MAX_BLOCK_ROWS = 1024
 MAX_BLOCK_BYTES = 4 << 20
 MAX_MATRIX_CELLS = 1 << 22
+# Tiles copy each text once for every block of the rim. Beyond this many, finding families shuffles less.
+MAX_RIM_BLOCKS = 8
 
 _LINKS = "node bigint, root bigint, n_links bigint"
+_FAMILY = ["anchor", "family"]
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -130,8 +136,9 @@ def _classify(
     candidates = _candidates(nodes)
     block_rows = _block_rows(candidates)
     cores = _cores(candidates, texts, replace(similarity, threshold=core_threshold), block_rows)
-    tiles = _tiles(candidates.join(cores.select("node", "core"), "node", "left"), texts, block_rows)
-    verified = tiles.groupBy("anchor", "low", "high").applyInArrow(verify, _LINKS)
+    seats = candidates.join(cores.select("node", "core"), "node", "left")
+    tiles = _tiles(_with_families(seats, texts, similarity, block_rows), texts, block_rows)
+    verified = tiles.groupBy(*_FAMILY, "low", "high").applyInArrow(verify, _LINKS)
     links = materialise(verified.unionByName(cores.drop("core")))
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
@@ -241,25 +248,69 @@ def _cores(candidates: DataFrame, texts: DataFrame, closeness: Similarity, block
     return linked.select("node", "root", (F.col("n_linked") - F.col("n_copies")).alias("n_links"), "core")
 
 
+def _with_families(candidates: DataFrame, texts: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """The candidates with their ``family``, but for those that have none and so no link under their anchor.
+
+    Only anchors with a wide rim are divided. The nodes of any other anchor are one family.
+    """
+    n_rim = _n_blocks(~F.col("core").eqNullSafe(F.col("anchor")), block_rows).alias("n_rim")
+    rims = candidates.groupBy("anchor").agg(n_rim, F.count("*").alias("n_rows"))
+    crowds = GroupStats(rims.where(F.col("n_rim") > MAX_RIM_BLOCKS), ["anchor"])
+    if not crowds.n_groups:
+        return candidates.withColumn("family", F.col("anchor"))
+    members = _with_texts(crowds.attach(candidates).select("node", "key").distinct(), texts)
+    families = connected_components(_rare_gram_edges(members, similarity))
+    marked = crowds.attach(candidates, "left").join(families, "node", "left")
+    family = F.when(F.isnull("n_rim"), F.col("anchor")).otherwise(F.col("component"))
+    return materialise(marked.select(*candidates.columns, family.alias("family")).dropna(subset="family"))
+
+
+def _rare_gram_edges(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges from ``a`` to ``b`` that connect any two linked nodes, at most one for each gram of a node.
+
+    A link needs the share ``threshold`` of either text's grams in common. With grams in order from rare to frequent,
+    the first common one thus comes early in both texts (Chaudhuri, Ganti and Kaushik, 2006). Each node points to the
+    smallest with the same early gram. ``GroupStats`` keeps a template's grams from being hot keys.
+    """
+
+    def list_grams(batch: pa.Array) -> pa.Array:
+        grams, offsets = similarity.grams(batch)
+        return to_lists(grams.view(np.int64), offsets)
+
+    sets = members.select("node", F.array_distinct(map_texts("text", list_grams, "array<bigint>")).alias("grams"))
+    n_needed = F.ceil(F.size("grams") * similarity.threshold - _ROUNDING).cast("int")
+    sized = stash(sets, "gram-sets").withColumn("n_needed", n_needed)
+    cells = sized.select("node", "n_needed", F.explode("grams").alias("gram"))
+    counts = cells.groupBy("gram").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    shared = attach_group_stats(cells, counts.withColumn("n_nodes", F.col("n_rows")), ["gram"])
+
+    by_rarity = F.sort_array(F.collect_list(F.struct("n_nodes", "gram")))["gram"]
+    ordered = shared.groupBy("node", "n_needed").agg(by_rarity.alias("grams"))
+    n_early = F.greatest(F.size("grams") - F.col("n_needed") + 1, F.lit(0))
+    early = stash(ordered.select("node", F.explode(F.slice("grams", 1, n_early))).toDF("a", "gram"), "rare-grams")
+    firsts = early.groupBy("gram").agg(F.min("a").alias("b"), F.count("*").alias("n_rows"))
+    return attach_group_stats(early, firsts.where(F.col("n_rows") > 1), ["gram"]).select("a", "b")
+
+
 def _tiles(candidates: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
     """Each candidate with its text and ``block``, once for every tile (``low``, ``high``) that the block is part of.
 
-    The blocks of an anchor's core are numbered after those of its rim, and are paired only with these.
+    A family's blocks in the core are numbered after those on the rim, and are paired only with these.
     """
     in_core, n_rim, n_core = F.col("core").eqNullSafe(F.col("anchor")), F.col("n_rim"), F.col("n_core")
-    sizes = candidates.groupBy("anchor").agg(
+    sizes = candidates.groupBy(_FAMILY).agg(
         _n_blocks(~in_core, block_rows).alias("n_rim"),
         _n_blocks(in_core, block_rows).alias("n_core"),
         F.count("*").alias("n_rows"),
     )
-    placed = _with_texts(attach_group_stats(candidates, sizes.where(n_rim > 0), ["anchor"]), texts)
+    placed = _with_texts(attach_group_stats(candidates, sizes.where(n_rim > 0), _FAMILY), texts)
 
     lot = F.xxhash64("node")
     block = F.when(in_core, n_rim + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_rim))
     n_partners = F.when(in_core, n_rim).otherwise(n_rim + n_core)
     paired = placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     tile = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return paired.select("anchor", *tile, "block", "node", "core", "n_copies", "bands", "own_bands", "text")
+    return paired.select(*_FAMILY, *tile, "block", "node", "core", "n_copies", "bands", "own_bands", "text")
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:

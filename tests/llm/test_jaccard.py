@@ -75,19 +75,40 @@ def test_a_hot_group_with_outliers_keeps_one_row_of_each_class(spark, monkeypatc
     assert_rows(drop_near_duplicates(documents(spark, texts)).select("doc_id"), expected)
 
 
-def test_close_variants_of_one_text_are_counted_without_comparing_their_pairs(spark, monkeypatch):
-    words, tiles, n_tile_rows = [f"w{number}" for number in range(104)], jaccard._tiles, []
+@pytest.fixture
+def dealt(monkeypatch):
+    """The anchor and node of every copy of a text that the join deals into tiles."""
+    tiles, copies = jaccard._tiles, []
 
-    def counted_tiles(*arguments):
+    def watched_tiles(*arguments):
         rows = tiles(*arguments)
-        n_tile_rows.append(rows.count())
+        copies.extend(rows.select("anchor", "node").collect())
         return rows
 
-    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    monkeypatch.setattr(jaccard, "_tiles", watched_tiles)
+    return copies
+
+
+def test_texts_that_share_only_a_template_are_not_compared(spark, monkeypatch, dealt):
+    monkeypatch.setattr(jaccard, "MAX_BLOCK_ROWS", 12)
+    monkeypatch.setattr(jaccard, "MAX_RIM_BLOCKS", 1)
+    template = [f"w{number}" for number in range(84)]
+    # With 20 words of its own, a text is linked to the bare template exactly at the threshold.
+    sizes = [0, 3, 10, 19, 20, 20, 21, *[30] * 600]
+    texts = [" ".join([*template, *(f"t{at}x{word}" for word in range(size))]) for at, size in enumerate(sizes)]
+    texts += [texts[7], *(f"{text} edited" for text in texts[-200:])]
+    assert_rows(similarity_classes(documents(spark, texts)), all_pairs(texts))
+    assert len({copy.node for copy in dealt}) == 6 + 2 * 200
+    # Only the four texts on the rim of the bare template need a second tile, to meet its core.
+    assert len(dealt) == len(set(dealt)) + 4
+
+
+def test_close_variants_of_one_text_are_counted_without_comparing_their_pairs(spark, dealt):
+    words = [f"w{number}" for number in range(104)]
     texts = [" ".join([*words, f"visit{number}"]) for number in range(20_000)] + [" ".join(words[:89]), "other"]
     expected = [*((at, 0, 20_000) for at in range(20_001)), (20_001, 20_001, 0)]
     assert_rows(similarity_classes(documents(spark, texts)), expected)
-    assert n_tile_rows[0] < 21_000
+    assert len(dealt) < 21_000
 
 
 def test_the_threshold_itself_links_and_links_chain(spark):
