@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.errors import InvalidInputError
@@ -26,6 +26,9 @@ UNDETERMINED = "und"
 MAX_ORDER = 6
 MAX_MODEL_ENTRIES = 10_000_000
 WINDOW_BYTES = 2 << 20
+# A byte that costs a language more than this is foreign to it. Against the 8 bits of an uncompressed byte, it then
+# loses about as much as a familiar byte gains.
+FOREIGN_BYTE_BITS = 12
 
 _LETTER = r"\p{L}"
 _SPACE = 0x20
@@ -38,13 +41,15 @@ class ContextTree:
 
     An entry's key is a 1, then the bytes of its context, then the byte that followed, as one base-256 number.
     With every entry, the tree must hold the entry for the same byte in the next shorter context.
+    ``totals`` says for each entry how often its context occurred. What the entries leave of that goes to the escape.
     """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int) -> None:
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, order: int) -> None:
         by_key = np.argsort(keys)
         self.order, self.keys, self.counts = order, keys[by_key], counts[by_key]
         self.contexts, first, self.n_symbols = np.unique(self.keys >> 8, return_index=True, return_counts=True)
-        self.totals = np.add.reduceat(self.counts, first)
+        self.totals = totals[by_key][first]
+        self.escapes = self.n_symbols + self.totals - np.add.reduceat(self.counts, first)
 
         in_shorter = np.zeros_like(self.counts)
         for length in range(1, order + 1):
@@ -60,7 +65,7 @@ class ContextTree:
             keys = _key(grams[pending], length)
             context, is_known = find(self.contexts, keys >> 8)
             entry, is_seen = find(self.keys, keys)
-            weight = np.where(is_seen, self.counts[entry], self.n_symbols[context])
+            weight = np.where(is_seen, self.counts[entry], self.escapes[context])
             total = self.totals[context] - ruled_out + self.n_symbols[context]
             bits[pending] += np.log2(np.where(is_known, total / weight, 1.0))
             pending, ruled_out = pending[~is_seen], (is_known * self.ruled_out[context])[~is_seen]
@@ -75,9 +80,13 @@ class LanguageModel:
     order: int
     trees: dict[str, ContextTree]
 
-    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bits that each text costs in each language, and the number of bytes that were coded."""
+    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bits that each text costs in each language, the number of bytes that were coded, and the excess.
+
+        The excess is the part of those bits that single bytes cost beyond ``FOREIGN_BYTE_BITS``.
+        """
         bits, n_bytes = np.zeros((len(texts), len(self.trees))), np.zeros(len(texts), np.int64)
+        excess = np.zeros_like(bits)
         for grams, offsets in _grams(texts, self.order):
             coded = pa.array(grams).dictionary_encode()
             distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
@@ -85,8 +94,9 @@ class LanguageModel:
             for language, tree in enumerate(self.trees.values()):
                 costs[ascending] = tree.code_lengths(distinct[ascending])
                 bits[:, language] += row_sums(costs[which], offsets)
+                excess[:, language] += row_sums(np.maximum(costs - FOREIGN_BYTE_BITS, 0)[which], offsets)
             n_bytes += np.diff(offsets)
-        return bits, n_bytes
+        return bits, n_bytes, excess
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The fields of ``identify`` for a batch of texts."""
@@ -94,11 +104,12 @@ class LanguageModel:
         scores, rates = np.zeros(len(texts)), np.full(len(texts), np.nan)
         rows = np.flatnonzero([any(map(str.isalpha, text)) for text in texts.to_pylist()])
         if self.trees and len(rows):
-            bits, n_bytes = self.code_lengths(texts.take(rows))
+            bits, n_bytes, excess = self.code_lengths(texts.take(rows))
             sizes = np.array([tree.totals[0] for tree in self.trees.values()])
             with_prior = bits + np.log2(sizes.sum() / sizes)
             best = with_prior.argmin(axis=1)
-            rivals = np.column_stack([with_prior, 8.0 * n_bytes])
+            # The excess grows with the corpus, for the same text. Charging it to both sides cancels it.
+            rivals = np.column_stack([with_prior, 8.0 * n_bytes + excess[np.arange(len(rows)), best]])
             names[rows] = np.array(list(self.trees), object)[best]
             scores[rows] = np.exp2(-np.logaddexp2.reduce(with_prior.min(axis=1, keepdims=True) - rivals, axis=1))
             rates[rows] = bits[np.arange(len(rows)), best] / n_bytes
@@ -111,8 +122,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Count the contexts of all labelled texts. Rows with a null label or no letter teach nothing; repeats count.
 
-    An entry is kept if it covers at least ``min_share`` of its language's bytes. Whatever the corpus, a tree then
-    has at most ``1 / min_share`` entries for each context length.
+    An entry that covers less than ``min_share`` of its language's bytes is merged into its context's escape, so no
+    count is lost. Whatever the corpus, a tree then has at most ``1 / min_share`` entries for each context length.
+    Lengths too short to ever have more keep all their entries, so that a rare script stays known in any corpus.
     """
     if not 0 <= order <= MAX_ORDER:
         raise InvalidInputError(f"The order must lie between 0 and {MAX_ORDER}.")
@@ -134,12 +146,15 @@ def fit_languages(
     entries = materialise(grams.withColumn("key", F.explode(keys)).groupBy("lang", "key").agg(F.sum("n").alias("n")))
 
     sizes = entries.groupBy("lang").agg(F.count("*").alias("n_rows"), (F.sum("n") / (order + 1)).alias("n_bytes"))
-    kept = attach_group_stats(entries, sizes, ["lang"]).where(F.col("n") >= F.col("n_bytes") * min_share)
-    table = collect_bounded(kept.select("lang", "key", "n"), MAX_MODEL_ENTRIES, "contexts; raise min_share")
+    totalled = entries.withColumn("total", F.sum("n").over(Window.partitionBy("lang", F.shiftright("key", 8))))
+    n_short_lengths = sum(256 ** (length + 1) * min_share <= 1 for length in range(order + 1))
+    is_short, is_frequent = F.col("key") < 2 << 8 * n_short_lengths, F.col("n") >= F.col("n_bytes") * min_share
+    kept = attach_group_stats(totalled, sizes, ["lang"]).where(is_short | is_frequent)
+    table = collect_bounded(kept.select("lang", "key", "n", "total"), MAX_MODEL_ENTRIES, "contexts; raise min_share")
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.equal(table["lang"], language))
-        trees[language] = ContextTree(own["key"].to_numpy(), own["n"].to_numpy(), order)
+        trees[language] = ContextTree(own["key"].to_numpy(), own["n"].to_numpy(), own["total"].to_numpy(), order)
     return LanguageModel(order, trees)
 
 
@@ -147,8 +162,10 @@ def identify(spark: SparkSession, model: LanguageModel, text: Column | str = "te
     """A struct with a whole text's ``lang_pred``, its ``score`` and its ``bits_per_byte`` in that language.
 
     The score is the language's posterior probability. Storing the text uncompressed competes with the languages,
-    so a script that none of them knows scores near 0. A tie goes to the name that sorts first. A text that is null
-    or has no letter is "und" with score 0, and so is every text if the model has learnt no language.
+    so a script that none of them knows scores near 0. In that contest a foreign byte counts as ``FOREIGN_BYTE_BITS``,
+    so a quotation weighs no more in a large corpus than in a small one. A tie goes to the name that sorts first.
+    A text that is null or has no letter is "und" with score 0, and so is every text if the model has learnt no
+    language.
     """
     shared = share(spark, model)
     result_type = "struct<lang_pred: string, score: double, bits_per_byte: double>"

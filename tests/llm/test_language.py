@@ -82,6 +82,28 @@ def test_every_context_spreads_a_probability_of_one_over_all_bytes(spark, min_sh
         assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
+def test_pruned_counts_go_to_the_escape(spark):
+    lessons = [("a" * 94 + "bbbcc", "en")]
+    tree = fit_languages(small_frame(spark, lessons, SCHEMA), order=0, min_share=0.1).trees["en"]
+    chances = np.exp2(-tree.code_lengths(np.array(list(b"ab"))))
+    assert chances == pytest.approx([94 / 101, 7 / 101 / 255])
+
+
+def test_the_same_documents_are_kept_when_the_rest_of_the_corpus_is_a_thousand_times_larger(spark):
+    # Made-up documents that quote, or consist of, a script that the rest of the corpus lacks.
+    prose = f"{LESSONS[0][0]} {LESSONS[1][0]} " * 3
+    russian, greek = "Съешь же ещё этих мягких французских булок да выпей чаю", "Η γάτα κάθεται πάνω στο χαλί "
+    probes = [(prose, "en"), (prose + russian * 2, "en"), (prose + greek * 4, None), ("猫が座った", "en"), (greek, None)]
+
+    def kept(n_copies):
+        rest = small_frame(spark, [(f"{text} " * 100, lang) for text, lang in LESSONS[:4]], SCHEMA)
+        docs = small_frame(spark, probes, SCHEMA)
+        model = fit_languages(docs.union(spark.range(n_copies).crossJoin(rest).drop("id")))
+        return {tuple(row) for row in keep_identified(docs, model).collect()}
+
+    assert kept(1) == kept(1_000) == set(probes[:4])
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     for text, predicted in zip(ODD_TEXTS, predictions(spark, model, ODD_TEXTS)):
         if any(map(str.isalpha, text or "")):
