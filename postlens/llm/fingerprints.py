@@ -31,7 +31,10 @@ class IMatch:
     """The settings that two fingerprints must share, together with their lexicon, to be comparable.
 
     The band is on the scale log(N / frequency) / log(N), from 0 for a term in all N documents to 1 for one in a
-    single document. There are ``subsets_per_level`` subsets for each of ``n_levels`` halvings of the lexicon.
+    single document. On that scale ``min_idf`` is a share of the documents that shrinks as N grows, until a group of
+    copies can push its own terms out. So a term in at most ``common_share`` of the documents is never too common.
+
+    There are ``subsets_per_level`` subsets for each of ``n_levels`` halvings of the lexicon.
     With the defaults, texts that differ in up to three lexicon terms always agree in one of the first four subsets.
     """
 
@@ -41,6 +44,8 @@ class IMatch:
     n_levels: int = 10
     subsets_per_level: int = 4
     seed: int = 42
+    common_share: float = 0.5
+    min_coverage: float = 0.2
 
     def subsets(self) -> list[dict[str, int]]:
         """Each subset as the first and last of a range of term hashes, which fall at random."""
@@ -56,7 +61,8 @@ def fit_lexicon(docs: DataFrame, settings: IMatch = IMatch(), text_column: str =
     """The hash of each ``term`` in the band, and ``n_rows``, the number of rows of ``docs`` that hold it."""
     n_docs = docs.count()
     terms = docs.select(F.explode(_terms(text_column)).alias("term"))
-    in_band = F.col("n_rows").between(n_docs ** (1 - settings.max_idf), n_docs ** (1 - settings.min_idf))
+    most_rows = max(n_docs ** (1 - settings.min_idf), n_docs * settings.common_share)
+    in_band = F.col("n_rows").between(n_docs ** (1 - settings.max_idf), most_rows)
     return terms.groupBy("term").agg(F.count("*").alias("n_rows")).where(in_band | (F.col("term") == _EVERY_DOCUMENT))
 
 
@@ -70,8 +76,11 @@ def fingerprint(
 ) -> DataFrame:
     """The ``keys``, the ``carried`` columns and the ``signatures`` of every document, the whole lexicon's first.
 
-    A subset that holds none of a document's terms gives a null signature. With fewer than ``min_terms`` lexicon
-    terms, unrelated texts would collide, so the first signature is then that of the exact text. Null counts as
+    The lexicon does not describe a document if it holds fewer than ``min_terms``, or less than ``min_coverage``, of
+    its terms, as happens to copies that fill most of a table. Such a document is signed by all of its terms.
+
+    A subset that holds none of a document's terms gives a null signature. With fewer than ``min_terms`` terms in
+    all, unrelated texts would collide, so the first signature is then that of the exact text. Null counts as
     empty, and equal texts always get equal signatures. Rows with the same keys and text give one row. If ``docs``
     is partitioned by some of its keys and the lexicon is broadcast, nothing is shuffled.
     """
@@ -83,12 +92,19 @@ def fingerprint(
         _terms(text_column).alias("terms"),
     )
     is_first = F.col("term") == _EVERY_DOCUMENT
-    terms = documents.withColumn("term", F.explode("terms")).withColumn("carried", F.when(is_first, F.col("carried")))
+    # Zipping pads with nulls, so only a document's first row holds the list of all its terms.
+    one_by_one = F.inline(F.arrays_zip("terms", F.array("terms"))).alias("term", "all_terms")
+    terms = documents.select("*", one_by_one).withColumn("carried", F.when(is_first, F.col("carried")))
     kept = GroupStats(lexicon, ["term"], MAX_BROADCAST_TERMS).attach(terms.drop("terms"))
     gathered = kept.groupBy(*key_names, "text_hash").agg(
         F.first("carried", ignorenulls=True).alias("carried"),
         F.sort_array(F.array_distinct(F.collect_list(F.when(~is_first, F.col("term"))))).alias("terms"),
+        F.array_remove(F.first("all_terms", ignorenulls=True), _EVERY_DOCUMENT).alias("all_terms"),
     )
+    n_known, n_all = F.size("terms"), F.size("all_terms")
+    is_described = (n_known >= settings.min_terms) & (n_known >= n_all * settings.min_coverage)
+    signing = F.when(is_described | (n_all < settings.min_terms), F.col("terms")).otherwise(F.sort_array("all_terms"))
+    gathered = gathered.withColumn("terms", signing)
 
     def sign(subset: Column) -> Column:
         n_before = count_leading(F.col("terms"), lambda term: term < subset["first"])
