@@ -88,6 +88,16 @@ def test_large_trees_evaluate_and_add_up():
     assert sum_of_leaves(trees, columns[:, :0]).shape == (0,) and shapley_values(trees, columns[:, :0]).shape == (20, 0)
 
 
+@pytest.mark.parametrize("dtype", [np.uint8, np.float64])
+def test_rows_reach_the_same_leaves_in_large_and_small_batches(dtype):
+    random = np.random.default_rng(3)
+    tree = random_tree(random, 20, 10, split_chance=0.95)
+    trees = [tree._replace(threshold=tree.threshold.astype(dtype))]
+    columns = random.integers(6, size=(20, 70_000)).astype(dtype)
+    in_small_batches = np.concatenate([sum_of_leaves(trees, part) for part in np.hsplit(columns, 70)])
+    assert len(tree.left) > 256 and np.array_equal(sum_of_leaves(trees, columns), in_small_batches)
+
+
 def test_node_tables_round_trip_in_any_row_order(spark):
     random = np.random.default_rng(2)
     trees = [random_tree(random, 5, depth, split_chance=1) for depth in (3, 0, 5)]
