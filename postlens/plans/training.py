@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.frames import spread
+from postlens.frames import alike_together, spread
 from postlens.jobs.end_to_end import EndToEndRun
 from postlens.jobs.explain import publish_importance
 from postlens.jobs.train import save_fitted, train_best_model, train_draft_model
@@ -106,7 +106,8 @@ def explain_trained_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "forest")
     model = load_model(spark, save_fitted(spark, fitted, output))
     columns = KEY, LABEL, "split", "p_high", "base_value", *map(shap, model.features)
-    explained = write_table(model.explain(spread(posts)).select(*columns), output, "attributions")
+    attributed = model.explain(alike_together(posts, model.features))
+    explained = write_table(attributed.select(*columns), output, "attributions")
     publish_importance(importance(explained), output)
     return explained
 

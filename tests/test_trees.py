@@ -1,5 +1,6 @@
 """Tree evaluation and Shapley values against their definitions."""
 
+import time
 from itertools import combinations
 from math import factorial
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 
 from postlens.errors import InvalidInputError
+from postlens.models import classifiers, shapley
 from postlens.models.node_tables import nodes_from_trees, trees_from_nodes
 from postlens.models.shapley import expected_output, shapley_values
 from postlens.models.trees import LEAF, Tree, breadth_first, sum_of_leaves
@@ -98,6 +100,39 @@ def test_rows_reach_the_same_leaves_in_large_and_small_batches(dtype):
     assert len(tree.left) > 256 and np.array_equal(sum_of_leaves(trees, columns), in_small_batches)
 
 
+@pytest.mark.parametrize(("n_features", "n_values"), [(1, 6), (6, 6), (20, 6), (20, 5_000), (56, 6), (57, 6)])
+def test_merging_rows_changes_no_shapley_value(monkeypatch, n_features, n_values):
+    random = np.random.default_rng(4)
+    trees = [random_tree(random, n_features, *shape) for shape in [(0, 1), (2, 1), (9, 1), (11, 0.85)]]
+    trees = [tree._replace(threshold=1.0 * random.integers(n_values, size=len(tree.left))) for tree in trees]
+    columns = random.integers(-1, n_values + 1, size=(n_features, 300)).astype(float)
+    columns[1::3], columns[0, :3] = 2, [np.nan, np.inf, -np.inf]
+    merged = shapley_values(trees, columns)
+    assert np.array_equal(merged[:, 7:8], shapley_values(trees, columns[:, 7:8]))
+    monkeypatch.setattr(shapley, "MAX_SMALL_TREE_NODES", np.inf)
+    assert np.allclose(merged, shapley_values(trees, columns), rtol=0, atol=1e-12)
+
+
+def test_rows_that_a_large_tree_cannot_tell_apart_share_their_work():
+    random = np.random.default_rng(5)
+    trees, columns = [random_tree(random, 4, 11, split_chance=1)], 6 * random.random((4, 300_000))
+
+    def seconds(work):
+        started = time.thread_time()
+        work(trees, columns)
+        return time.thread_time() - started
+
+    assert min(seconds(shapley_values) for _ in range(3)) < 30 * seconds(sum_of_leaves)
+
+
+def test_pooled_batches_give_each_row_its_own_values(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "POOLED_ROWS", 15_000)
+    model = classifiers.TreeClassifier((random_tree(np.random.default_rng(6), 3, 8, split_chance=1),))
+    rows = spark.range(0, 35_000, numPartitions=1)
+    found = rows.select(model.attributions([rows.id % step for step in (5.0, 6.0, 7.0)])).toArrow()[0].to_pylist()
+    assert np.array_equal(found, shapley_values(model.trees, np.arange(35_000) % np.array([[5.0], [6], [7]])).T)
+
+
 def test_node_tables_round_trip_in_any_row_order(spark):
     random = np.random.default_rng(2)
     trees = [random_tree(random, 5, depth, split_chance=1) for depth in (3, 0, 5)]
