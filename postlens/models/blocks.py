@@ -34,14 +34,21 @@ Sums = dict[int, list[np.ndarray]]
 class Block(NamedTuple):
     """Some posts of one training set: a row of ``columns`` for each feature, and each post's class and random lot.
 
+    Without bins, a feature's entry in ``columns`` is its distinct values and each post's place among them, which
+    takes about a quarter of the room.
+
     RDDs hold blocks as plain tuples, which executors can unpickle without this package.
     """
 
     set_no: int
-    columns: np.ndarray
+    columns: np.ndarray | list[tuple[np.ndarray, np.ndarray]]
     labels: np.ndarray
     lots: np.ndarray
 
+    def values(self) -> np.ndarray:
+        """A row of encoded values for each feature of a block without bins."""
+        return np.stack([distinct.take(places) for distinct, places in self.columns])
+
 
 def pack(training_sets: Sequence[TrainingSet], bins: int | None = None, seed: int = SEED) -> RDD:
     """The blocks of all sets. They hold encoded values or, with ``bins``, the byte that numbers each value's bin."""
@@ -90,10 +97,12 @@ def add_up_and_decide(
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to fill the cluster, but none so small that launching it costs more than its work.
 
-    No fitted model depends on this number.
+    Tasks that outnumber the cores come in full waves. No fitted model depends on this number.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_rows // MIN_ROWS_PER_TASK)
-    return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(n_rows / MAX_ROWS_PER_TASK)
+    if needed > cores:
+        return cores * math.ceil(needed / cores)
+    return max(2, min(cores, n_rows // MIN_ROWS_PER_TASK), needed)
 
 
 def _add_arrays(arrays: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
@@ -110,13 +119,20 @@ def _pack_blocks(
 ) -> Iterator[pa.RecordBatch]:
     for table in _regroup(batches):
         lots, labels, *features = table.columns
-        columns = as_columns(features)
         if edges:
-            columns = np.stack([np.searchsorted(ends, values) for ends, values in zip(edges, columns)]).astype(np.uint8)
+            columns = np.stack(list(map(np.searchsorted, edges, as_columns(features)))).astype(np.uint8)
+        else:
+            columns = list(map(_by_distinct_value, features))
         block = Block(set_no, columns, labels.to_numpy().astype(np.uint8), lots.to_numpy().astype(np.uint32))
         yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
 
 
+def _by_distinct_value(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    coded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return distinct, coded.indices.to_numpy().astype(np.min_scalar_type(len(distinct)))
+
+
 def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:

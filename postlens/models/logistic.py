@@ -53,7 +53,7 @@ class Logistic:
         searches = [_Search(start, start) for start in starts]
         blocks = pack(training_sets).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            totals = add_up(blocks, lambda fields: [Block(*fields).columns.sum(axis=1)])
+            totals = add_up(blocks, lambda fields: [Block(*fields).values().sum(axis=1)])
             for _ in range(self.max_iterations):
                 sums = add_up(blocks, partial(_block_sums, [search.weights for search in searches]))
                 searches = [self._advance(search, own) for search, [own] in zip(searches, sums)]
@@ -128,7 +128,7 @@ def _sums(weights: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> np.nd
 
 def _block_sums(weights: Sequence[np.ndarray], fields: tuple) -> list[np.ndarray]:
     block = Block(*fields)
-    return [_sums(weights[block.set_no], block.columns, block.labels)]
+    return [_sums(weights[block.set_no], block.values(), block.labels)]
 
 
 def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
