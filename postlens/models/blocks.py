@@ -23,6 +23,8 @@ from postlens.schema import KEY, LABEL, SEED
 from postlens.storage import collect_once
 
 BLOCK_ROWS = 70_000
+# Values take eight times the memory of bins while they are worked on.
+UNBINNED_BLOCK_ROWS = BLOCK_ROWS // 8
 MIN_ROWS_PER_TASK = 15_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_FAN_IN = 32
@@ -117,7 +119,7 @@ def _add_sums(sums: Sums, more: Sums) -> Sums:
 def _pack_blocks(
     set_no: int, edges: Sequence[np.ndarray] | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for table in _regroup(batches):
+    for table in _regroup(batches, BLOCK_ROWS if edges else UNBINNED_BLOCK_ROWS):
         lots, labels, *features = table.columns
         if edges:
             columns = np.stack(list(map(np.searchsorted, edges, as_columns(features)))).astype(np.uint8)
@@ -133,11 +135,11 @@ def _by_distinct_value(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return distinct, coded.indices.to_numpy().astype(np.min_scalar_type(len(distinct)))
 
 
-def _regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _regroup(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= BLOCK_ROWS:
+        if sum(map(len, waiting)) >= n_rows:
             yield pa.Table.from_batches(waiting)
             waiting = []
     if waiting:
