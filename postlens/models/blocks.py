@@ -7,7 +7,7 @@ would take as long as the pass itself.
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -81,13 +81,15 @@ def add_up_and_decide(
 ) -> list[list]:
     """For each set, what ``decide`` makes of its number and its sums from ``add_up``.
 
-    The sums meet on the executors, and only the decisions are fetched. Just the smallest jobs, of about a task per
-    set, fetch their sums, since a second stage would double the time of their passes.
+    The sums meet on the executors, however few the tasks are, and only the decisions are fetched.
     """
+
+    def add_own(part: int, own: Iterator[tuple]) -> list[tuple]:
+        added = reduce(_add_sums, ({fields[0]: summarise(fields)} for fields in own), {})
+        return [((set_no, part), arrays) for set_no, arrays in added.items()]
+
     n_parts = blocks.getNumPartitions()
-    if n_parts <= max(2, n_sets):
-        return [decide(*pair) for pair in enumerate(add_up(blocks, summarise))]
-    sums = blocks.mapPartitionsWithIndex(lambda part, own: (((fields[0], part), summarise(fields)) for fields in own))
+    sums = blocks.mapPartitionsWithIndex(add_own)
     while n_parts > 1:
         n_parts = math.ceil(n_parts / MAX_FAN_IN)
         grouped = sums.map(lambda pair: ((pair[0][0], pair[0][1] // MAX_FAN_IN), pair[1]))
