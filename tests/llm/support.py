@@ -55,3 +55,21 @@ def table_rows(data_dir, name):
 def plan_of(frame):
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def row_counts(frame):
+    """Run ``frame``, and list from the top down each operator that counts its output rows, with that count."""
+
+    def walk(node):
+        name, counter = node.nodeName(), node.metrics().get("numOutputRows")
+        if counter.isDefined():
+            yield name, counter.get().value()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan())
+        for at in range(node.children().size()):
+            yield from walk(node.children().apply(at))
+
+    frame.collect()
+    return list(walk(frame._jdf.queryExecution().executedPlan()))
