chosen_dependence_job: sort points once, in slices of bounded size

Symptom: Finding a feature's partner took more memory in each task as the posts grew, until it spilled to disk.
Evidence: On 800,000 posts one task held 210 MB: to number the points, a window shuffled, sorted and buffered rows of 20 features again, often several slices in one task.
Fix: Sort the points once, in slices of about 100,000, and number them from running totals of the slices' sizes; shap_auto_partner and shap_auto_dependence share this code.
Effect: at 1 GB of input CPU 835 -> 795 s, shuffle 2.26 -> 1.34 GB, spill 0.07 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 839 -> 118 MB; at 6 GB of input CPU 3407 -> 3450 s, shuffle 13.64 -> 7.99 GB, spill 1.11 -> 0.00 GB, read 6.28 -> 6.29 GB, longest task 70 -> 84 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 828 -> 826 s, shuffle 2.19 -> 1.31 GB, spill 0.09 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 872 -> 118 MB.

@@ -4,6 +4,7 @@ Every operator takes the output of ``EngagementModel.explain``, where a feature
 ``encoded_<name>`` and its ``shap_<name>``.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import cache
 
@@ -22,6 +23,9 @@ WATERFALL_BARS = 12
 COLOUR_RANGE = {"lowest": 0.05, "highest": 0.95}
 MAX_RUN_ROWS = 50
 
+# A task sorts about this many points, each with all features of its post, however many posts there are.
+POINTS_PER_SLICE = 100_000
+
 # Each feature whose effect is charted, with the partner that colours its points.
 DEPENDENCE_PARTNERS = {"post_hour": "is_peak_hour", "log_total_views": "is_video"}
 
@@ -175,8 +179,13 @@ def interaction_strengths(explained: DataFrame, features: Sequence[str] = tuple(
         F.array(*map(encoded, partners)).alias("others"),
         stacked({"feature": F.lit(name), "value": encoded(name), "effect": shap(name)} for name in features),
     )
-    ranked = running_totals(materialise(points), ["feature"], ["value", KEY], {"row": F.lit(1)})
-    run = F.expr(f"(row_through - 1) div least({MAX_RUN_ROWS}, greatest(1, row_total div 10))")
+    # A window over these wide rows would shuffle and buffer them once more, so only the slices' sizes are added up.
+    sliced = _sort_in_slices(materialise(points), explained.count() * len(features))
+    sizes = sliced.groupBy("feature", "slice").agg(F.count("*").alias("n"), F.max("place").alias("last_place"))
+    ends = running_totals(sizes, ["feature"], ["slice"], {"row": F.col("n")})
+    row_no = F.col("row_through") - (F.col("last_place") - F.col("place"))
+    ranked = sliced.join(F.broadcast(ends), ["feature", "slice"]).withColumn("row_no", row_no)
+    run = F.expr(f"(row_no - 1) div least({MAX_RUN_ROWS}, greatest(1, row_total div 10))")
     pairs = ranked.select("feature", run.alias("run"), "effect", F.posexplode("others").alias("partner_idx", "other"))
 
     both_vary = F.least(F.max("effect") - F.min("effect"), F.max("other") - F.min("other")) >= 1e-9
@@ -198,3 +207,12 @@ def strongest_partners(explained: DataFrame, features: Sequence[str] = tuple(DEP
         return {}
     chosen = interaction_strengths(explained, features).where("is_chosen").select("feature", "partner")
     return {name: name for name in features} | dict(chosen.collect())
+
+
+def _sort_in_slices(points: DataFrame, n_points: int) -> DataFrame:
+    """Sort and store the points. ``slice`` rises with feature, value and key, and ``place`` counts up within it."""
+    order = ["feature", "value", KEY]
+    n_slices = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(n_points / POINTS_PER_SLICE))
+    in_order = points.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
+    placed = in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    return materialise(placed.drop("value", KEY))
