@@ -1,7 +1,8 @@
 """Encode texts with a SentencePiece model through a table of distinct words, and decode them again.
 
 No piece reaches from one word into the marker of the next, so a text's ids are those of its marked words in a row,
-and each distinct word needs segmenting only once. The table has two parts:
+and each distinct word needs segmenting only once. With a BPE model, a word also ends wherever else no piece reaches
+across, such as before a comma or between digits, which leaves fewer rare words. The table has two parts:
 
 - Frequent words are a bounded number, and their ids are broadcast. They would be the hot keys of a join.
 - All other words are shuffled by word, segmented where they meet, and joined back by document and position.
@@ -12,7 +13,7 @@ Meanwhile a text travels as its outline: for each word, its number among the fre
 import hashlib
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,24 +46,39 @@ class PieceModel:
         pieces = [self.processor.id_to_piece(number) for number in range(self.processor.vocab_size())]
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces):
             raise InvalidInputError("The model has pieces that span words, so words cannot be encoded one by one.")
+        # Whether a word ends between two bytes. Only a BPE model has whole numbers, its merge ranks, as scores.
+        is_bpe = all(self.processor.get_score(number).is_integer() for number in range(len(pieces)))
+        self._ends_word = self._never_merged(pieces) if is_bpe else np.zeros((256, 256), bool)
+        self._ends_word[np.arange(256) != ord(" "), ord(" ")] = True
         knows_line_feed = self._bare.unk_id() not in self._bare.encode("\n")
-        self._line_feed_starts_word = knows_line_feed and not any("\n" in piece[1:] for piece in pieces)
+        if knows_line_feed and not any("\n" in piece[1:] for piece in pieces):
+            self._ends_word[:, ord("\n")] = True
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Each normalised text as a ragged array of words, with a space for each marker in front of them."""
         normalised = [self.processor.normalize(text).replace(MARKER, " ") for text in texts.to_pylist()]
         data, offsets = to_bytes(pa.array(normalised, pa.string()))
-        is_marker = data == ord(" ")
-        ends_word = ~is_marker[:-1] & is_marker[1:]
-        if self._line_feed_starts_word:
-            ends_word |= data[1:] == ord("\n")
-        return cut(data, offsets, ends_word)
+        return cut(data, offsets, self._ends_word[data[:-1], data[1:]])
 
     def segment(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word."""
         ids = self._bare.encode(words.to_pylist(), num_threads=1)
         return _pack(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([len(own) for own in ids]))
 
+    def _never_merged(self, pieces: list[str]) -> np.ndarray:
+        """For each pair of bytes, whether they belong to two characters that no single id can stand for.
+
+        A run of unknown characters gets one id, so one of the two must be known to the model.
+        """
+        spelled = {piece.replace(MARKER, " ") for at, piece in enumerate(pieces) if not self.processor.is_byte(at)}
+        falls_back_on_bytes = any(map(self.processor.is_byte, range(len(pieces))))
+        is_known = np.array([falls_back_on_bytes or (byte < 128 and chr(byte) in spelled) for byte in range(256)])
+        starts_character = np.array([not 0x80 <= byte < 0xC0 for byte in range(256)])
+        apart = np.logical_or.outer(is_known, is_known) & starts_character
+        for pair in {pair for piece in spelled for pair in pairwise(piece.encode())}:
+            apart[pair] = False
+        return apart
+
 
 class _WordTable:
     """The model and the ids of the frequent words, which are numbered from 1 by falling frequency."""

@@ -61,7 +61,8 @@ def row_counts(frame):
     """Run ``frame``, and list from the top down each operator that counts its output rows, with that count."""
 
     def walk(node):
-        name, counter = node.nodeName(), node.metrics().get("numOutputRows")
+        name = node.nodeName()
+        counter = node.metrics().get("pythonNumRowsReceived" if "Arrow" in name else "numOutputRows")
         if counter.isDefined():
             yield name, counter.get().value()
         if name == "AdaptiveSparkPlan":

@@ -1,17 +1,19 @@
 """Encoding through the table of distinct words gives what the sentencepiece library gives for whole texts."""
 
 import hashlib
+import io
 import random
 import struct
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceTrainer
 
 from postlens.errors import MissingInputError
 from postlens.frames import small_frame
 from postlens.llm import pieces, queries
 from postlens.llm.tasks import read_tokenizer_file
-from tests.llm.support import ODD_TEXTS, by_id, documents, table_rows
+from tests.llm.support import ODD_TEXTS, by_id, documents, row_counts, table_rows
 from tests.support import assert_rows
 
 
@@ -32,6 +34,41 @@ def test_ids_and_decoded_texts_whichever_words_are_broadcast(spark, model, max_f
         assert rows[at][1:] == (ids, model.processor.decode(ids))
 
 
+def test_punctuation_and_digits_do_not_send_frequent_words_through_the_join(spark, model):
+    texts = [f"({number}) item_{number}, page/{number}.html 第{number}章" for number in range(1_000)]
+    counts = row_counts(pieces.encode(documents(spark, [*texts, "unrepeated"]), model))
+    # The one rare word is listed and segmented; every text is outlined and assembled.
+    assert sorted(n_rows for name, n_rows in counts if name == "MapInArrow") == [1, 1, 1_001, 1_001]
+
+
+@pytest.mark.parametrize("kind, byte_fallback", [("bpe", False), ("bpe", True), ("word", True), ("char", False)])
+def test_no_word_ends_inside_a_piece_or_a_run_of_unknown_characters(spark, kind, byte_fallback):
+    rng, content = random.Random(2), io.BytesIO()
+    parts = ["the", "cat", "é", "日本", " ", " ", " ", ",", "...", "42", "a.b", "<x-1>"]
+    SentencePieceTrainer.train(
+        sentence_iterator=("".join(rng.choices(parts, k=20)) for _ in range(300)),
+        model_writer=content,
+        model_type=kind,
+        byte_fallback=byte_fallback,
+        vocab_size=50 + 256 * byte_fallback,
+        hard_vocab_limit=False,
+        split_by_unicode_script=False,
+        user_defined_symbols=["<x-1>"],
+        minloglevel=2,
+    )
+    model = pieces.PieceModel(content.getvalue())
+    texts = [*ODD_TEXTS, *("".join(rng.choices([*parts, "q", "?", "😀", "\n"], k=30)) for _ in range(300))]
+    expected = [model.processor.encode(text or "", add_bos=True, add_eos=True) for text in texts]
+    assert_rows(pieces.encode(documents(spark, texts), model), enumerate(expected))
+
+
+def test_a_long_text_keeps_the_order_of_its_rare_words(spark, model):
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(200_000))
+    [row] = pieces.encode(documents(spark, [text]), model, max_frequent_words=20_000).collect()
+    assert row.ids == model.processor.encode(text, add_bos=True, add_eos=True)
+
+
 def test_a_long_text_keeps_its_order(spark, model):
     text = " ".join(f"w{number * number % 70_001}" for number in range(200_000))
     [row] = pieces.encode(documents(spark, [text]), model, max_frequent_words=20_000).collect()
